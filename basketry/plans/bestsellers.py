@@ -153,3 +153,10 @@ def bestseller_matrix(
     report = build_segment_report(_segments(spark, data_dir, as_of))
     live = sinks.publish_with_backup(bs.matrix_text(report), "matrix", publish_root or output_root(spark), run_ts=run_ts)
     return spark.read.parquet(live).orderBy("age", "gender")
+
+
+def approx_category_breadth(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Approximate distinct products per category of the product scores, exact for small categories."""
+    from basketry.operators.collab import distinct_count_estimate
+
+    return distinct_count_estimate(product_scores(spark, data_dir, as_of), "category", "product_id", "breadth_estimate")

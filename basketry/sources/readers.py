@@ -63,3 +63,14 @@ def read_sessions(
 
 def _as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+
+
+def stream_source(path: str) -> str:
+    """A path for Structured Streaming's file source that names exactly ``path``.
+
+    The file source lists a folder, but rejects a single file given as is. The
+    same name written as a glob (its last character as a one-letter class)
+    matches that one file, or that one folder, either way.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
