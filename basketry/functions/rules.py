@@ -80,12 +80,17 @@ def line_weight_millionths(paid_price: Column, list_price: Column) -> Column:
     """Weight of one sales line in whole millionths.
 
     The weight is paid / list when that is below 1 (a discounted sale) and 1
-    otherwise; it is rounded half up to millionths in exact decimal arithmetic
-    so that sums and ties do not depend on the order of addition.
+    otherwise, rounded half up to millionths: floor(w * 1e6 + 0.5). It is
+    computed exactly in whole ten-thousandths of money as
+    the integer quotient of (2 * paid * 1e6 + list) by (2 * list), so sums and ties do not depend on
+    floating-point rounding or on the order of addition.
     """
-    ratio = paid_price / list_price
-    w = F.when(ratio < 1, ratio).otherwise(F.lit(Decimal(1)))
-    return F.floor(w * F.lit(Decimal(1_000_000)) + F.lit(Decimal("0.5"))).cast("bigint")
+    paid = (paid_price * F.lit(10_000)).cast("decimal(38,0)")
+    full = (list_price * F.lit(10_000)).cast("decimal(38,0)")
+    num = paid * F.lit(2_000_000) + full
+    den = full * F.lit(2)
+    quotient = (num - F.pmod(num, den)) / den
+    return F.when(paid < full, quotient).otherwise(F.lit(1_000_000)).cast("bigint")
 
 
 def discount_pct(list_price: Column, paid_price: Column) -> tuple[Column, Column, Column, Column]:
