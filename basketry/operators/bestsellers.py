@@ -5,6 +5,10 @@ enriched lines per (gender, age band, category, product): sums of exact
 millionth weights and price maxima roll up without loss, so the wide line
 table is scanned and shuffled once, and everything after works on a table
 bounded by segments x catalogue.
+
+Joins between these derived tables are left to adaptive query execution: it
+broadcasts a side only after measuring its materialised size at run time, and
+keeps a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -14,7 +18,6 @@ from pyspark.sql import functions as F
 
 from basketry.functions import rules
 from basketry.functions.lists import list_text, ranked, top_k_lists
-from basketry.runtime import broadcast_if_small
 
 SEGMENT_KEYS = ["gender", "age_band", "category", "product_id"]
 GENDERS = ["male", "female"]
@@ -90,7 +93,7 @@ def product_demand(segments: DataFrame) -> DataFrame:
 
 def product_scores(segments: DataFrame, discounts: DataFrame) -> DataFrame:
     """Demand boosted by the product's discount tier; products without a pct drop out."""
-    pct = broadcast_if_small(discounts.select("product_id", "pct"))
+    pct = discounts.select("product_id", "pct")
     scored = product_demand_m(segments).join(pct, "product_id")
     score_m = F.col("demand_m") * rules.discount_tier(F.col("pct"))
     return scored.select(
@@ -119,7 +122,7 @@ def category_breadth(segments: DataFrame, discounts: DataFrame) -> DataFrame:
     belongs to and reduced to one row per product before counting, because
     breadth does not add up across segments.
     """
-    pct = broadcast_if_small(discounts.select("product_id", "pct"))
+    pct = discounts.select("product_id", "pct")
     base = segments.where(F.col("demand_m").isNotNull()).select(*SEGMENT_KEYS).join(pct, "product_id")
     null = F.lit(None).cast("string")
     g, a = F.col("gender"), F.col("age_band")
@@ -211,7 +214,7 @@ def segment_report(stacked: DataFrame, top_products: DataFrame, slots: int = SLO
     A NULL category matches no product list; missing ranks and ranks above
     ``slots`` leave NULL slots, and later slots do not move up.
     """
-    lists = broadcast_if_small(top_products.select("category", "products"))
+    lists = top_products.select("category", "products")
     joined = stacked.join(lists, "category")
     slot_cols = [
         F.first(F.when(F.col("rank") == i, F.col("products")), ignorenulls=True).alias(f"top{i}")

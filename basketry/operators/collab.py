@@ -10,6 +10,7 @@ each block's best k instead of materialising every pair.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -115,6 +116,17 @@ class CohortModel:
     items: DataFrame
 
 
+# Fewest rating rows per ALS block. Each iteration solves one rank x rank
+# system per user and per item, so the work is compute-bound and the factor
+# blocks (the unit of parallelism) should match the cluster's cores; tiny
+# cohorts get fewer blocks so that no block is nearly empty.
+MIN_RATINGS_PER_BLOCK = 1_000
+
+
+def als_blocks(n_ratings: int, parallelism: int) -> int:
+    return max(1, min(parallelism, math.ceil(n_ratings / MIN_RATINGS_PER_BLOCK)))
+
+
 def fit_implicit_als(
     indexed: DataFrame,
     rank: int = RANK,
@@ -122,11 +134,16 @@ def fit_implicit_als(
     reg_param: float = REG_PARAM,
     alpha: float = ALPHA,
     seed: int = SEED,
+    blocks: int | None = None,
 ) -> ALSModel:
     """Implicit-feedback matrix factorisation (confidence 1 + alpha * visits)."""
+    if blocks is None:
+        sc = indexed.sparkSession.sparkContext
+        blocks = als_blocks(indexed.count(), sc.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=iterations, regParam=reg_param, alpha=alpha, implicitPrefs=True, seed=seed,
         userCol="user_idx", itemCol="item_idx", ratingCol="visits", coldStartStrategy="drop",
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
     return als.fit(indexed)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import bestsellers as bs
 from basketry.operators import catalog, orders
-from basketry.runtime import output_root
+from basketry.runtime import cut_lineage, output_root
 from basketry.sources import sinks
 from basketry.sources.readers import read_table
 
@@ -58,7 +58,13 @@ def enrich_order_lines(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
 
 
 def _segments(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
-    return bs.segment_product_aggregates(enrich_order_lines(spark, data_dir, as_of))
+    """The per-segment product aggregate, materialised once in the shared checkpoint folder.
+
+    Every ranking reads a different projection of it; without materialising,
+    column pruning gives each branch its own aggregate and the enrichment join
+    would run once per branch.
+    """
+    return cut_lineage(bs.segment_product_aggregates(enrich_order_lines(spark, data_dir, as_of)))
 
 
 def segment_product_aggregates(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
