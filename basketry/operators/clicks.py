@@ -20,21 +20,28 @@ CLICK_ACTION = "Product Click"
 HIT_COLUMNS = ["session_date", "visitor_id", "visit_number", "transaction_id", "action", "label", "product_id"]
 
 
-def _hits(sessions: DataFrame) -> DataFrame:
-    """One row per hit; sessions with NULL or empty hit lists give none."""
-    return sessions.select("session_date", "visitor_id", "visit_number", F.explode("hits").alias("hit"))
+def _hit_fields(sessions: DataFrame, fields: dict[str, str], keep: list[str]) -> DataFrame:
+    """One row per hit carrying only the named hit fields.
+
+    The fields are first taken from the hit array as arrays of leaves
+    (``hits.event.action`` ...), which lets Parquet read just those nested
+    columns, then zipped back into one struct per hit and exploded. Sessions
+    with NULL or empty hit lists give no rows.
+    """
+    arrays = [F.col(f"hits.{path}").alias(name) for name, path in fields.items()]
+    zipped = sessions.select(*keep, *arrays).select(*keep, F.explode(F.arrays_zip(*fields)).alias("hit"))
+    return zipped.select(*keep, *[F.col(f"hit.{name}").alias(name) for name in fields])
 
 
 def session_hits(sessions: DataFrame) -> DataFrame:
     """One row per hit and product; a hit without products gives one row with a NULL product."""
-    hits = _hits(sessions).select(
-        "session_date", "visitor_id", "visit_number",
-        F.col("hit.transaction.id").alias("transaction_id"),
-        F.col("hit.event.action").alias("action"),
-        F.col("hit.event.label").alias("label"),
-        F.explode_outer("hit.products").alias("p"),
+    hits = _hit_fields(
+        sessions,
+        {"transaction_id": "transaction.id", "action": "event.action", "label": "event.label", "products": "products"},
+        ["session_date", "visitor_id", "visit_number"],
     )
-    return hits.select(*HIT_COLUMNS[:-1], F.col("p.product_id").alias("product_id"))
+    exploded = hits.select(*HIT_COLUMNS[:-1], F.explode_outer("products").alias("p"))
+    return exploded.select(*HIT_COLUMNS[:-1], F.col("p.product_id").alias("product_id"))
 
 
 def visitor_product_clicks(sessions: DataFrame, action: str = CLICK_ACTION) -> DataFrame:
@@ -44,9 +51,8 @@ def visitor_product_clicks(sessions: DataFrame, action: str = CLICK_ACTION) -> D
     count is aggregated partially on the map side, so a crawler visitor with a
     large share of all hits is pre-reduced before the shuffle.
     """
-    clicks = _hits(sessions).where(F.col("hit.event.action") == action).select(
-        "visitor_id", F.explode("hit.products").alias("p")
-    )
+    hits = _hit_fields(sessions, {"action": "event.action", "products": "products"}, ["visitor_id"])
+    clicks = hits.where(F.col("action") == action).select("visitor_id", F.explode("products").alias("p"))
     return (
         clicks.where(F.col("p.product_id").isNotNull())
         .groupBy("visitor_id", F.col("p.product_id").alias("product_id"))
@@ -56,7 +62,7 @@ def visitor_product_clicks(sessions: DataFrame, action: str = CLICK_ACTION) -> D
 
 def visitor_transactions(sessions: DataFrame) -> DataFrame:
     """Distinct (visitor, transaction id) pairs of hits that carry a transaction."""
-    tx = _hits(sessions).select("visitor_id", F.col("hit.transaction.id").alias("transaction_id"))
+    tx = sessions.select("visitor_id", F.explode(F.col("hits.transaction.id")).alias("transaction_id"))
     return tx.where(F.col("transaction_id").isNotNull()).distinct()
 
 
