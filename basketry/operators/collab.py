@@ -104,7 +104,10 @@ def item_index(rating_rows: DataFrame) -> DataFrame:
 
 
 def indexed_ratings(rating_rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    return rating_rows.join(users, "user_id").join(items, "product_id").select("user_idx", "item_idx", "visits")
+    """Ratings keyed by the dense indices; a NULL user id is a user like any other."""
+    u = users.withColumnRenamed("user_id", "_uid")
+    with_users = rating_rows.join(u, rating_rows["user_id"].eqNullSafe(u["_uid"]))
+    return with_users.join(items, "product_id").select("user_idx", "item_idx", "visits")
 
 
 @dataclass

@@ -74,3 +74,17 @@ def stream_source(path: str) -> str:
     """
     path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def sql_view(spark: SparkSession, sql: str, name: str | None = None, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames registered under the given names.
+
+    Each keyword argument is registered as a temporary view first; the
+    result is registered as ``name`` (replacing an older view) when given.
+    """
+    for view, df in tables.items():
+        df.createOrReplaceTempView(view)
+    out = spark.sql(sql)
+    if name:
+        out.createOrReplaceTempView(name)
+    return out

@@ -72,3 +72,11 @@ def test_distinct_estimate_is_exact_for_small_groups(spark):
         assert got[f"u{n}"] == n
     assert got[None] == 2 and got["dup"] == 1
     assert abs(got["big"] - 20000) / 20000 < 0.05
+
+
+def test_null_user_is_indexed_and_rated(spark):
+    rows = [(None, "p1", 2), (None, "p2", 1), ("u1", "p1", 1), ("u2", "p2", 3)]
+    r = ratings(spark, rows)
+    users = collab.user_index(r)
+    items = collab.item_index(r)
+    assert collab.indexed_ratings(r, users, items).count() == 4

@@ -34,3 +34,10 @@ def test_stream_source_names_exactly_one_file(spark, scratch):
     df = spark.createDataFrame([(1,)], "k int")
     df.write.parquet(os.path.join(scratch, "t.parquet"))
     assert readers.stream_source(os.path.join(scratch, "t.parquet")).endswith("t.parque[t]")
+
+
+def test_sql_view_registers_inputs_and_result(spark):
+    orders = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    out = readers.sql_view(spark, "SELECT v FROM shop_orders_view WHERE id > 1", "later_orders", shop_orders_view=orders)
+    assert [r.v for r in out.collect()] == ["b"]
+    assert [r.v for r in spark.table("later_orders").collect()] == ["b"]
