@@ -114,9 +114,14 @@ def order_line_rejects(lines: DataFrame, orders: DataFrame, products: DataFrame,
 def new_order_lines(delivered: DataFrame, target_keys: DataFrame | None) -> DataFrame:
     """Delivered lines whose (order_id, line_no) key is not yet in the target.
 
-    Rows sharing a key are identical copies, so one row per key is kept.
+    Rows sharing a key are identical copies, so one row per key is kept. The
+    keys the target already holds are found by a semi-join of the target's two
+    key columns against the delivered keys: a small delivery is broadcast into
+    the target scan, so the large table is not shuffled; only that (small)
+    overlap is then anti-joined with the delivery.
     """
     fresh = delivered.select(*ORDER_LINE_COLUMNS).dropDuplicates(ORDER_LINE_KEY)
     if target_keys is None:
         return fresh
-    return fresh.join(target_keys.select(*ORDER_LINE_KEY), ORDER_LINE_KEY, "left_anti")
+    existing = target_keys.select(*ORDER_LINE_KEY).join(fresh.select(*ORDER_LINE_KEY), ORDER_LINE_KEY, "left_semi")
+    return fresh.join(existing, ORDER_LINE_KEY, "left_anti")

@@ -61,3 +61,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Session settings for large runs. Adaptive execution re-plans from measured
+# shuffle sizes: it coalesces small partitions, splits skewed ones in joins
+# (the guest account's e-mail, the crawler visitor) and turns joins whose
+# measured side is small into broadcasts. Runtime bloom filters let a
+# selective join side (50 days of orders) filter the large side (all order
+# lines) before its shuffle.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "2000",
+}
+
+
+def apply_scale_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply :data:`SCALE_CONF` (and overrides) to a session's SQL settings."""
+    for key, value in {**SCALE_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)
