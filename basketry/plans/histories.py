@@ -139,3 +139,23 @@ def user_profiles(
     profiles = favourites.combine_profiles(online, spark.read.parquet(instore_live), build_cohort_recommendations(sales))
     live = sinks.publish_with_backup(profiles, "profiles", root, run_ts=run_ts)
     return spark.read.parquet(live)
+
+
+def als_rated_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted preference of every rated (user, product) pair of the low-variety cohort.
+
+    Scores only the pairs that exist, so the work grows with the ratings and
+    not with users x items; beside each score stands the purchase count it was
+    fitted on, which shows how well the model reproduces the data.
+    """
+    rating_rows = low_variety_ratings(spark, data_dir)
+    cm = collab.fit_cohort(rating_rows)
+    if cm.model is None:
+        return spark.createDataFrame([], "user_id string, product_id string, visits bigint, score double")
+    indexed = collab.indexed_ratings(rating_rows, cm.users, cm.items)
+    scored = collab.score_pairs(cm, indexed).join(indexed, ["user_idx", "item_idx"])
+    return (
+        scored.join(cm.users, "user_idx")
+        .join(cm.items, "item_idx")
+        .select("user_id", "product_id", "visits", "score")
+    )

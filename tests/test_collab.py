@@ -80,3 +80,15 @@ def test_null_user_is_indexed_and_rated(spark):
     users = collab.user_index(r)
     items = collab.item_index(r)
     assert collab.indexed_ratings(r, users, items).count() == 4
+
+
+def test_rated_pair_scores_match_factor_dot_products(spark):
+    r = planted(spark)
+    cm = collab.fit_cohort(r, rank=4, iterations=5)
+    indexed = collab.indexed_ratings(r, cm.users, cm.items)
+    users = {x.id: np.array(x.features) for x in cm.model.userFactors.collect()}
+    items = {x.id: np.array(x.features) for x in cm.model.itemFactors.collect()}
+    scored = collab.score_pairs(cm, indexed).collect()
+    assert len(scored) == r.count()
+    for x in scored:
+        assert abs(x.score - float(users[x.user_idx] @ items[x.item_idx])) < 1e-4
