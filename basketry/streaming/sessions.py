@@ -1,12 +1,12 @@
 """Streaming jobs over web sessions and order lines.
 
 Sessions (and order lines) are read with Structured Streaming's file source
-and each micro-batch is folded into a table with ``foreachBatch``. Every batch
-writes its contribution to its own ``batch=<id>`` folder with overwrite, so a
-batch that is replayed after a failure (same id, same input, by the
-checkpointed offsets) replaces its own output instead of adding to it. Readers
-combine the folders: sums for counts, distinct for pair sets. No unbounded
-aggregation state is held in the stream itself.
+and each micro-batch is folded into a table with ``foreachBatch``. Click
+counts and transaction pairs go to a :class:`BatchTable`: each batch writes
+its contribution to its own folder with overwrite, so a batch replayed after a
+failure (same id, same input, by the checkpointed offsets) replaces its own
+output instead of adding to it, and periodic snapshots keep reads short. No
+unbounded aggregation state is held in the stream itself.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from basketry.plans.order_lines import upsert_order_lines
 from basketry.runtime import output_root, scratch_path
 from basketry.sources import schemas, sinks
 from basketry.sources.readers import read_table, stream_source, table_path
+from basketry.streaming.batch_table import BatchTable
 
 SINCE = "2018-01-01"
 AS_OF = "2018-07-01"
@@ -34,9 +35,22 @@ def session_stream(spark: SparkSession, path: str, since: str = SINCE, max_files
     return reader.parquet(path).where(F.col("session_date") >= F.lit(rules.to_date_literal(since)))
 
 
-def _batch_writer(table: str, build):
+SNAPSHOT_EVERY = 50
+
+
+def click_table(spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY) -> BatchTable:
+    """Click counts per (visitor, product), summed over batches."""
+    return BatchTable(spark, path, ["visitor_id", "product_id"], "clicks", snapshot_every)
+
+
+def transaction_table(spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY) -> BatchTable:
+    """The set of (visitor, transaction id) pairs seen so far."""
+    return BatchTable(spark, path, ["visitor_id", "transaction_id"], None, snapshot_every)
+
+
+def _batch_writer(table: BatchTable, build):
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        table.write_batch(build(batch), batch_id)
 
     return write
 
@@ -47,26 +61,32 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def start_visitor_clicks(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Fold each batch's click counts into the per-batch count table."""
-    writer = stream.writeStream.foreachBatch(_batch_writer(table, ck.visitor_product_clicks)).option("checkpointLocation", checkpoint)
+def start_visitor_clicks(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
+    """Fold each batch's click counts into the click-count table."""
+    counts = click_table(stream.sparkSession, table, snapshot_every)
+    writer = stream.writeStream.foreachBatch(_batch_writer(counts, ck.visitor_product_clicks)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_visitor_clicks(spark: SparkSession, table: str) -> DataFrame:
     """Click counts per (visitor, product) over all batches taken in so far."""
-    return spark.read.parquet(table).groupBy("visitor_id", "product_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    return click_table(spark, table).read()
 
 
-def start_visitor_transactions(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(_batch_writer(table, ck.visitor_transactions)).option("checkpointLocation", checkpoint)
+def start_visitor_transactions(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
+    pairs = transaction_table(stream.sparkSession, table, snapshot_every)
+    writer = stream.writeStream.foreachBatch(_batch_writer(pairs, ck.visitor_transactions)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_visitor_transactions(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("visitor_id", "transaction_id").distinct()
+    return transaction_table(spark, table).read()
 
 
 def streaming_visitor_clicks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -124,11 +144,13 @@ def streaming_click_recommendations(spark: SparkSession, data_dir: str, work_dir
     stream = session_stream(spark, stream_source(table_path(data_dir, "web_sessions")))
     state = {"live": None}
 
+    counts, pairs = click_table(spark, clicks_table), transaction_table(spark, tx_table)
+
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ck.visitor_product_clicks(batch).write.mode("overwrite").parquet(f"{clicks_table}/batch={batch_id}")
-            ck.visitor_transactions(batch).write.mode("overwrite").parquet(f"{tx_table}/batch={batch_id}")
+            counts.write_batch(ck.visitor_product_clicks(batch), batch_id)
+            pairs.write_batch(ck.visitor_transactions(batch), batch_id)
         finally:
             batch.unpersist()
         state["live"] = publish_click_recommendations(spark, clicks_table, tx_table, data_dir, root)

@@ -35,9 +35,9 @@ def test_click_counts_survive_restart_and_replay(spark, scratch):
     for p in parts[:2]:
         os.link(p, os.path.join(src, os.path.basename(p)))
     table, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
-    st.run_to_end(st.start_visitor_clicks(st.session_stream(spark, src, max_files_per_trigger=1), table, ckpt))
+    st.run_to_end(st.start_visitor_clicks(st.session_stream(spark, src, max_files_per_trigger=1), table, ckpt, snapshot_every=2))
     os.link(parts[2], os.path.join(src, os.path.basename(parts[2])))
-    st.run_to_end(st.start_visitor_clicks(st.session_stream(spark, src, max_files_per_trigger=1), table, ckpt))
+    st.run_to_end(st.start_visitor_clicks(st.session_stream(spark, src, max_files_per_trigger=1), table, ckpt, snapshot_every=2))
     expected = sorted(tuple(r) for r in batch_clicks(spark).collect())
     assert sorted(tuple(r) for r in st.current_visitor_clicks(spark, table).collect()) == expected
     commits = os.path.join(ckpt, "commits")
@@ -45,7 +45,7 @@ def test_click_counts_survive_restart_and_replay(spark, scratch):
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    st.run_to_end(st.start_visitor_clicks(st.session_stream(spark, src, max_files_per_trigger=1), table, ckpt))
+    st.run_to_end(st.start_visitor_clicks(st.session_stream(spark, src, max_files_per_trigger=1), table, ckpt, snapshot_every=2))
     assert sorted(tuple(r) for r in st.current_visitor_clicks(spark, table).collect()) == expected
 
 
@@ -68,3 +68,24 @@ def test_order_line_ingest_drops_redelivered_copies(spark, scratch):
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert got.groupBy("order_id", "line_no").count().where("count > 1").count() == 0
+
+
+def test_batch_table_snapshots_and_replays(spark, scratch):
+    from basketry.streaming.batch_table import BatchTable
+
+    table = BatchTable(spark, os.path.join(scratch, "t"), ["k"], "n", snapshot_every=2)
+    expected = {}
+    for batch_id in range(6):
+        rows = [(f"k{(batch_id + j) % 4}", 1) for j in range(batch_id + 1)]
+        for k, n in rows:
+            expected[k] = expected.get(k, 0) + n
+        df = spark.createDataFrame(rows, "k string, n bigint")
+        table.write_batch(df, batch_id)
+        if batch_id == 4:
+            table.write_batch(df, batch_id)
+    assert table.latest_snapshot() == 4
+    assert {r.k: r.n for r in table.read().collect()} == expected
+    pairs = BatchTable(spark, os.path.join(scratch, "p"), ["a", "b"], None, snapshot_every=1)
+    for batch_id in range(3):
+        pairs.write_batch(spark.createDataFrame([("x", "1"), ("y", str(batch_id))], "a string, b string"), batch_id)
+    assert sorted(tuple(r) for r in pairs.read().collect()) == [("x", "1"), ("y", "0"), ("y", "1"), ("y", "2")]
