@@ -98,10 +98,11 @@ def discount_pct(list_price: Column, paid_price: Column) -> tuple[Column, Column
 
     Both prices are truncated to whole numbers; r = (list - paid) / list in
     double precision and pct = trunc(r * 100). Returns (list_int, paid_int,
-    ratio, pct); callers drop rows whose ratio is NULL or negative.
+    ratio, pct); callers drop rows whose ratio is NULL or negative. A price
+    too large for an int truncates to NULL rather than failing the job.
     """
-    list_int = list_price.cast("int")
-    paid_int = paid_price.cast("int")
+    list_int = list_price.try_cast("int")
+    paid_int = paid_price.try_cast("int")
     ratio = F.try_divide((list_int - paid_int).cast("double"), list_int.cast("double"))
     ratio = F.when(list_int != 0, ratio)
     pct = (ratio * F.lit(100.0)).cast("int")
