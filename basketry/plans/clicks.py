@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import clicks as ck
-from basketry.runtime import output_root
+from basketry.runtime import cut_lineage, output_root
 from basketry.sources import sinks
 from basketry.sources.readers import read_sessions, read_table
 
@@ -60,6 +60,13 @@ def purchase_recency(spark: SparkSession, data_dir: str, since: str = SINCE, as_
 
 
 def build_click_scores(sessions_clicks: DataFrame, visitor_tx: DataFrame, user_orders: DataFrame, as_of: str) -> DataFrame:
+    """Click scores from click counts, transaction pairs and the users' purchases.
+
+    The purchases feed both the visitor links and the recency; they are
+    materialised once, because the optimiser prunes and filters the two uses
+    differently and would otherwise join orders with lines twice.
+    """
+    user_orders = cut_lineage(user_orders)
     links = ck.visitor_user_links(user_orders, visitor_tx)
     return ck.click_scores(ck.user_product_clicks(links, sessions_clicks), ck.purchase_recency(user_orders, as_of))
 
