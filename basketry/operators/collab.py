@@ -178,16 +178,65 @@ def score_pairs(cm: CohortModel, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _split_resolved(recs: DataFrame, k: int, depth: int, n_items: int) -> tuple[DataFrame, DataFrame]:
+    """Users whose top k is settled by their ``depth`` best items, and the others.
+
+    Items are ordered by score descending, ties by index ascending. A list is
+    settled when it holds every item, or when the last returned score is
+    strictly below the k-th: every item not returned then scores lower than
+    all k kept ones, whatever its index.
+    """
+    ordered = F.sort_array(
+        F.transform("recommendations", lambda r: F.struct((-r["rating"]).alias("neg"), r["item_idx"].alias("item_idx")))
+    )
+    ranked_recs = recs.select("user_idx", ordered.alias("r"))
+    kth = F.element_at("r", F.least(F.size("r"), F.lit(k)))["neg"]
+    last = F.element_at("r", -1)["neg"]
+    settled = (F.size("r") < F.lit(depth)) | F.lit(depth >= n_items) | (last > kth)
+    flagged = ranked_recs.withColumn("_settled", settled)
+    done = flagged.where("_settled").select(
+        "user_idx", F.transform(F.slice("r", 1, k), lambda x: x["item_idx"]).alias("items")
+    )
+    pending = flagged.where(~F.col("_settled")).select("user_idx")
+    return done, pending
+
+
+def top_k_indices(model: ALSModel, k: int = TOP_K, margin: int = 10) -> DataFrame:
+    """Each user's k best item indices, score descending and ties by index ascending.
+
+    ``recommendForAllUsers`` scores users x items blockwise and keeps each
+    block's best, but breaks exact ties (items with identical factors) in no
+    particular order. Each user therefore gets ``k + margin`` items first; users
+    whose ties reach past that depth are asked again, alone, with a four times
+    deeper list, until every list is settled or holds all items.
+    """
+    n_items = model.itemFactors.count()
+    depth = min(k + margin, n_items)
+    done, pending = _split_resolved(model.recommendForAllUsers(depth), k, depth, n_items)
+    results = [done]
+    pending = cut_lineage(pending)
+    while depth < n_items and pending.limit(1).count() > 0:
+        depth = min(depth * 4, n_items)
+        more, pending = _split_resolved(model.recommendForUserSubset(pending, depth), k, depth, n_items)
+        results.append(cut_lineage(more))
+        pending = cut_lineage(pending)
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def top_k(cm: CohortModel, k: int = TOP_K) -> DataFrame:
     """Each cohort user's k highest-scoring products as business ids, in rank order.
 
-    Products the user already bought are not excluded.
+    Products the user already bought are not excluded; equal scores are
+    ordered by item index.
     """
     spark = cm.users.sparkSession
     if cm.model is None:
         return spark.createDataFrame([], "user_id string, products array<string>")
-    recs = cm.model.recommendForAllUsers(k).select("user_idx", F.posexplode("recommendations").alias("pos", "rec"))
-    decoded = recs.select("user_idx", "pos", F.col("rec.item_idx").alias("item_idx")).join(cm.items, "item_idx")
+    recs = top_k_indices(cm.model, k).select("user_idx", F.posexplode("items").alias("pos", "item_idx"))
+    decoded = recs.join(cm.items, "item_idx")
     lists = decoded.groupBy("user_idx").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "product_id"))), lambda s: s["product_id"]).alias("products")
     )

@@ -95,3 +95,25 @@ def test_rated_pair_scores_match_factor_dot_products(spark):
     assert len(scored) == r.count()
     for x in scored:
         assert abs(x.score - float(users[x.user_idx] @ items[x.item_idx])) < 1e-4
+
+
+def test_exact_score_ties_are_ordered_by_item_index_even_past_the_cut(spark):
+    rows = []
+    for u in range(12):
+        for i in range(8):
+            rows.append((f"user{u:02d}", f"tie{i}", 1))
+        rows.append((f"user{u:02d}", f"solo{u:02d}", 1 + u % 3))
+    r = ratings(spark, rows)
+    cm = collab.fit_cohort(r, rank=3, iterations=4)
+    items = {x.product_id: x.item_idx for x in cm.items.collect()}
+    names = {v: k for k, v in items.items()}
+    tied = [items[p] for p in items if p.startswith("tie")]
+    users = {x.id: np.array(x.features, dtype=np.float64) for x in cm.model.userFactors.collect()}
+    factors = {x.id: np.array(x.features, dtype=np.float64) for x in cm.model.itemFactors.collect()}
+    assert len({tuple(factors[i]) for i in tied}) == 1
+    ids = {x.user_idx: x.user_id for x in cm.users.collect()}
+    got = {x.user_id: x.products for x in collab.top_k(cm, 3).collect()}
+    for u, uf in users.items():
+        order = sorted(factors, key=lambda i: (-float(uf @ factors[i]), i))[:3]
+        assert got[ids[u]] == [names[i] for i in order]
+    assert collab.top_k_indices(cm.model, 3, margin=1).count() == 12
