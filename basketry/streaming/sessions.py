@@ -132,19 +132,25 @@ def publish_click_recommendations(
     return sinks.publish_with_backup(ck.click_rank_pages(scores), "clicks_streaming", publish_root)
 
 
-def streaming_click_recommendations(spark: SparkSession, data_dir: str, work_dir: str | None = None, publish_root: str | None = None) -> DataFrame:
+def streaming_click_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    publish_root: str | None = None,
+    publish_every: int = 1,
+) -> DataFrame:
     """Keep click suggestions current from streamed sessions and re-read orders.
 
     Each batch adds its click counts and transaction pairs to the maintained
-    tables and republishes the suggestions from them.
+    tables; every ``publish_every`` batches (and at the end of the run) the
+    suggestions are rescored against freshly read orders and republished.
     """
     work = work_dir or scratch_path(spark, "click_recs_stream")
     root = publish_root or output_root(spark)
     clicks_table, tx_table = f"{work}/counts", f"{work}/pairs"
     stream = session_stream(spark, stream_source(table_path(data_dir, "web_sessions")))
-    state = {"live": None}
-
     counts, pairs = click_table(spark, clicks_table), transaction_table(spark, tx_table)
+    state = {"live": None, "last": None, "published": None}
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -153,9 +159,12 @@ def streaming_click_recommendations(spark: SparkSession, data_dir: str, work_dir
             pairs.write_batch(ck.visitor_transactions(batch), batch_id)
         finally:
             batch.unpersist()
-        state["live"] = publish_click_recommendations(spark, clicks_table, tx_table, data_dir, root)
+        state["last"] = batch_id
+        if batch_id % publish_every == 0:
+            state["live"], state["published"] = publish_click_recommendations(spark, clicks_table, tx_table, data_dir, root), batch_id
 
     query = stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     run_to_end(query)
-    live = state["live"] or publish_click_recommendations(spark, clicks_table, tx_table, data_dir, root)
-    return spark.read.parquet(live)
+    if state["live"] is None or state["published"] != state["last"]:
+        state["live"] = publish_click_recommendations(spark, clicks_table, tx_table, data_dir, root)
+    return spark.read.parquet(state["live"])
