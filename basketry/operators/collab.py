@@ -184,7 +184,8 @@ def _split_resolved(recs: DataFrame, k: int, depth: int, n_items: int) -> tuple[
     Items are ordered by score descending, ties by index ascending. A list is
     settled when it holds every item, or when the last returned score is
     strictly below the k-th: every item not returned then scores lower than
-    all k kept ones, whatever its index.
+    all k kept ones, whatever its index. The ranked lists are materialised
+    once, so both outputs read them instead of scoring the users again.
     """
     ordered = F.sort_array(
         F.transform("recommendations", lambda r: F.struct((-r["rating"]).alias("neg"), r["item_idx"].alias("item_idx")))
@@ -193,7 +194,7 @@ def _split_resolved(recs: DataFrame, k: int, depth: int, n_items: int) -> tuple[
     kth = F.element_at("r", F.least(F.size("r"), F.lit(k)))["neg"]
     last = F.element_at("r", -1)["neg"]
     settled = (F.size("r") < F.lit(depth)) | F.lit(depth >= n_items) | (last > kth)
-    flagged = ranked_recs.withColumn("_settled", settled)
+    flagged = cut_lineage(ranked_recs.withColumn("_settled", settled))
     done = flagged.where("_settled").select(
         "user_idx", F.transform(F.slice("r", 1, k), lambda x: x["item_idx"]).alias("items")
     )
@@ -214,12 +215,10 @@ def top_k_indices(model: ALSModel, k: int = TOP_K, margin: int = 10) -> DataFram
     depth = min(k + margin, n_items)
     done, pending = _split_resolved(model.recommendForAllUsers(depth), k, depth, n_items)
     results = [done]
-    pending = cut_lineage(pending)
     while depth < n_items and pending.limit(1).count() > 0:
         depth = min(depth * 4, n_items)
         more, pending = _split_resolved(model.recommendForUserSubset(pending, depth), k, depth, n_items)
-        results.append(cut_lineage(more))
-        pending = cut_lineage(pending)
+        results.append(more)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
