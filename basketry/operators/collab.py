@@ -152,7 +152,11 @@ def fit_implicit_als(
 
 
 def fit_cohort(rating_rows: DataFrame, **params) -> CohortModel:
-    """Index a cohort's ids and fit its model; an empty cohort gets no model."""
+    """Index a cohort's ids and fit its model; an empty cohort gets no model.
+
+    The ratings feed both indices and the model, so they are materialised once.
+    """
+    rating_rows = cut_lineage(rating_rows)
     users = user_index(rating_rows)
     items = item_index(rating_rows)
     indexed = cut_lineage(indexed_ratings(rating_rows, users, items))

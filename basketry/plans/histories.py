@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import collab, extracts, favourites
-from basketry.runtime import output_root
+from basketry.runtime import cut_lineage, output_root
 from basketry.sources import sinks
 from basketry.sources.readers import read_table
 
@@ -108,7 +108,12 @@ def als_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_cohort_recommendations(sales: DataFrame) -> DataFrame:
-    """One model per variety cohort, each with its own id maps; lists appended."""
+    """One model per variety cohort, each with its own id maps; lists appended.
+
+    The sales history feeds the variety count and both cohorts, so it is
+    materialised once rather than rebuilt from the extracts for each use.
+    """
+    sales = cut_lineage(sales)
     variety = collab.user_variety(sales)
     out = None
     for lo, hi in (collab.LOW_VARIETY, collab.HIGH_VARIETY):
@@ -132,7 +137,7 @@ def user_profiles(
     """
     root = publish_root or output_root(spark)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    sales = merged_sales(spark, data_dir)
+    sales = cut_lineage(merged_sales(spark, data_dir))
     instore_live = sinks.publish_with_backup(_instore_lists(spark, data_dir), "instore", root, run_ts=run_ts)
     online = favourites.frequent_products(favourites.purchase_counts(sales, "user_id"), "user_id")
     profiles = favourites.combine_profiles(online, spark.read.parquet(instore_live), build_cohort_recommendations(sales))
