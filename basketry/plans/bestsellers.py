@@ -22,18 +22,22 @@ AS_OF = "2018-07-01"
 
 
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root-down paths of the department tree, at most three levels deep."""
     return catalog.category_paths(read_table(spark, data_dir, "departments"))
 
 
 def category_paths_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category paths plus one all-zero path per root carrying its local-language name."""
     return catalog.category_paths_with_fallback(read_table(spark, data_dir, "departments"))
 
 
 def department_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root, depth and full id path of every department, at any depth (NULL for broken chains)."""
     return catalog.department_ancestry(read_table(spark, data_dir, "departments"))
 
 
 def style_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three category names (top, second, third level) per product style."""
     departments = read_table(spark, data_dir, "departments")
     return catalog.style_categories(
         read_table(spark, data_dir, "products"),
@@ -43,10 +47,12 @@ def style_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_demographics(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Gender label, age in whole years and age band of every shop user as of ``as_of``."""
     return orders.user_demographics(read_table(spark, data_dir, "shop_users"), as_of)
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Recent, paid, in-stock order lines with buyer demographics and style categories."""
     return orders.enrich_order_lines(
         read_table(spark, data_dir, "shop_orders"),
         read_table(spark, data_dir, "order_lines"),
@@ -68,6 +74,7 @@ def _segments(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
 
 
 def segment_product_aggregates(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Weighted demand, line count and price maxima per gender, age band, category and product."""
     seg = _segments(spark, data_dir, as_of)
     return seg.select(
         *bs.SEGMENT_KEYS,
@@ -79,14 +86,17 @@ def segment_product_aggregates(spark: SparkSession, data_dir: str, as_of: str =
 
 
 def price_snapshot(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Highest list price and highest paid price per recently sold product."""
     return bs.price_snapshot(_segments(spark, data_dir, as_of))
 
 
 def product_discounts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Whole-number discount percentage per recently sold product."""
     return bs.product_discounts(bs.price_snapshot(_segments(spark, data_dir, as_of)))
 
 
 def product_demand(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Discount-weighted count of recent sales lines per category and product."""
     return bs.product_demand(_segments(spark, data_dir, as_of))
 
 
@@ -95,10 +105,12 @@ def _scores(seg: DataFrame) -> DataFrame:
 
 
 def product_scores(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per category and product, demand boosted by the product's discount tier."""
     return _scores(_segments(spark, data_dir, as_of))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, as_of: str = AS_OF, k: int = 10) -> DataFrame:
+    """The ``k`` best-scoring products of each top-level category."""
     return bs.top_products_per_category(_scores(_segments(spark, data_dir, as_of)), k)
 
 
@@ -107,22 +119,27 @@ def _breadth(seg: DataFrame) -> DataFrame:
 
 
 def category_breadth(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Products sold, mean discount and boosted breadth per customer segment and category."""
     return _breadth(_segments(spark, data_dir, as_of))
 
 
 def top_categories_overall(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The seven categories with the highest boosted breadth over all buyers."""
     return bs.top_categories_overall(category_breadth(spark, data_dir, as_of))
 
 
 def top_categories_by_gender(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The seven best categories for male and for female buyers."""
     return bs.top_categories_by_gender(category_breadth(spark, data_dir, as_of))
 
 
 def top_categories_by_age(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The seven best categories for each age band."""
     return bs.top_categories_by_age(category_breadth(spark, data_dir, as_of))
 
 
 def top_categories_by_gender_age(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The seven best categories for each gender and age band pair."""
     return bs.top_categories_by_gender_age(category_breadth(spark, data_dir, as_of))
 
 
@@ -141,6 +158,7 @@ def build_segment_report(seg: DataFrame, top_k: int = 10, slots: int = bs.SLOTS)
 
 
 def segment_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per customer segment, the product lists of its seven best categories, one slot per rank."""
     return build_segment_report(_segments(spark, data_dir, as_of))
 
 

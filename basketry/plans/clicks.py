@@ -23,39 +23,47 @@ BATCH_SPLIT = ("2018-04-30", "2018-05-01")
 
 
 def session_hits(spark: SparkSession, data_dir: str, start: str = SINCE, end: str = AS_OF) -> DataFrame:
+    """Sessions of a date range flattened to one row per hit and product."""
     return ck.session_hits(read_sessions(spark, data_dir, start, end))
 
 
 def visitor_product_clicks(spark: SparkSession, data_dir: str, start: str = SINCE, end: str = AS_OF) -> DataFrame:
+    """Product clicks per web visitor and product over a date range."""
     return ck.visitor_product_clicks(read_sessions(spark, data_dir, start, end))
 
 
 def visitor_transactions(spark: SparkSession, data_dir: str, start: str = SINCE, end: str = AS_OF) -> DataFrame:
+    """Distinct (visitor, transaction id) pairs seen in a date range."""
     return ck.visitor_transactions(read_sessions(spark, data_dir, start, end))
 
 
 def click_batches_union(
     spark: SparkSession, data_dir: str, start: str = SINCE, end: str = AS_OF, split: tuple[str, str] = BATCH_SPLIT
 ) -> DataFrame:
+    """Click counts of two adjacent date ranges appended, as the job loads them in batches."""
     first = visitor_product_clicks(spark, data_dir, start, split[0])
     second = visitor_product_clicks(spark, data_dir, split[1], end)
     return ck.append_click_batches(first, second)
 
 
 def user_order_products(spark: SparkSession, data_dir: str, since: str = SINCE) -> DataFrame:
+    """Distinct products each user bought in orders paid since ``since``, with booking dates."""
     return ck.user_order_products(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "order_lines"), since)
 
 
 def visitor_user_links(spark: SparkSession, data_dir: str, since: str = SINCE, as_of: str = AS_OF) -> DataFrame:
+    """Web visitors stitched to shop users through order ids recorded as transactions."""
     return ck.visitor_user_links(user_order_products(spark, data_dir, since), visitor_transactions(spark, data_dir, since, as_of))
 
 
 def user_product_clicks(spark: SparkSession, data_dir: str, since: str = SINCE, as_of: str = AS_OF) -> DataFrame:
+    """Clicks credited to each user per product through all the user's linked visitors."""
     links = visitor_user_links(spark, data_dir, since, as_of)
     return ck.user_product_clicks(links, click_batches_union(spark, data_dir, since, as_of))
 
 
 def purchase_recency(spark: SparkSession, data_dir: str, since: str = SINCE, as_of: str = AS_OF) -> DataFrame:
+    """Days since each user last bought each product, as of ``as_of``."""
     return ck.purchase_recency(user_order_products(spark, data_dir, since), as_of)
 
 
@@ -72,6 +80,7 @@ def build_click_scores(sessions_clicks: DataFrame, visitor_tx: DataFrame, user_o
 
 
 def click_scores(spark: SparkSession, data_dir: str, since: str = SINCE, as_of: str = AS_OF) -> DataFrame:
+    """Each user's clicked products scored by clicks times a purchase-recency weight."""
     return build_click_scores(
         click_batches_union(spark, data_dir, since, as_of),
         visitor_transactions(spark, data_dir, since, as_of),

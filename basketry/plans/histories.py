@@ -19,10 +19,12 @@ PRIOR_YEAR = 2017
 
 
 def clean_prior_sales(spark: SparkSession, data_dir: str, year: int = PRIOR_YEAR) -> DataFrame:
+    """The earlier all-text extract with parsed dates, one year of valid priced lines, no blocked products."""
     return extracts.clean_prior_sales(read_table(spark, data_dir, "sales_history"), year)
 
 
 def conform_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-year extract with built dates, without anonymous lines and free giveaways."""
     return extracts.conform_current_sales(read_table(spark, data_dir, "sales_recent"))
 
 
@@ -39,18 +41,22 @@ def merged_sales_history(spark: SparkSession, data_dir: str, year: int = PRIOR_Y
 
 
 def online_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each online user bought each product in the merged history."""
     return favourites.purchase_counts(merged_sales(spark, data_dir), "user_id")
 
 
 def frequent_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each online user's fifteen most often bought products."""
     return favourites.frequent_products(online_purchase_counts(spark, data_dir), "user_id")
 
 
 def instore_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each loyalty card bought each product in store."""
     return favourites.purchase_counts(read_table(spark, data_dir, "store_sales"), "card_no")
 
 
 def frequent_instore_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loyalty card's fifteen most often bought in-store products."""
     return favourites.frequent_products(instore_purchase_counts(spark, data_dir), "card_no")
 
 
@@ -67,43 +73,53 @@ def instore_favourites(
 
 
 def user_variety(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct products each user bought in the merged history."""
     return collab.user_variety(merged_sales(spark, data_dir))
 
 
 def approx_user_variety(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct products per user, exact for ordinary users and sketched for heavy ones."""
     return collab.distinct_count_estimate(merged_sales(spark, data_dir), "user_id", "product_id", "products_estimate")
 
 
 def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user of the merged history assigned to the low (1-3) or high (4+) variety cohort."""
     return collab.user_cohorts(user_variety(spark, data_dir))
 
 
 def cohort_sales(spark: SparkSession, data_dir: str, lo: int = 1, hi: int | None = 3) -> DataFrame:
+    """Merged sales lines of users whose variety lies in ``[lo, hi]``."""
     sales = merged_sales(spark, data_dir)
     return collab.cohort_sales(sales, collab.user_variety(sales), lo, hi)
 
 
 def low_variety_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase counts per user and product in the 1-3 variety cohort."""
     return collab.ratings(cohort_sales(spark, data_dir, *collab.LOW_VARIETY))
 
 
 def high_variety_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase counts per user and product in the 4-or-more variety cohort."""
     return collab.ratings(cohort_sales(spark, data_dir, *collab.HIGH_VARIETY))
 
 
 def user_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense index of the low-variety cohort's users, most active first."""
     return collab.user_index(low_variety_ratings(spark, data_dir))
 
 
 def item_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense index of the low-variety cohort's products, most rated first."""
     return collab.item_index(low_variety_ratings(spark, data_dir))
 
 
 def implicit_als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latent factors of the low-variety cohort's users and products."""
     return collab.factors(collab.fit_cohort(low_variety_ratings(spark, data_dir)))
 
 
 def als_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each low-variety user's ten best products from the factor model."""
     return collab.top_k(collab.fit_cohort(low_variety_ratings(spark, data_dir)))
 
 
@@ -124,6 +140,7 @@ def build_cohort_recommendations(sales: DataFrame) -> DataFrame:
 
 
 def cohort_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: one factor model per variety cohort, ten recommendations per user, as text."""
     return build_cohort_recommendations(merged_sales(spark, data_dir))
 
 
