@@ -27,15 +27,17 @@ SINCE = "2018-01-01"
 AS_OF = "2018-07-01"
 
 
-def session_stream(spark: SparkSession, path: str, since: str = SINCE, max_files_per_trigger: int | None = None) -> DataFrame:
+def session_stream(
+    spark: SparkSession, path: str, since: str = SINCE, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Web sessions from ``since`` on, as a stream of the files under ``path``."""
-    reader = spark.readStream.schema(schemas.WEB_SESSIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.WEB_SESSIONS).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path).where(F.col("session_date") >= F.lit(rules.to_date_literal(since)))
 
 
 SNAPSHOT_EVERY = 50
+# Files per micro-batch: bounds a batch's size when a backlog is taken in at once.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def click_table(spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY) -> BatchTable:
@@ -109,7 +111,11 @@ def streaming_order_lines_ingest(spark: SparkSession, data_dir: str, work_dir: s
     """Take in order lines as a stream into the keyed order-line table."""
     work = work_dir or scratch_path(spark, "order_lines_stream")
     target = f"{work}/order_lines"
-    stream = spark.readStream.schema(schemas.ORDER_LINES).parquet(stream_source(table_path(data_dir, "order_lines")))
+    stream = (
+        spark.readStream.schema(schemas.ORDER_LINES)
+        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+        .parquet(stream_source(table_path(data_dir, "order_lines")))
+    )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         upsert_order_lines(spark, batch, target)
