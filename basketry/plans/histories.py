@@ -12,31 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import collab, extracts, favourites
 from basketry.runtime import cut_lineage, output_root
-from basketry.sources import sinks
-from basketry.sources.readers import read_table
+from basketry.sources import schemas, sinks
+from basketry.sources.readers import read_table, read_text_extract
 
 PRIOR_YEAR = 2017
+EXTRACT_COLUMNS = {"sales_history": schemas.SALES_HISTORY_COLUMNS, "sales_recent": schemas.SALES_RECENT_COLUMNS}
 
 
-def clean_prior_sales(spark: SparkSession, data_dir: str, year: int = PRIOR_YEAR) -> DataFrame:
+def read_extract(spark: SparkSession, data_dir: str, name: str, extract_format: str = "parquet") -> DataFrame:
+    """One of the two sales extracts, every column as text, taken by header name.
+
+    ``extract_format`` "parquet" reads ``<name>.parquet``; "csv" (or any other
+    format) reads ``<name>.<format>`` with its header line.
+    """
+    if extract_format == "parquet":
+        return read_table(spark, data_dir, name)
+    return read_text_extract(spark, f"{data_dir.rstrip('/')}/{name}.{extract_format}", EXTRACT_COLUMNS[name], extract_format)
+
+
+def clean_prior_sales(spark: SparkSession, data_dir: str, year: int = PRIOR_YEAR, extract_format: str = "parquet") -> DataFrame:
     """The earlier all-text extract with parsed dates, one year of valid priced lines, no blocked products."""
-    return extracts.clean_prior_sales(read_table(spark, data_dir, "sales_history"), year)
+    return extracts.clean_prior_sales(read_extract(spark, data_dir, "sales_history", extract_format), year)
 
 
-def conform_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_current_sales(spark: SparkSession, data_dir: str, extract_format: str = "parquet") -> DataFrame:
     """The current-year extract with built dates, without anonymous lines and free giveaways."""
-    return extracts.conform_current_sales(read_table(spark, data_dir, "sales_recent"))
+    return extracts.conform_current_sales(read_extract(spark, data_dir, "sales_recent", extract_format))
 
 
-def merged_sales(spark: SparkSession, data_dir: str, year: int = PRIOR_YEAR) -> DataFrame:
+def merged_sales(spark: SparkSession, data_dir: str, year: int = PRIOR_YEAR, extract_format: str = "parquet") -> DataFrame:
     """The merged, de-duplicated online sales history (not written)."""
-    return extracts.merge_sales(clean_prior_sales(spark, data_dir, year), conform_current_sales(spark, data_dir))
+    return extracts.merge_sales(
+        clean_prior_sales(spark, data_dir, year, extract_format), conform_current_sales(spark, data_dir, extract_format)
+    )
 
 
-def merged_sales_history(spark: SparkSession, data_dir: str, year: int = PRIOR_YEAR, table_path: str | None = None) -> DataFrame:
-    """Job: write the merged history as a table (a rerun replaces it) and return it."""
+def merged_sales_history(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = PRIOR_YEAR,
+    table_path: str | None = None,
+    extract_format: str = "parquet",
+) -> DataFrame:
+    """Job: read both extracts, write the merged history as a table (a rerun replaces it) and return it."""
     path = table_path or f"{output_root(spark)}/sales_history_merged"
-    sinks.write_table(merged_sales(spark, data_dir, year), path)
+    sinks.write_table(merged_sales(spark, data_dir, year, extract_format), path)
     return spark.read.parquet(path)
 
 

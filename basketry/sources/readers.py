@@ -88,3 +88,25 @@ def sql_view(spark: SparkSession, sql: str, name: str | None = None, **tables: D
     if name:
         out.createOrReplaceTempView(name)
     return out
+
+
+def read_text_extract(spark: SparkSession, path: str, columns: list[str], fmt: str = "csv") -> DataFrame:
+    """Read an all-text extract, taking the named columns by header name.
+
+    CSV is read with its header and no type inference, so every value stays
+    text exactly as delivered; other formats are cast to text. An unquoted
+    empty field is NULL and a quoted empty field ("") is the empty string:
+    the NULL marker is set to a character that never occurs, because Spark's
+    default marker (the empty string) would turn both into NULL. Columns are
+    matched by name, so their order in the file does not matter, and a
+    missing column fails the read.
+    """
+    if fmt == "csv":
+        reader = spark.read.option("header", True).option("inferSchema", False).option("nullValue", "\u0000")
+        raw = reader.csv(path)
+    else:
+        raw = spark.read.format(fmt).load(path)
+    missing = [c for c in columns if c not in raw.columns]
+    if missing:
+        raise ValueError(f"extract at {path} lacks columns {missing}")
+    return raw.select(*[F.col(c).cast("string").alias(c) for c in columns])

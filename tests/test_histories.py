@@ -98,3 +98,42 @@ def test_instore_favourites_per_card_holder(spark):
     recs = spark.createDataFrame([("1", "[r]")], "user_id string, recommend string")
     profiles = sorted(tuple(r) for r in favourites.combine_profiles(online, favourites.cards_to_users(lists, cards), recs).collect())
     assert profiles == [("1", "['m']", "['a','b']", "[r]"), ("1", "['m']", "['z']", "[r]"), ("3", "['n']", None, None)]
+
+
+def test_csv_extracts_clean_like_the_parquet_ones(spark, scratch):
+    import os
+
+    from basketry.sources import readers, schemas as sch
+    from tests.compare import normalise
+    from tests.conftest import data_dir
+
+    for name, cols, clean in (
+        ("sales_history", sch.SALES_HISTORY_COLUMNS, extracts.clean_prior_sales),
+        ("sales_recent", sch.SALES_RECENT_COLUMNS, extracts.conform_current_sales),
+    ):
+        parquet = readers.read_table(spark, data_dir("sf0.01"), name)
+        csv_path = os.path.join(scratch, f"{name}.csv")
+        writer = parquet.select(*reversed(cols)).write.option("header", True)
+        writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(csv_path)
+        from_csv = readers.read_text_extract(spark, csv_path, cols)
+        a = normalise(clean(from_csv).collect())
+        b = normalise(clean(parquet).collect())
+        assert a == b and sum(a.values()) > 0
+
+
+def test_merged_history_job_reads_csv_extracts(spark, scratch):
+    import os
+
+    from basketry.plans import histories
+    from basketry.sources import readers
+    from tests.compare import normalise
+    from tests.conftest import data_dir
+
+    folder = os.path.join(scratch, "extracts")
+    for name in ("sales_history", "sales_recent"):
+        df = readers.read_table(spark, data_dir("sf0.01"), name)
+        df.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, f"{name}.csv"))
+    from_csv = histories.merged_sales_history(spark, folder, table_path=os.path.join(scratch, "merged"), extract_format="csv")
+    expected = histories.merged_sales(spark, data_dir("sf0.01"))
+    assert normalise(from_csv.collect()) == normalise(expected.collect())
