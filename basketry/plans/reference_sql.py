@@ -463,6 +463,27 @@ ITEM_INDEX = _with(
        FROM (SELECT product_id, COUNT(*) AS n FROM ratings GROUP BY product_id)""",
 )
 
+# The user profiles without the learned column: online and in-store favourites per user.
+USER_PROFILES_EXACT_COLUMNS = (
+    "WITH"
+    + _MERGED + "," + _INSTORE + """,
+online_lists AS (
+  SELECT user_id, '[' || array_to_string(list_transform(list(product_id ORDER BY rn), lambda x: '''' || x || ''''), ',') || ']' AS frequency_on
+  FROM (SELECT user_id, product_id,
+               row_number() OVER (PARTITION BY user_id ORDER BY visits DESC, product_id) AS rn FROM online_counts)
+  WHERE rn <= 15 GROUP BY user_id
+),
+instore AS (
+  SELECT DISTINCT CAST(c.user_id AS VARCHAR) AS user_id,
+         '[' || array_to_string(list_transform(f.products, lambda x: '''' || x || ''''), ',') || ']' AS products
+  FROM card_lists f JOIN loyalty_cards c ON f.card_no = c.card_no
+)
+SELECT DISTINCT o.user_id, o.frequency_on, i.products AS frequency_off
+FROM online_lists o LEFT JOIN instore i ON o.user_id = i.user_id
+"""
+)
+
+
 # --- order lines ------------------------------------------------------------------------
 
 ORDER_LINE_REJECTS = """
