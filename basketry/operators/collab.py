@@ -160,8 +160,11 @@ def fit_cohort(rating_rows: DataFrame, **params) -> CohortModel:
     users = user_index(rating_rows)
     items = item_index(rating_rows)
     indexed = cut_lineage(indexed_ratings(rating_rows, users, items))
-    if indexed.limit(1).count() == 0:
+    n = indexed.count()
+    if n == 0:
         return CohortModel(None, users, items)
+    if "blocks" not in params:
+        params["blocks"] = als_blocks(n, indexed.sparkSession.sparkContext.defaultParallelism)
     return CohortModel(fit_implicit_als(indexed, **params), users, items)
 
 
