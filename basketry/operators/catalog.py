@@ -89,43 +89,54 @@ def style_categories(products: DataFrame, product_groups: DataFrame, paths: Data
     )
 
 
-def department_ancestry(departments: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def department_ancestry(departments: DataFrame) -> DataFrame:
     """Root, depth and root-down id path of every department, at any depth.
 
-    Each round extends every open chain by one parent link with an equi-join
-    against the department table; a chain closes at a root, or fails (NULL
-    root, depth and path) when a parent is missing or a department repeats.
-    Rounds stop when no chain is open, at most one per department.
+    Pointer jumping: every department starts with the path [itself] and a
+    pointer to its parent. Each round joins the table with itself on that
+    pointer and prepends the parent's whole path, so the covered chain doubles
+    and the rounds grow with the logarithm of the depth. A chain closes at a
+    root; it fails (NULL root, depth and path) when a parent is missing, when a
+    failed chain is reached, or when the joined paths share a department (a
+    cycle). Paths never exceed the number of departments, so the rounds end.
     """
     links = departments.select("department_id", "parent_id").dropDuplicates(["department_id"])
-    parents = broadcast_if_small(
-        links.select(F.col("department_id").alias("_pid"), F.col("parent_id").alias("_next"))
-    )
     state = links.select(
         "department_id",
-        F.col("parent_id").alias("cursor"),
+        F.col("parent_id").alias("next"),
         F.array(F.col("department_id")).alias("path"),
         F.when(F.col("parent_id").isNull(), F.lit("root")).otherwise(F.lit("open")).alias("status"),
     )
-    limit = max_rounds if max_rounds is not None else links.count() + 1
-    for i in range(limit):
-        open_n = state.where(F.col("status") == "open").limit(1).count()
-        if open_n == 0:
-            break
-        step = state.join(parents, state.cursor == parents._pid, "left")
+    rounds = 0
+    while state.where(F.col("status") == "open").limit(1).count() > 0:
+        top = broadcast_if_small(
+            state.select(
+                F.col("department_id").alias("_top"),
+                F.col("next").alias("_next"),
+                F.col("path").alias("_path"),
+                F.col("status").alias("_status"),
+            )
+        )
+        step = state.join(top, (F.col("status") == "open") & (F.col("next") == F.col("_top")), "left")
         is_open = F.col("status") == "open"
-        missing = is_open & F.col("_pid").isNull()
-        cycle = is_open & ~missing & F.array_contains("path", F.col("cursor"))
-        new_path = F.when(is_open & ~missing & ~cycle, F.concat(F.array(F.col("cursor")), F.col("path"))).otherwise(F.col("path"))
-        new_status = (
+        missing = is_open & F.col("_top").isNull()
+        cycle = is_open & ~missing & (F.size(F.array_intersect("_path", "path")) > 0)
+        failed = missing | cycle | (is_open & (F.col("_status") == "broken"))
+        status = (
             F.when(~is_open, F.col("status"))
-            .when(missing | cycle, F.lit("broken"))
-            .when(F.col("_next").isNull(), F.lit("root"))
+            .when(failed, F.lit("broken"))
+            .when(F.col("_status") == "root", F.lit("root"))
             .otherwise(F.lit("open"))
         )
-        new_cursor = F.when(is_open & ~missing & ~cycle, F.col("_next")).otherwise(F.col("cursor"))
-        state = step.select("department_id", new_cursor.alias("cursor"), new_path.alias("path"), new_status.alias("status"))
-        if i % 8 == 7:
+        extend = is_open & ~failed
+        state = step.select(
+            "department_id",
+            F.when(extend, F.col("_next")).otherwise(F.col("next")).alias("next"),
+            F.when(extend, F.concat("_path", "path")).otherwise(F.col("path")).alias("path"),
+            status.alias("status"),
+        )
+        rounds += 1
+        if rounds % 4 == 0:
             state = cut_lineage(state)
     ok = F.col("status") == "root"
     return state.select(
