@@ -171,12 +171,12 @@ def bestseller_matrix(
 ) -> DataFrame:
     """Flagship job: six shop tables to the published best-seller matrix.
 
-    Publishes ``matrix`` with a dated copy written first and returns the live
-    result, sorted by age then gender.
+    Publishes ``matrix`` with a dated copy written first and returns this
+    run's published rows (its dated copy), sorted by age then gender.
     """
     report = build_segment_report(_segments(spark, data_dir, as_of))
-    live = sinks.publish_with_backup(bs.matrix_text(report), "matrix", publish_root or output_root(spark), run_ts=run_ts)
-    return spark.read.parquet(live).orderBy("age", "gender")
+    published = sinks.publish_with_backup(bs.matrix_text(report), "matrix", publish_root or output_root(spark), run_ts=run_ts)
+    return spark.read.parquet(published.dated).orderBy("age", "gender")
 
 
 def approx_category_breadth(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

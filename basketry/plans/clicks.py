@@ -99,8 +99,9 @@ def click_recommendations(
 ) -> DataFrame:
     """Job: two published pages of twenty click-based suggestions per user.
 
-    Publishes ``clicks`` with a dated copy written first and returns the live result.
+    Publishes ``clicks`` with a dated copy written first and returns this run's
+    published rows (its dated copy).
     """
     pages = ck.click_rank_pages(click_scores(spark, data_dir, since, as_of))
-    live = sinks.publish_with_backup(pages, "clicks", publish_root or output_root(spark), run_ts=run_ts)
-    return spark.read.parquet(live)
+    published = sinks.publish_with_backup(pages, "clicks", publish_root or output_root(spark), run_ts=run_ts)
+    return spark.read.parquet(published.dated)

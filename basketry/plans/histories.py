@@ -88,8 +88,8 @@ def instore_favourites(
     spark: SparkSession, data_dir: str, publish_root: str | None = None, run_ts: dt.datetime | None = None
 ) -> DataFrame:
     """Job: publish each online user's in-store favourites (``instore``, dated copy first)."""
-    live = sinks.publish_with_backup(_instore_lists(spark, data_dir), "instore", publish_root or output_root(spark), run_ts=run_ts)
-    return spark.read.parquet(live)
+    published = sinks.publish_with_backup(_instore_lists(spark, data_dir), "instore", publish_root or output_root(spark), run_ts=run_ts)
+    return spark.read.parquet(published.dated)
 
 
 def user_variety(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,16 +170,16 @@ def user_profiles(
     """Job: per online user, frequent online products, in-store favourites and model picks.
 
     Publishes ``instore`` and ``profiles``, each with a dated copy first, and
-    returns the live profiles.
+    returns this run's published profiles (their dated copy).
     """
     root = publish_root or output_root(spark)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     sales = cut_lineage(merged_sales(spark, data_dir))
-    instore_live = sinks.publish_with_backup(_instore_lists(spark, data_dir), "instore", root, run_ts=run_ts)
+    instore = sinks.publish_with_backup(_instore_lists(spark, data_dir), "instore", root, run_ts=run_ts)
     online = favourites.frequent_products(favourites.purchase_counts(sales, "user_id"), "user_id")
-    profiles = favourites.combine_profiles(online, spark.read.parquet(instore_live), build_cohort_recommendations(sales))
-    live = sinks.publish_with_backup(profiles, "profiles", root, run_ts=run_ts)
-    return spark.read.parquet(live)
+    profiles = favourites.combine_profiles(online, spark.read.parquet(instore.dated), build_cohort_recommendations(sales))
+    published = sinks.publish_with_backup(profiles, "profiles", root, run_ts=run_ts)
+    return spark.read.parquet(published.dated)
 
 
 def als_rated_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:

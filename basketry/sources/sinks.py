@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,26 +25,47 @@ def dated_name(name: str, run_ts: dt.datetime) -> str:
     return f"{name}_{run_ts.strftime('%Y-%m-%d-%H-%M-%S')}"
 
 
+class Published(NamedTuple):
+    """Where a publish wrote: the live result and this run's dated copy."""
+
+    live: str
+    dated: str
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def publish_with_backup(
     df: DataFrame,
     name: str,
     root: str,
     backup_root: str | None = None,
     run_ts: dt.datetime | None = None,
-) -> str:
+) -> Published:
     """Write a dated copy of ``df``, then replace the live result from it.
 
     The result is computed once: the live copy is rewritten from the dated
-    files, so both copies hold the same rows. Returns the live path.
+    files, so both copies hold the same rows. A run never overwrites an
+    earlier run's dated copy; when two runs fall in the same second, the later
+    one takes the next free second. The dated copy is never replaced
+    afterwards, so readers of it are not disturbed by later runs.
     """
     spark: SparkSession = df.sparkSession
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    run_ts = (run_ts or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
     backup_root = (backup_root or root).rstrip("/")
     dated = f"{backup_root}/{dated_name(name, run_ts)}"
+    while _exists(spark, dated):
+        run_ts += dt.timedelta(seconds=1)
+        dated = f"{backup_root}/{dated_name(name, run_ts)}"
     df.write.mode("overwrite").parquet(dated)
     live = f"{root.rstrip('/')}/{name}"
     publish(spark.read.parquet(dated), live)
-    return live
+    return Published(live, dated)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

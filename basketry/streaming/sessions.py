@@ -135,7 +135,7 @@ def publish_click_recommendations(
     scores = build_click_scores(
         current_visitor_clicks(spark, clicks_table), current_visitor_transactions(spark, tx_table), user_orders, as_of
     )
-    return sinks.publish_with_backup(ck.click_rank_pages(scores), "clicks_streaming", publish_root)
+    return sinks.publish_with_backup(ck.click_rank_pages(scores), "clicks_streaming", publish_root).dated
 
 
 def streaming_click_recommendations(

@@ -12,9 +12,10 @@ from basketry.sources import readers, sinks
 def test_publish_keeps_dated_copies_and_replaces_the_live_result(spark, scratch):
     v1 = spark.createDataFrame([(1, "v1")], "k int, v string")
     v2 = spark.createDataFrame([(1, "v2")], "k int, v string")
-    sinks.publish_with_backup(v1, "x", scratch, run_ts=dt.datetime(2018, 6, 1))
-    live = sinks.publish_with_backup(v2, "x", scratch, run_ts=dt.datetime(2018, 6, 2))
+    first = sinks.publish_with_backup(v1, "x", scratch, run_ts=dt.datetime(2018, 6, 1))
+    live, dated = sinks.publish_with_backup(v2, "x", scratch, run_ts=dt.datetime(2018, 6, 2))
     assert [r.v for r in spark.read.parquet(live).collect()] == ["v2"]
+    assert dated.endswith("x_2018-06-02-00-00-00") and first.dated.endswith("x_2018-06-01-00-00-00")
     assert [r.v for r in spark.read.parquet(f"{scratch}/x_2018-06-01-00-00-00").collect()] == ["v1"]
     assert [r.v for r in spark.read.parquet(f"{scratch}/x_2018-06-02-00-00-00").collect()] == ["v2"]
 
@@ -41,3 +42,13 @@ def test_sql_view_registers_inputs_and_result(spark):
     out = readers.sql_view(spark, "SELECT v FROM shop_orders_view WHERE id > 1", "later_orders", shop_orders_view=orders)
     assert [r.v for r in out.collect()] == ["b"]
     assert [r.v for r in spark.table("later_orders").collect()] == ["b"]
+
+
+def test_runs_in_the_same_second_keep_their_own_dated_copies(spark, scratch):
+    ts = dt.datetime(2018, 6, 1, 12, 0, 0)
+    a = sinks.publish_with_backup(spark.createDataFrame([(1,)], "k int"), "y", scratch, run_ts=ts)
+    held = spark.read.parquet(a.dated)
+    b = sinks.publish_with_backup(spark.createDataFrame([(2,)], "k int"), "y", scratch, run_ts=ts)
+    assert a.dated != b.dated and b.dated.endswith("y_2018-06-01-12-00-01")
+    assert [r.k for r in held.collect()] == [1]
+    assert [r.k for r in spark.read.parquet(b.live).collect()] == [2]
