@@ -105,7 +105,8 @@ def discount_pct(list_price: Column, paid_price: Column) -> tuple[Column, Column
     paid_int = paid_price.try_cast("int")
     ratio = F.try_divide((list_int - paid_int).cast("double"), list_int.cast("double"))
     ratio = F.when(list_int != 0, ratio)
-    pct = (ratio * F.lit(100.0)).cast("int")
+    # Only discounts (0 <= r <= 1) have a percentage; a large mark-up would overflow an int.
+    pct = F.when(ratio >= 0, (ratio * F.lit(100.0)).cast("int"))
     return list_int, paid_int, ratio, pct
 
 

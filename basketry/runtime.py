@@ -46,10 +46,17 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/basketry-published"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Later plans start from the written files instead of recomputing ``df``, so
+    a lost executor costs a re-read, not a rerun of the upstream joins. Parquet
+    keeps the copy compressed and lets each reader take only its columns.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -37,7 +37,7 @@ def test_discount_pct_truncates_in_double_precision(spark, prices):
             assert row.r is None
             continue
         r = float(li - pi) / float(li)
-        assert row.r == r and row.pct == int(r * 100.0)
+        assert row.r == r and row.pct == (int(r * 100.0) if r >= 0 else None)
 
 
 def test_recency_weights_and_tiers(spark):
