@@ -72,8 +72,8 @@ def dense_index(keys_with_weight: DataFrame, key: str, weight: str, out: str) ->
 
     The keys are range-partitioned and sorted by that order; each partition
     numbers its rows locally, and the partition offsets, one row per
-    partition, are summed up and broadcast. The numbered table is checkpointed
-    so later reads see the same numbers.
+    partition, are summed up and broadcast. The numbered rows are
+    materialised first, so every later read sees the same numbers.
     """
     sorted_keys = keys_with_weight.orderBy(F.col(weight).desc(), F.col(key).asc())
     local = sorted_keys.select(
