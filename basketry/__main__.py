@@ -10,6 +10,7 @@ other jobs are written there as a Parquet table named after the job.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -18,21 +19,26 @@ from basketry.runtime import OUTPUT_DIR_CONF, apply_scale_conf
 from basketry.sources import sinks
 from basketry.streaming import sessions as streaming
 
+def _is_job(fn) -> bool:
+    """A job takes (spark, data_dir) and nothing else that lacks a default."""
+    params = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in params[:2]] == ["spark", "data_dir"] and all(
+        p.default is not inspect.Parameter.empty for p in params[2:]
+    )
+
+
 JOBS = {
-    "bestseller_matrix": bestsellers.bestseller_matrix,
-    "click_recommendations": clicks.click_recommendations,
-    "instore_favourites": histories.instore_favourites,
-    "user_profiles": histories.user_profiles,
-    "merged_sales_history": histories.merged_sales_history,
-    "order_line_rejects": order_lines.order_line_rejects,
-    "cohort_recommendations": histories.cohort_recommendations,
-    "department_ancestry": bestsellers.department_ancestry,
-    "category_breadth": bestsellers.category_breadth,
-    "approx_user_variety": histories.approx_user_variety,
-    "streaming_visitor_clicks": streaming.streaming_visitor_clicks,
-    "streaming_click_recommendations": streaming.streaming_click_recommendations,
-    "streaming_order_lines_ingest": streaming.streaming_order_lines_ingest,
+    name: fn
+    for module in (bestsellers, clicks, histories, order_lines)
+    for name, fn in vars(module).items()
+    if not name.startswith("_") and inspect.isfunction(fn) and fn.__module__ == module.__name__ and _is_job(fn)
 }
+JOBS.update(
+    streaming_visitor_clicks=streaming.streaming_visitor_clicks,
+    streaming_visitor_transactions=streaming.streaming_visitor_transactions,
+    streaming_order_lines_ingest=streaming.streaming_order_lines_ingest,
+    streaming_click_recommendations=streaming.streaming_click_recommendations,
+)
 PUBLISHING = {"bestseller_matrix", "click_recommendations", "instore_favourites", "user_profiles",
               "merged_sales_history", "order_line_rejects", "streaming_click_recommendations"}
 
