@@ -6,27 +6,16 @@ import os
 
 import pytest
 
-from basketry.plans import bestsellers, clicks, histories, order_lines
+from basketry.__main__ import JOBS as ALL_JOBS
+from basketry.plans import bestsellers, clicks, histories
 from basketry.sources import readers
 from tests.conftest import data_dir
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
-JOBS = {
-    "style_categories": bestsellers.style_categories,
-    "enrich_order_lines": bestsellers.enrich_order_lines,
-    "top_products_per_category": bestsellers.top_products_per_category,
-    "category_breadth": bestsellers.category_breadth,
-    "top_categories_by_gender_age": bestsellers.top_categories_by_gender_age,
-    "segment_report": bestsellers.segment_report,
-    "session_hits": clicks.session_hits,
-    "click_scores": clicks.click_scores,
-    "frequent_online": histories.frequent_online,
-    "frequent_instore_by_card": histories.frequent_instore_by_card,
-    "cohort_sales": histories.cohort_sales,
-    "user_variety": histories.user_variety,
-    "order_line_rejects": order_lines.order_line_rejects,
-}
+# Every named job except the factor-model ones, whose blocked top-k pairs factor blocks inside Spark ML.
+MODEL_JOBS = {"als_top_k", "als_rated_pair_scores", "cohort_recommendations", "implicit_als_factors", "user_profiles"}
+JOBS = {name: fn for name, fn in ALL_JOBS.items() if name not in MODEL_JOBS and not name.startswith("streaming_")}
 
 TOP_K = {
     "top_products_per_category": bestsellers.top_products_per_category,
