@@ -144,8 +144,12 @@ def top_categories_by_gender_age(spark: SparkSession, data_dir: str, as_of: str
 
 
 def build_segment_report(seg: DataFrame, top_k: int = 10, slots: int = bs.SLOTS) -> DataFrame:
-    """The segment report from the per-segment aggregate, sharing it across all rankings."""
-    discounts = bs.product_discounts(bs.price_snapshot(seg))
+    """The segment report from the per-segment aggregate, sharing it across all rankings.
+
+    The discount table feeds the product scores and all four category
+    rankings; it is materialised once rather than re-aggregated per branch.
+    """
+    discounts = cut_lineage(bs.product_discounts(bs.price_snapshot(seg)), "discounts")
     breadth = bs.category_breadth(seg, discounts)
     stacked = bs.stack_segments(
         bs.top_categories_overall(breadth, slots),
