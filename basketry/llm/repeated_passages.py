@@ -37,7 +37,7 @@ from basketry.runtime import cut_lineage
 LENGTH = 400
 REACH = 256  # places among which an anchor is chosen; a power of two
 GRAM = LENGTH - REACH + 1
-GROUP = 2000
+GROUP = 50_000  # suffixes of one anchor string that a task sorts; about 650 bytes each
 
 _PLACE_BITS = np.uint64(28)
 _PLACES = np.uint64(2**28 - 1)
