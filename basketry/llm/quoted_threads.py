@@ -95,29 +95,31 @@ def conversations(messages: DataFrame) -> DataFrame:
     """Every message with its own text, its conversation (the first message's id), its parent and its ``depth``.
 
     Ordered by ``depth`` and ``message_id``, a conversation reads from the first message to the last replies.
-    Each round doubles the distance over which messages know their ancestors.
+    Each round triples the distance over which messages know their ancestors;
+    those that have arrived at a first message take no further part.
     """
     passages = cut_lineage(parsed(messages), "passages")
     links = cut_lineage(reply_links(passages), "reply-links")
-    known = links.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth"))
+    going = links.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth"))
+    arrived = going.limit(0)
     while True:
-        further = known.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
-        joined = known.join(further, "ancestor", "left")
-        known = cut_lineage(
-            joined.select(
+        further = arrived.union(going).select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
+        for _ in range(2):
+            going = going.join(further, "ancestor", "left").select(
                 "message_id",
                 F.coalesce("next", "ancestor").alias("ancestor"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
                 F.col("next").isNotNull().alias("moved"),
-            ),
-            "ancestors",
-        )
-        if known.filter("moved").isEmpty():
+            )
+        stepped = cut_lineage(going, "ancestors")
+        arrived = arrived.union(stepped.filter("NOT moved").drop("moved"))
+        going = stepped.filter("moved").drop("moved")
+        if not going.count():
             break
     return (
         passages.select("message_id", "text")
         .join(links, "message_id", "left")
-        .join(known, "message_id", "left")
+        .join(arrived, "message_id", "left")
         .select(
             F.coalesce("ancestor", "message_id").alias("conversation_id"),
             F.coalesce("depth", F.lit(0)).alias("depth"),
