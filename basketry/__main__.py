@@ -54,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"basketry-{args.job}").getOrCreate()
     apply_scale_conf(spark)
     spark.conf.set(OUTPUT_DIR_CONF, args.output)
-    params = dict(p.split("=", 1) for p in args.param)
+    defaults = {name: p.default for name, p in inspect.signature(JOBS[args.job]).parameters.items()}
+    params = {name: int(value) if isinstance(defaults.get(name), int) else value for name, value in (p.split("=", 1) for p in args.param)}
     result = JOBS[args.job](spark, args.data_dir, **params)
     if args.job not in PUBLISHING:
         sinks.write_table(result, f"{args.output.rstrip('/')}/{args.job}")

@@ -99,15 +99,16 @@ def discount_pct(list_price: Column, paid_price: Column) -> tuple[Column, Column
     Both prices are truncated to whole numbers; r = (list - paid) / list in
     double precision and pct = trunc(r * 100). Returns (list_int, paid_int,
     ratio, pct); callers drop rows whose ratio is NULL or negative. A price
-    too large for an int truncates to NULL rather than failing the job.
+    too large for an int keeps its ratio and percentage; only its own whole
+    number is NULL.
     """
-    list_int = list_price.try_cast("int")
-    paid_int = paid_price.try_cast("int")
+    list_int = list_price.try_cast("bigint")
+    paid_int = paid_price.try_cast("bigint")
     ratio = F.try_divide((list_int - paid_int).cast("double"), list_int.cast("double"))
     ratio = F.when(list_int != 0, ratio)
     # Only discounts (0 <= r <= 1) have a percentage; a large mark-up would overflow an int.
     pct = F.when(ratio >= 0, (ratio * F.lit(100.0)).cast("int"))
-    return list_int, paid_int, ratio, pct
+    return list_int.try_cast("int"), paid_int.try_cast("int"), ratio, pct
 
 
 def discount_tier(pct: Column) -> Column:

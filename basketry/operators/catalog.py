@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.runtime import broadcast_if_small, cut_lineage
+from basketry.runtime import cut_lineage
 
 PATH_COLUMNS = ["level0_id", "level0_name", "level1_id", "level1_name", "level2_id", "level2_name"]
 OTHER = "OTHER"
@@ -72,11 +72,13 @@ def style_categories(products: DataFrame, product_groups: DataFrame, paths: Data
         F.explode(F.array_distinct(F.array("level0_id", "level1_id", "level2_id"))).alias("department_id"),
         "level0_name", "level1_name", "level2_name",
     ).where(F.col("department_id").isNotNull())
+    # One row per department, so that a root's whole subtree doesn't meet each of its products.
+    named = keyed_paths.groupBy("department_id").agg(*[F.max(f"level{n}_name").alias(f"level{n}_name") for n in range(3)])
     groups = product_groups.select("group_id", "department_id")
     styles = products.where(F.col("style_id").isNotNull()).select("style_id", "group_id")
     matched = (
-        styles.join(broadcast_if_small(groups), "group_id", "left")
-        .join(broadcast_if_small(keyed_paths), "department_id", "left")
+        styles.join(groups, "group_id", "left")
+        .join(named, "department_id", "left")
     )
     agg = matched.groupBy("style_id").agg(
         F.max("level0_name").alias("category"),
@@ -107,15 +109,12 @@ def department_ancestry(departments: DataFrame) -> DataFrame:
         F.array(F.col("department_id")).alias("path"),
         F.when(F.col("parent_id").isNull(), F.lit("root")).otherwise(F.lit("open")).alias("status"),
     )
-    rounds = 0
     while state.where(F.col("status") == "open").limit(1).count() > 0:
-        top = broadcast_if_small(
-            state.select(
-                F.col("department_id").alias("_top"),
-                F.col("next").alias("_next"),
-                F.col("path").alias("_path"),
-                F.col("status").alias("_status"),
-            )
+        top = state.select(
+            F.col("department_id").alias("_top"),
+            F.col("next").alias("_next"),
+            F.col("path").alias("_path"),
+            F.col("status").alias("_status"),
         )
         step = state.join(top, (F.col("status") == "open") & (F.col("next") == F.col("_top")), "left")
         is_open = F.col("status") == "open"
@@ -129,15 +128,13 @@ def department_ancestry(departments: DataFrame) -> DataFrame:
             .otherwise(F.lit("open"))
         )
         extend = is_open & ~failed
-        state = step.select(
+        # Written out each round: the table joins itself, so its plan would double otherwise.
+        state = cut_lineage(step.select(
             "department_id",
             F.when(extend, F.col("_next")).otherwise(F.col("next")).alias("next"),
             F.when(extend, F.concat("_path", "path")).otherwise(F.col("path")).alias("path"),
             status.alias("status"),
-        )
-        rounds += 1
-        if rounds % 4 == 0:
-            state = cut_lineage(state)
+        ))
     ok = F.col("status") == "root"
     return state.select(
         "department_id",

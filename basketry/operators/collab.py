@@ -253,42 +253,12 @@ def recommend_text(top: DataFrame) -> DataFrame:
     return top.select("user_id", list_text(F.col("products")).alias("recommend"))
 
 
-def distinct_count_estimate(
-    df: DataFrame,
-    key: str,
-    col: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_up_to: int = 200,
-    heavy_rows: int = 1_000_000,
-    max_heavy_keys: int = 100_000,
-) -> DataFrame:
-    """Distinct ``col`` values per ``key``: exact for ordinary keys, sketched for heavy ones.
-
-    A HyperLogLog++ sketch at 1 % error is a buffer of about 13 KB per group,
-    far more than the few distinct values of a typical user, so sketching every
-    key would shuffle more than counting exactly. Keys are therefore split by
-    their row count: ordinary keys are counted exactly (a distinct on (key,
-    value) spread over all tasks, then a count), and only keys with more than
-    ``heavy_rows`` rows get a sketch. The list of heavy keys is broadcast
-    after its size is checked; a heavy key whose sketch is at most
-    ``exact_up_to`` is counted exactly too, so small counts stay exact. NULL
-    keys form a group of their own.
+def distinct_count_estimate(df: DataFrame, key: str, col: str, out: str) -> DataFrame:
+    """About how many distinct non-NULL ``col`` values each ``key`` has, from one theta sketch per key.
+
+    Counts up to some thousands are exact; larger ones are off by a per cent
+    or so. A sketch holds no more than its key's values, combines before the
+    shuffle, and is at most 128 KB. NULL keys form a group of their own.
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    heavy = sizes.where(F.col("_rows") > heavy_rows).select(F.col(key).alias("_hk"))
-    exact_all = df.groupBy(key).agg(F.count_distinct(col).cast("double").alias(out))
-    n_heavy = heavy.limit(max_heavy_keys + 1).count()
-    if n_heavy == 0 or n_heavy > max_heavy_keys:
-        return exact_all
-    flagged = df.join(F.broadcast(heavy.withColumn("_heavy", F.lit(True))), df[key].eqNullSafe(F.col("_hk")), "left")
-    light = flagged.where(F.col("_heavy").isNull()).groupBy(key).agg(F.count_distinct(col).cast("double").alias(out))
-    heavy_rows_df = flagged.where(F.col("_heavy")).select(key, col)
-    est = heavy_rows_df.groupBy(key).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.where(F.col("_est") <= exact_up_to).select(F.col(key).alias("_sk"))
-    recount = heavy_rows_df.join(small, heavy_rows_df[key].eqNullSafe(small["_sk"]), "left_semi")
-    exact_small = recount.groupBy(key).agg(F.count_distinct(col).alias("_exact")).withColumnRenamed(key, "_k2")
-    heavy_out = est.join(exact_small, est[key].eqNullSafe(exact_small["_k2"]), "left").select(
-        key, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
-    )
-    return light.unionByName(heavy_out)
+    value = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return df.groupBy(key).agg(F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, 14)), F.lit(0)).cast("double").alias(out))

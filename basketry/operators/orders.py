@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import rules
-from basketry.runtime import broadcast_if_small
 
 ORDER_LINE_COLUMNS = ["order_id", "line_no", "product_id", "style_id", "quantity", "paid_price", "txn_time"]
 ORDER_LINE_KEY = ["order_id", "line_no"]
@@ -76,10 +75,8 @@ def enrich_order_lines(
     sold = lines.where((F.col("paid_price") > 0) & (F.col("quantity") > 0)).select(
         "order_id", "product_id", "quantity", "paid_price", "style_id"
     )
-    stocked = broadcast_if_small(
-        products.where(F.col("stock") >= min_stock).select("product_id", "stock", "list_price")
-    )
-    cats = broadcast_if_small(styles.select("style_id", "category", "category_l1", "category_l2"))
+    stocked = products.where(F.col("stock") >= min_stock).select("product_id", "stock", "list_price")
+    cats = styles.select("style_id", "category", "category_l1", "category_l2")
     out = (
         sold.join(stocked, "product_id")
         .join(ordered, "order_id")
@@ -95,9 +92,7 @@ def order_line_rejects(lines: DataFrame, orders: DataFrame, products: DataFrame,
     Lines keep their own columns; passing lines are absent.
     """
     known_orders = orders.select(F.col("order_id").alias("_oid"), F.lit(True).alias("_has_order")).dropDuplicates(["_oid"])
-    stock = broadcast_if_small(
-        products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_has_product"), F.col("stock").alias("_stock"))
-    )
+    stock = products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_has_product"), F.col("stock").alias("_stock"))
     checked = lines.select(*ORDER_LINE_COLUMNS)
     checked = checked.join(known_orders, checked.order_id == known_orders._oid, "left")
     checked = checked.join(stock, checked.product_id == stock._pid, "left")

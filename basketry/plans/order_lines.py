@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from basketry.sources.files import is_missing
 from basketry.operators import orders
 from basketry.runtime import output_root, scratch_path
 from basketry.sources import schemas, sinks
@@ -27,8 +28,10 @@ def read_keyed_lines(spark: SparkSession, target_path: str) -> DataFrame | None:
     """The keyed order-line table, or None when it does not exist yet."""
     try:
         return spark.read.schema(schemas.ORDER_LINES).parquet(target_path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
 
 
 def upsert_order_lines(spark: SparkSession, delivered: DataFrame, target_path: str) -> None:

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared folders, scratch paths and size-checked broadcasts."""
+"""Session-level helpers: shared folders, scratch paths and settings for large runs."""
 
 from __future__ import annotations
 
@@ -6,14 +6,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.basketry.output.dir"
 
-# Dimension tables below this many rows are broadcast to the join; above it the
-# join falls back to a shuffle join planned by Spark (with adaptive execution).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
@@ -21,16 +16,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster the setting must name a shared folder. Only a local-mode
     session without the setting gets a private temporary folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="basketry-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="basketry-ckpt-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -59,17 +51,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The bound is checked by counting at most ``max_rows + 1`` rows, so the check
-    stays cheap even when the table turns out to be large. Callers project the
-    few columns they need first, which bounds the bytes per row.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # Session settings for large runs. Adaptive execution re-plans from measured
 # shuffle sizes: it coalesces small partitions, splits skewed ones in joins
 # (the guest account's e-mail, the crawler visitor) and turns joins whose
@@ -82,6 +63,8 @@ SCALE_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Sides up to this size, as measured in bytes, are broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.shuffle.partitions": "2000",
 }

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.sources import schemas
+from basketry.sources.files import is_folder
+
+# Standard CSV doubles the quotes inside a quoted field; a backslash is an ordinary character.
+CSV = {"header": True, "escape": '"'}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,15 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read all Parquet files under a path or glob."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
 def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read CSV with a header line; without a schema every column is text."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -41,7 +39,7 @@ def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def scan_format(spark: SparkSession, path: str, fmt: str = "csv", **options) -> DataFrame:
     """Read any format Spark knows (json, orc, csv, parquet, text ...)."""
     if fmt == "csv":
-        options.setdefault("header", True)
+        options = CSV | options
     return spark.read.format(fmt).options(**options).load(path)
 
 
@@ -65,14 +63,16 @@ def _as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """A path for Structured Streaming's file source that names exactly ``path``.
 
-    The file source lists a folder, but rejects a single file given as is. The
-    same name written as a glob (its last character as a one-letter class)
-    matches that one file, or that one folder, either way.
+    The file source lists a folder, with its partition columns, but rejects a
+    single file given as is. The file's name written as a glob (its last
+    character as a one-letter class) matches that one file.
     """
     path = path.rstrip("/")
+    if is_folder(spark, path):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
@@ -90,7 +90,7 @@ def sql_view(spark: SparkSession, sql: str, name: str | None = None, **tables: D
     return out
 
 
-def read_text_extract(spark: SparkSession, path: str, columns: list[str], fmt: str = "csv") -> DataFrame:
+def read_text_extract(spark: SparkSession, path: str, columns: list[str], fmt: str = "csv", multi_line: bool = False) -> DataFrame:
     """Read an all-text extract, taking the named columns by header name.
 
     CSV is read with its header and no type inference, so every value stays
@@ -99,10 +99,11 @@ def read_text_extract(spark: SparkSession, path: str, columns: list[str], fmt: s
     the NULL marker is set to a character that never occurs, because Spark's
     default marker (the empty string) would turn both into NULL. Columns are
     matched by name, so their order in the file does not matter, and a
-    missing column fails the read.
+    missing column fails the read. Fields with line breaks need
+    ``multi_line``, which reads each file in one task.
     """
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("inferSchema", False).option("nullValue", "\u0000")
+        reader = spark.read.options(**CSV).option("multiLine", multi_line).option("inferSchema", False).option("nullValue", "\u0000")
         raw = reader.csv(path)
     else:
         raw = spark.read.format(fmt).load(path)

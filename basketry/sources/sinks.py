@@ -3,7 +3,8 @@
 Results are written by the executors as Parquet (or CSV), never collected to
 the driver. A published result has a live copy, replaced on every run, and a
 dated copy per run named ``<name>_YYYY-MM-DD-HH-MM-SS``. The dated copy is
-written first, so a failure never leaves the live result missing.
+written first, and the live one is replaced only by a complete new folder, so a
+failed run leaves the last live result as it was.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.sources.files import is_missing, replace_folder
+from basketry.sources.readers import CSV
+
 
 def publish(df: DataFrame, path: str) -> None:
     """Replace the result at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    replace_folder(df.sparkSession, path, df.write.parquet)
 
 
 def dated_name(name: str, run_ts: dt.datetime) -> str:
@@ -36,8 +40,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if is_missing(error):
+            return False
+        raise
 
 
 def publish_with_backup(
@@ -75,12 +81,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     small reports; large outputs are written in parallel.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(**CSV).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write (or replace) a Parquet table, optionally partitioned."""
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    replace_folder(df.sparkSession, path, writer.parquet)

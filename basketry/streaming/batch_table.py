@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from basketry.sources.files import is_missing
+
 
 class BatchTable:
     """Per-batch contributions combined by key: summed counts or a distinct set."""
@@ -47,8 +49,10 @@ class BatchTable:
     def _read_or_none(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
 
     def latest_snapshot(self) -> int | None:
         manifest = self._read_or_none(f"{self.path}/manifest")

@@ -94,7 +94,7 @@ def current_visitor_transactions(spark: SparkSession, table: str) -> DataFrame:
 def streaming_visitor_clicks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take in all sessions as a stream and return the maintained click counts."""
     work = work_dir or scratch_path(spark, "visitor_clicks_stream")
-    stream = session_stream(spark, stream_source(table_path(data_dir, "web_sessions")))
+    stream = session_stream(spark, stream_source(spark, table_path(data_dir, "web_sessions")))
     run_to_end(start_visitor_clicks(stream, f"{work}/counts", f"{work}/checkpoint"))
     return current_visitor_clicks(spark, f"{work}/counts")
 
@@ -102,7 +102,7 @@ def streaming_visitor_clicks(spark: SparkSession, data_dir: str, work_dir: str |
 def streaming_visitor_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take in all sessions as a stream and return the maintained (visitor, transaction) set."""
     work = work_dir or scratch_path(spark, "visitor_tx_stream")
-    stream = session_stream(spark, stream_source(table_path(data_dir, "web_sessions")))
+    stream = session_stream(spark, stream_source(spark, table_path(data_dir, "web_sessions")))
     run_to_end(start_visitor_transactions(stream, f"{work}/pairs", f"{work}/checkpoint"))
     return current_visitor_transactions(spark, f"{work}/pairs")
 
@@ -114,7 +114,7 @@ def streaming_order_lines_ingest(spark: SparkSession, data_dir: str, work_dir: s
     stream = (
         spark.readStream.schema(schemas.ORDER_LINES)
         .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-        .parquet(stream_source(table_path(data_dir, "order_lines")))
+        .parquet(stream_source(spark, table_path(data_dir, "order_lines")))
     )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +154,7 @@ def streaming_click_recommendations(
     work = work_dir or scratch_path(spark, "click_recs_stream")
     root = publish_root or output_root(spark)
     clicks_table, tx_table = f"{work}/counts", f"{work}/pairs"
-    stream = session_stream(spark, stream_source(table_path(data_dir, "web_sessions")))
+    stream = session_stream(spark, stream_source(spark, table_path(data_dir, "web_sessions")))
     counts, pairs = click_table(spark, clicks_table), transaction_table(spark, tx_table)
     state = {"live": None, "last": None, "published": None}
 

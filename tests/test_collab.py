@@ -67,14 +67,12 @@ def test_distinct_estimate_is_exact_for_small_groups(spark):
     rows = [(f"u{n}", f"p{k}") for n in range(1, 101, 9) for k in range(n)]
     rows += [("big", f"p{k}") for k in range(20000)] + [(None, "x"), (None, "y"), ("dup", "z"), ("dup", "z")]
     df = spark.createDataFrame(rows, "user_id string, product_id string")
-    for heavy_rows in (1_000_000, 50):
-        est = collab.distinct_count_estimate(df, "user_id", "product_id", "products_estimate", heavy_rows=heavy_rows)
-        got = {r.user_id: r.products_estimate for r in est.collect()}
-        assert len(got) == est.count()
-        for n in range(1, 101, 9):
-            assert got[f"u{n}"] == n
-        assert got[None] == 2 and got["dup"] == 1
-        assert abs(got["big"] - 20000) / 20000 < 0.05
+    df = df.union(spark.createDataFrame([("none", None)], df.schema))
+    got = {r.user_id: r.products_estimate for r in collab.distinct_count_estimate(df, "user_id", "product_id", "products_estimate").collect()}
+    for n in range(1, 101, 9):
+        assert got[f"u{n}"] == n
+    assert got[None] == 2 and got["dup"] == 1 and got["none"] == 0
+    assert abs(got["big"] - 20000) / 20000 < 0.05
 
 
 def test_null_user_is_indexed_and_rated(spark):

@@ -1,10 +1,12 @@
 """Publishing with dated copies, CSV output and the readers."""
 
+import csv
 import datetime as dt
 import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from basketry.sources import readers, sinks
 
@@ -33,8 +35,33 @@ def test_csv_round_trip_and_no_overwrite(spark, scratch):
 
 def test_stream_source_names_exactly_one_file(spark, scratch):
     df = spark.createDataFrame([(1,)], "k int")
-    df.write.parquet(os.path.join(scratch, "t.parquet"))
-    assert readers.stream_source(os.path.join(scratch, "t.parquet")).endswith("t.parque[t]")
+    df.coalesce(1).write.parquet(os.path.join(scratch, "t.parquet"))
+    folder = os.path.join(scratch, "t.parquet")
+    [file] = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert readers.stream_source(spark, os.path.join(folder, file)).endswith(".parque[t]")
+    assert readers.stream_source(spark, folder) == folder
+
+
+def test_a_failed_publish_leaves_the_last_result(spark, scratch):
+    path = os.path.join(scratch, "live")
+    sinks.publish(spark.createDataFrame([(1,)], "k int"), path)
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.publish(spark.range(3).select(F.raise_error(F.lit("made to fail")).alias("k")), path)
+    assert [r.k for r in spark.read.parquet(path).collect()] == [1]
+    sinks.publish(spark.createDataFrame([(2,)], "k int"), path)
+    assert [r.k for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_standard_csv_comes_back_unchanged(spark, scratch):
+    rows = [("a", '12" pan, large', "back\\slash"), ("b", "line\nbreak", 'say ""so""')]
+    path = os.path.join(scratch, "extract.csv")
+    with open(path, "w", newline="") as out:
+        csv.writer(out, lineterminator="\n").writerows([("id", "name", "note"), *rows])
+    back = readers.read_text_extract(spark, path, ["id", "name", "note"], multi_line=True)
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    copy = os.path.join(scratch, "copy.csv")
+    sinks.write_csv(back.filter("id = 'a'"), copy)
+    assert [tuple(r) for r in readers.scan_csv(spark, copy).collect()] == rows[:1]
 
 
 def test_sql_view_registers_inputs_and_result(spark):

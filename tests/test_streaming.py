@@ -89,3 +89,12 @@ def test_batch_table_snapshots_and_replays(spark, scratch):
     for batch_id in range(3):
         pairs.write_batch(spark.createDataFrame([("x", "1"), ("y", str(batch_id))], "a string, b string"), batch_id)
     assert sorted(tuple(r) for r in pairs.read().collect()) == [("x", "1"), ("y", "0"), ("y", "1"), ("y", "2")]
+
+
+def test_sessions_stored_by_date_stream_like_one_file(spark, scratch):
+    sessions = spark.read.schema(schemas.WEB_SESSIONS).parquet(os.path.join(data_dir("sf0.001"), "web_sessions.parquet"))
+    by_date = sessions.where("session_date >= DATE'2018-06-01'")
+    by_date.repartition("session_date").write.partitionBy("session_date").parquet(os.path.join(scratch, "web_sessions.parquet"))
+    got = st.streaming_visitor_clicks(spark, scratch)
+    expected = ck.visitor_product_clicks(by_date)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
