@@ -14,7 +14,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from basketry.plans import bestsellers, clicks, histories, order_lines
+from basketry.plans import bestsellers, clicks, histories, households, order_lines
 from basketry.runtime import OUTPUT_DIR_CONF, apply_scale_conf
 from basketry.sources import sinks
 from basketry.streaming import sessions as streaming
@@ -29,7 +29,7 @@ def _is_job(fn) -> bool:
 
 JOBS = {
     name: fn
-    for module in (bestsellers, clicks, histories, order_lines)
+    for module in (bestsellers, clicks, histories, households, order_lines)
     for name, fn in vars(module).items()
     if not name.startswith("_") and inspect.isfunction(fn) and fn.__module__ == module.__name__ and _is_job(fn)
 }
