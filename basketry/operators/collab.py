@@ -119,15 +119,17 @@ class CohortModel:
     items: DataFrame
 
 
-# Fewest rating rows per ALS block. Each iteration solves one rank x rank
-# system per user and per item, so the work is compute-bound and the factor
-# blocks (the unit of parallelism) should match the cluster's cores; tiny
-# cohorts get fewer blocks so that no block is nearly empty.
+# Rating rows per ALS block. Each iteration solves one rank x rank system per
+# user and per item, so every core should have a block as long as none is nearly
+# empty; beyond that, a block must fit in a task's memory, whatever the cores
+# that happen to be there when the fit starts.
 MIN_RATINGS_PER_BLOCK = 1_000
+MAX_RATINGS_PER_BLOCK = 5_000_000
 
 
 def als_blocks(n_ratings: int, parallelism: int) -> int:
-    return max(1, min(parallelism, math.ceil(n_ratings / MIN_RATINGS_PER_BLOCK)))
+    for_cores = min(parallelism, math.ceil(n_ratings / MIN_RATINGS_PER_BLOCK))
+    return max(1, for_cores, math.ceil(n_ratings / MAX_RATINGS_PER_BLOCK))
 
 
 def fit_implicit_als(

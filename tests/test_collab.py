@@ -115,3 +115,8 @@ def test_exact_score_ties_are_ordered_by_item_index_even_past_the_cut(spark):
         order = sorted(factors, key=lambda i: (-float(uf @ factors[i]), i))[:3]
         assert got[ids[u]] == [names[i] for i in order]
     assert collab.top_k_indices(cm.model, 3, margin=1).count() == 12
+
+
+def test_factor_blocks_follow_the_ratings():
+    assert [collab.als_blocks(n, 8) for n in (0, 2_500, 1_000_000, 100_000_000)] == [1, 3, 8, 20]
+    assert collab.als_blocks(10_000_000_000, 2) == 2000
