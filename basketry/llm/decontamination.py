@@ -7,8 +7,8 @@ an item, both are laid side by side: the document is contaminated if enough of
 the item's template is there and every name and number of the item is replaced
 by the same value throughout.
 
-NULL and empty texts match nothing, on either side. Items with fewer than
-``WINDOW`` words are compared as one window of their own length. Repeated
+NULL and empty texts match nothing, on either side. Items of fewer than
+``WINDOW`` words are only found in documents of the same words. Repeated
 documents are reported once for each id. Other columns do not matter.
 """
 
