@@ -17,7 +17,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.lists import list_text
+from basketry.functions.lists import list_text, top_k_lists
 from basketry.runtime import cut_lineage
 
 LOW_VARIETY = (1, 3)
@@ -51,11 +51,11 @@ def _null_safe_semi(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def cohort_sales(sales: DataFrame, variety: DataFrame, lo: int, hi: int | None) -> DataFrame:
-    """Distinct sales rows of users whose variety lies in [lo, hi] (hi None: unbounded)."""
+    """Sales rows of users whose variety lies in [lo, hi] (hi None: unbounded)."""
     cond = F.col("products") >= lo
     if hi is not None:
         cond = cond & (F.col("products") <= hi)
-    return _null_safe_semi(sales, variety.where(cond), "user_id").distinct()
+    return _null_safe_semi(sales, variety.where(cond), "user_id")
 
 
 def ratings(cohort: DataFrame) -> DataFrame:
@@ -112,11 +112,12 @@ def indexed_ratings(rating_rows: DataFrame, users: DataFrame, items: DataFrame)
 
 @dataclass
 class CohortModel:
-    """A fitted factor model together with the id maps it was trained with."""
+    """A fitted factor model together with the id maps and the indexed ratings it was trained with."""
 
     model: ALSModel | None
     users: DataFrame
     items: DataFrame
+    indexed: DataFrame
 
 
 # Rating rows per ALS block. Each iteration solves one rank x rank system per
@@ -164,10 +165,10 @@ def fit_cohort(rating_rows: DataFrame, **params) -> CohortModel:
     indexed = cut_lineage(indexed_ratings(rating_rows, users, items))
     n = indexed.count()
     if n == 0:
-        return CohortModel(None, users, items)
+        return CohortModel(None, users, items, indexed)
     if "blocks" not in params:
         params["blocks"] = als_blocks(n, indexed.sparkSession.sparkContext.defaultParallelism)
-    return CohortModel(fit_implicit_als(indexed, **params), users, items)
+    return CohortModel(fit_implicit_als(indexed, **params), users, items, indexed)
 
 
 def factors(cm: CohortModel) -> DataFrame:
@@ -181,57 +182,30 @@ def factors(cm: CohortModel) -> DataFrame:
 
 
 def score_pairs(cm: CohortModel, pairs: DataFrame) -> DataFrame:
-    """Predicted preference (factor dot product) for given (user_idx, item_idx) pairs."""
-    return cm.model.transform(pairs.select("user_idx", "item_idx")).select(
-        "user_idx", "item_idx", F.col("prediction").cast("double").alias("score")
-    )
-
+    """Predicted preference (factor dot product) for given (user_idx, item_idx) pairs, beside their columns."""
+    return cm.model.transform(pairs).select(*pairs.columns, F.col("prediction").cast("double").alias("score"))
 
-def _split_resolved(recs: DataFrame, k: int, depth: int, n_items: int) -> tuple[DataFrame, DataFrame]:
-    """Users whose top k is settled by their ``depth`` best items, and the others.
 
-    Items are ordered by score descending, ties by index ascending. A list is
-    settled when it holds every item, or when the last returned score is
-    strictly below the k-th: every item not returned then scores lower than
-    all k kept ones, whatever its index. The ranked lists are materialised
-    once, so both outputs read them instead of scoring the users again.
-    """
-    ordered = F.sort_array(
-        F.transform("recommendations", lambda r: F.struct((-r["rating"]).alias("neg"), r["item_idx"].alias("item_idx")))
-    )
-    ranked_recs = recs.select("user_idx", ordered.alias("r"))
-    kth = F.element_at("r", F.least(F.size("r"), F.lit(k)))["neg"]
-    last = F.element_at("r", -1)["neg"]
-    settled = (F.size("r") < F.lit(depth)) | F.lit(depth >= n_items) | (last > kth)
-    flagged = cut_lineage(ranked_recs.withColumn("_settled", settled))
-    done = flagged.where("_settled").select(
-        "user_idx", F.transform(F.slice("r", 1, k), lambda x: x["item_idx"]).alias("items")
-    )
-    pending = flagged.where(~F.col("_settled")).select("user_idx")
-    return done, pending
+def _twins(items: DataFrame, k: int) -> DataFrame:
+    """For each item the ``k`` first items (by index) that have its very factors, itself among them."""
+    leads = items.select(F.col("id").alias("item_idx"), F.min("id").over(Window.partitionBy("features")).alias("lead"))
+    leads = cut_lineage(leads, "item-leads")
+    return leads.join(top_k_lists(leads, ["lead"], "item_idx", [F.col("item_idx").asc()], k, "twins"), "lead").select("item_idx", "twins")
 
 
 def top_k_indices(model: ALSModel, k: int = TOP_K, margin: int = 10) -> DataFrame:
     """Each user's k best item indices, score descending and ties by index ascending.
 
     ``recommendForAllUsers`` scores users x items blockwise and keeps each
-    block's best, but breaks exact ties (items with identical factors) in no
-    particular order. Each user therefore gets ``k + margin`` items first; users
-    whose ties reach past that depth are asked again, alone, with a four times
-    deeper list, until every list is settled or holds all items.
+    block's best, but breaks exact ties in no particular order. Ties come from
+    items with identical factors, so each returned item brings along the first
+    k of those that share its factors, and the list is cut after ordering them.
     """
-    n_items = model.itemFactors.count()
-    depth = min(k + margin, n_items)
-    done, pending = _split_resolved(model.recommendForAllUsers(depth), k, depth, n_items)
-    results = [done]
-    while depth < n_items and pending.limit(1).count() > 0:
-        depth = min(depth * 4, n_items)
-        more, pending = _split_resolved(model.recommendForUserSubset(pending, depth), k, depth, n_items)
-        results.append(more)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    best = model.recommendForAllUsers(k + margin).select("user_idx", F.explode("recommendations").alias("r"))
+    scored = best.select("user_idx", F.col("r.item_idx").alias("item_idx"), (-F.col("r.rating")).alias("neg"))
+    tied = scored.join(_twins(model.itemFactors, k), "item_idx").select("user_idx", "neg", F.explode("twins").alias("item_idx"))
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct("neg", "item_idx"))), lambda x: x["item_idx"])
+    return tied.groupBy("user_idx").agg(F.slice(F.array_distinct(ordered), 1, k).alias("items"))
 
 
 def top_k(cm: CohortModel, k: int = TOP_K) -> DataFrame:

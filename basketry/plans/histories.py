@@ -143,25 +143,23 @@ def als_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return collab.top_k(collab.fit_cohort(low_variety_ratings(spark, data_dir)))
 
 
-def build_cohort_recommendations(sales: DataFrame) -> DataFrame:
-    """One model per variety cohort, each with its own id maps; lists appended.
+def cohort_lists(sales: DataFrame) -> DataFrame:
+    """Ten products per user from one model per variety cohort, each with its own id maps.
 
-    The sales history feeds the variety count and both cohorts, so it is
-    materialised once rather than rebuilt from the extracts for each use.
+    The sales history feeds the variety count and both cohorts, so callers
+    hand over one that is materialised.
     """
-    sales = cut_lineage(sales)
     variety = collab.user_variety(sales)
-    out = None
-    for lo, hi in (collab.LOW_VARIETY, collab.HIGH_VARIETY):
-        cm = collab.fit_cohort(collab.ratings(collab.cohort_sales(sales, variety, lo, hi)))
-        recs = collab.recommend_text(collab.top_k(cm))
-        out = recs if out is None else out.unionByName(recs)
-    return out
+    low, high = (
+        collab.top_k(collab.fit_cohort(collab.ratings(collab.cohort_sales(sales, variety, lo, hi))))
+        for lo, hi in (collab.LOW_VARIETY, collab.HIGH_VARIETY)
+    )
+    return low.unionByName(high)
 
 
 def cohort_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: one factor model per variety cohort, ten recommendations per user, as text."""
-    return build_cohort_recommendations(merged_sales(spark, data_dir))
+    return collab.recommend_text(cohort_lists(cut_lineage(merged_sales(spark, data_dir), "sales")))
 
 
 def user_profiles(
@@ -177,7 +175,7 @@ def user_profiles(
     sales = cut_lineage(merged_sales(spark, data_dir))
     instore = sinks.publish_with_backup(_instore_lists(spark, data_dir), "instore", root, run_ts=run_ts)
     online = favourites.frequent_products(favourites.purchase_counts(sales, "user_id"), "user_id")
-    profiles = favourites.combine_profiles(online, spark.read.parquet(instore.dated), build_cohort_recommendations(sales))
+    profiles = favourites.combine_profiles(online, spark.read.parquet(instore.dated), collab.recommend_text(cohort_lists(sales)))
     published = sinks.publish_with_backup(profiles, "profiles", root, run_ts=run_ts)
     return spark.read.parquet(published.dated)
 
@@ -189,14 +187,8 @@ def als_rated_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     not with users x items; beside each score stands the purchase count it was
     fitted on, which shows how well the model reproduces the data.
     """
-    rating_rows = low_variety_ratings(spark, data_dir)
-    cm = collab.fit_cohort(rating_rows)
+    cm = collab.fit_cohort(low_variety_ratings(spark, data_dir))
     if cm.model is None:
         return spark.createDataFrame([], "user_id string, product_id string, visits bigint, score double")
-    indexed = collab.indexed_ratings(rating_rows, cm.users, cm.items)
-    scored = collab.score_pairs(cm, indexed).join(indexed, ["user_idx", "item_idx"])
-    return (
-        scored.join(cm.users, "user_idx")
-        .join(cm.items, "item_idx")
-        .select("user_id", "product_id", "visits", "score")
-    )
+    scored = collab.score_pairs(cm, cm.indexed)
+    return scored.join(cm.users, "user_idx").join(cm.items, "item_idx").select("user_id", "product_id", "visits", "score")
