@@ -14,9 +14,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from basketry.plans import bestsellers, clicks, histories, households, order_lines
+from basketry.plans import backtest, bestsellers, clicks, coverage, histories, households, order_lines, product_pages, sales_files
 from basketry.runtime import OUTPUT_DIR_CONF, apply_scale_conf
 from basketry.sources import sinks
+from basketry.streaming import funnel
 from basketry.streaming import sessions as streaming
 
 def _is_job(fn) -> bool:
@@ -29,7 +30,7 @@ def _is_job(fn) -> bool:
 
 JOBS = {
     name: fn
-    for module in (bestsellers, clicks, histories, households, order_lines)
+    for module in (backtest, bestsellers, clicks, coverage, histories, households, order_lines, product_pages, sales_files)
     for name, fn in vars(module).items()
     if not name.startswith("_") and inspect.isfunction(fn) and fn.__module__ == module.__name__ and _is_job(fn)
 }
@@ -38,9 +39,11 @@ JOBS.update(
     streaming_visitor_transactions=streaming.streaming_visitor_transactions,
     streaming_order_lines_ingest=streaming.streaming_order_lines_ingest,
     streaming_click_recommendations=streaming.streaming_click_recommendations,
+    streaming_daily_funnel=funnel.streaming_daily_funnel,
 )
 PUBLISHING = {"bestseller_matrix", "click_recommendations", "instore_favourites", "user_profiles",
-              "merged_sales_history", "order_line_rejects", "streaming_click_recommendations"}
+              "merged_sales_history", "order_line_rejects", "streaming_click_recommendations",
+              "bought_together", "homepage_feed", "list_attribution", "sales_files_load"}
 
 
 def main(argv: list[str] | None = None) -> None:

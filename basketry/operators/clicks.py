@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import rules
 from basketry.functions.lists import fold_ranked, list_text, ranked
+from basketry.runtime import cut_lineage
 
 CLICK_ACTION = "Product Click"
 HIT_COLUMNS = ["session_date", "visitor_id", "visit_number", "transaction_id", "action", "label", "product_id"]
@@ -125,3 +126,50 @@ def click_rank_pages(scores: DataFrame, page_size: int = 10, pages: int = 2) ->
         list_text(F.slice("_all", 1, page_size), quoted=True).alias("top10"),
         list_text(F.slice("_all", page_size + 1, page_size), quoted=True).alias("top11_20"),
     )
+
+
+def credited_lists(sessions: DataFrame, lines: DataFrame, days: int = 30) -> DataFrame:
+    """Web sales per product list whose click came last before the purchase.
+
+    A purchase is a visitor's order, timed by its first transaction hit. Each of
+    its lines is credited to the visitor's latest click on that product in the
+    ``days`` before. Clicks and lines of a visitor and product are put in one
+    order of time and read once, so no click is paired with every later purchase;
+    only clicks on something the visitor bought get that far.
+    """
+    hits = _hit_fields(
+        sessions,
+        {"time": "hit_time", "tx": "transaction.id", "action": "event.action", "label": "event.label", "products": "products"},
+        ["visitor_id"],
+    ).where(F.col("time").isNotNull())
+    order_id = F.col("tx").try_cast("bigint")
+    purchases = (
+        hits.where(order_id.cast("string") == F.col("tx"))
+        .groupBy("visitor_id", order_id.alias("order_id"))
+        .agg(F.min("time").alias("time"))
+    )
+    bought = (
+        lines.select("order_id", "line_no", "product_id", "quantity", "paid_price")
+        .join(purchases, "order_id")
+        .dropDuplicates(["visitor_id", "order_id", "line_no"])
+        .select("visitor_id", "product_id", "time", (F.col("quantity") * F.coalesce("paid_price", F.lit(0))).alias("amount"))
+    )
+    bought = cut_lineage(bought, "web-purchases")
+    clicked = (
+        hits.where(F.col("action") == CLICK_ACTION)
+        .select("visitor_id", F.explode("products.product_id").alias("product_id"), "time", "label")
+        .join(bought.select("visitor_id", "product_id").distinct(), ["visitor_id", "product_id"], "left_semi")
+        .groupBy("visitor_id", "product_id", "time")
+        .agg(F.min("label").alias("label"))
+    )
+    events = clicked.withColumn("click", F.struct("time", "label")).drop("label").unionByName(
+        bought.withColumn("line", F.lit(True)), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("visitor_id", "product_id").orderBy("time", F.col("line").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    credited = events.withColumn("click", F.last("click", ignorenulls=True).over(so_far)).where("line")
+    in_time = F.unix_micros("time") - F.unix_micros("click.time") <= days * rules.MICROS_PER_DAY
+    found = F.coalesce(in_time, F.lit(False))
+    return (
+        credited.groupBy(found.alias("clicked"), F.when(found, F.col("click.label")).alias("label"))
+        .agg(F.count("*").alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,4)").alias("revenue"))
+    )

@@ -105,3 +105,17 @@ def click_recommendations(
     pages = ck.click_rank_pages(click_scores(spark, data_dir, since, as_of))
     published = sinks.publish_with_backup(pages, "clicks", publish_root or output_root(spark), run_ts=run_ts)
     return spark.read.parquet(published.dated)
+
+
+def list_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = SINCE,
+    end: str = AS_OF,
+    publish_root: str | None = None,
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Job: publish the lines and revenue that each product list's clicks led to (``lists``)."""
+    credited = ck.credited_lists(read_sessions(spark, data_dir, start, end), read_table(spark, data_dir, "order_lines"))
+    published = sinks.publish_with_backup(credited, "lists", publish_root or output_root(spark), run_ts=run_ts)
+    return spark.read.parquet(published.dated)

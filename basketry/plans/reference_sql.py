@@ -501,3 +501,99 @@ WHERE o.order_id IS NULL OR p.product_id IS NULL OR l.paid_price IS NULL OR l.pa
 """
 
 KEYED_ORDER_LINES = "SELECT DISTINCT order_id, line_no, product_id, style_id, quantity, paid_price, txn_time FROM order_lines\n"
+
+# --- product pages, attribution and checks -----------------------------------------------
+
+BOUGHT_TOGETHER = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE quantity > 0),
+held_by AS (SELECT product_id, count(*) AS n FROM held GROUP BY ALL),
+pairs AS (SELECT a.product_id, b.product_id AS other_id, count(*) AS together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL),
+scored AS (SELECT p.*, together / (x.n + y.n - together)::DOUBLE AS similarity
+            FROM pairs p JOIN held_by x USING (product_id) JOIN held_by y ON y.product_id = p.other_id)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_id)::INT AS rank,
+       other_id, together, similarity
+FROM scored QUALIFY rank <= 10
+"""
+
+HOMEPAGE_FEED = f"""
+WITH report AS ({SEGMENT_REPORT}), scores AS ({CLICK_SCORES}), people AS ({USER_DEMOGRAPHICS}),
+named AS (
+  SELECT user_id,
+         CASE WHEN gender <> 'not specify' THEN upper(gender[1]) || gender[2:] WHEN age_band IS NULL THEN 'All' ELSE '0' END AS gender,
+         CASE WHEN age_band IS NOT NULL THEN age_band WHEN gender = 'not specify' THEN 'All' ELSE 'No' END AS age
+  FROM people),
+segment AS (
+  SELECT user_id, CASE WHEN r.age IS NULL THEN 'All' ELSE n.age END AS age, CASE WHEN r.age IS NULL THEN 'All' ELSE n.gender END AS gender
+  FROM named n LEFT JOIN report r ON r.age = n.age AND r.gender = n.gender),
+clicked AS (
+  SELECT user_id, product_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC NULLS LAST, product_id) AS place
+  FROM scores QUALIFY place <= 20),
+seller_lists AS (SELECT age, gender, flatten([{", ".join(f"coalesce(top{i}, [])" for i in range(1, 8))}]) AS ids FROM report),
+sellers AS (SELECT age, gender, unnest(ids) AS product_id, 100 + generate_subscripts(ids, 1) AS place FROM seller_lists),
+candidates AS (
+  SELECT user_id, product_id, place FROM clicked
+  UNION ALL SELECT user_id, product_id, place FROM segment JOIN sellers USING (age, gender)),
+firsts AS (
+  SELECT user_id, product_id, min(place) AS place FROM candidates
+  WHERE product_id IN (SELECT product_id FROM products WHERE stock >= 3) GROUP BY ALL),
+kept AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY place) AS rn FROM firsts QUALIFY rn <= 20)
+SELECT u.user_id, coalesce(list(product_id ORDER BY rn) FILTER (product_id IS NOT NULL), []) AS products,
+       count(*) FILTER (place <= 20)::INT AS from_clicks
+FROM shop_users u LEFT JOIN kept k ON k.user_id = u.user_id GROUP BY u.user_id
+"""
+
+LIST_ATTRIBUTION = """
+WITH hits AS (
+  SELECT visitor_id, unnest(hits) AS h FROM web_sessions WHERE session_date BETWEEN DATE '2018-01-01' AND DATE '2018-07-01'),
+timed AS (SELECT visitor_id, h FROM hits WHERE h.hit_time IS NOT NULL),
+lines AS (SELECT DISTINCT * FROM order_lines),
+purchases AS (
+  SELECT visitor_id, order_id, min(h.hit_time) AS bought
+  FROM timed JOIN (SELECT DISTINCT order_id FROM lines) o ON h.transaction.id = o.order_id::VARCHAR GROUP BY ALL),
+clicks AS (
+  SELECT visitor_id, h.hit_time AS clicked_at, h.event.label AS label, unnest(h.products).product_id AS product_id
+  FROM timed WHERE h.event.action = 'Product Click'),
+credited AS (
+  SELECT p.visitor_id, l.order_id, l.line_no, l.quantity * coalesce(l.paid_price, 0) AS amount, c.clicked_at, c.label,
+         row_number() OVER (PARTITION BY p.visitor_id, l.order_id, l.line_no ORDER BY c.clicked_at DESC NULLS LAST, c.label NULLS LAST) AS rn
+  FROM purchases p JOIN lines l USING (order_id)
+  LEFT JOIN clicks c ON c.visitor_id = p.visitor_id AND c.product_id = l.product_id
+       AND c.clicked_at BETWEEN p.bought - INTERVAL 720 HOUR AND p.bought)
+SELECT clicked_at IS NOT NULL AS clicked, label, count(*) AS lines, sum(amount)::DECIMAL(38, 4) AS revenue
+FROM credited WHERE rn = 1 GROUP BY ALL
+"""
+
+
+def _link(child: str, parent: str, children: str | None = None) -> str:
+    (table, column), (of, key) = child.split("."), parent.split(".")
+    rows = children or f"SELECT {column}::VARCHAR AS v FROM {table}"
+    unknown = f"v IS NOT NULL AND v NOT IN (SELECT {key}::VARCHAR FROM {of} WHERE {key} IS NOT NULL)"
+    return (
+        f"SELECT '{child}' AS child, '{parent}' AS parent, count(*) AS total, count(*) FILTER (v IS NULL) AS nulls, "
+        f"count(*) FILTER ({unknown}) AS unmatched FROM ({rows})"
+    )
+
+
+_WEB_HITS = "(SELECT unnest(hits) AS h FROM web_sessions)"
+JOIN_COVERAGE = " UNION ALL ".join([
+    _link("product_groups.department_id", "departments.department_id"),
+    _link("products.group_id", "product_groups.group_id"),
+    _link("order_lines.style_id", "products.style_id"),
+    _link("order_lines.product_id", "products.product_id"),
+    _link("order_lines.order_id", "shop_orders.order_id"),
+    _link("shop_orders.email", "shop_users.email"),
+    _link("store_sales.card_no", "loyalty_cards.card_no"),
+    _link("web_sessions.transaction_id", "shop_orders.order_id", f"SELECT h.transaction.id AS v FROM {_WEB_HITS}"),
+    _link("web_sessions.product_id", "products.product_id", f"SELECT p.product_id AS v FROM (SELECT unnest(h.products) AS p FROM {_WEB_HITS})"),
+])
+
+DAILY_FUNNEL = """
+WITH visits AS (
+  SELECT session_date, visitor_id, visit_number, visit_start, flatten(list(coalesce(hits, []))) AS hits FROM web_sessions GROUP BY ALL)
+SELECT session_date, count(*) AS sessions,
+       count(*) FILTER (len(list_filter(hits, lambda h: h.event.action = 'Product Click')) > 0) AS clicked,
+       count(*) FILTER (len(list_filter(hits, lambda h: h.event.action = 'Add to Cart')) > 0) AS carted,
+       count(*) FILTER (len(list_filter(hits, lambda h: h.transaction.id IS NOT NULL)) > 0) AS ordered
+FROM visits GROUP BY session_date
+"""

@@ -109,6 +109,9 @@ SALES_RECENT_COLUMNS = [
 SALES_HISTORY = _struct(*[(c, StringType()) for c in SALES_HISTORY_COLUMNS])
 SALES_RECENT = _struct(*[(c, StringType()) for c in SALES_RECENT_COLUMNS])
 
+# CSV files of both extracts as delivered, one row per file.
+SALES_FILES = _struct(("file_name", StringType()), ("content", StringType()))
+
 TABLES = {
     "departments": DEPARTMENTS,
     "product_groups": PRODUCT_GROUPS,
@@ -121,4 +124,5 @@ TABLES = {
     "store_sales": STORE_SALES,
     "sales_history": SALES_HISTORY,
     "sales_recent": SALES_RECENT,
+    "sales_files": SALES_FILES,
 }

@@ -30,11 +30,12 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def session_stream(
-    spark: SparkSession, path: str, since: str = SINCE, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+    spark: SparkSession, path: str, since: str | None = SINCE, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Web sessions from ``since`` on, as a stream of the files under ``path``."""
+    """Web sessions from ``since`` on (None: all), as a stream of the files under ``path``."""
     reader = spark.readStream.schema(schemas.WEB_SESSIONS).option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).where(F.col("session_date") >= F.lit(rules.to_date_literal(since)))
+    sessions = reader.parquet(path)
+    return sessions if since is None else sessions.where(F.col("session_date") >= F.lit(rules.to_date_literal(since)))
 
 
 SNAPSHOT_EVERY = 50

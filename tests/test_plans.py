@@ -14,7 +14,7 @@ from tests.conftest import data_dir
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 # Every named job except the factor-model ones, whose blocked top-k pairs factor blocks inside Spark ML.
-MODEL_JOBS = {"als_top_k", "als_rated_pair_scores", "cohort_recommendations", "implicit_als_factors", "user_profiles"}
+MODEL_JOBS = {"als_top_k", "als_rated_pair_scores", "cohort_recommendations", "implicit_als_factors", "recommendation_backtest", "user_profiles"}
 JOBS = {name: fn for name, fn in ALL_JOBS.items() if name not in MODEL_JOBS and not name.startswith("streaming_")}
 
 TOP_K = {

@@ -2,8 +2,9 @@
 
 import pytest
 
-from basketry.plans import bestsellers, clicks, histories, order_lines
+from basketry.plans import bestsellers, clicks, coverage, histories, order_lines, product_pages
 from basketry.plans import reference_sql as ref
+from basketry.streaming import funnel
 from basketry.streaming import sessions as streaming
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -49,6 +50,7 @@ CASES = [
     ("high_variety_ratings", histories.high_variety_ratings, ref.HIGH_VARIETY_RATINGS),
     ("user_index", histories.user_index, ref.USER_INDEX),
     ("item_index", histories.item_index, ref.ITEM_INDEX),
+    ("join_coverage", coverage.join_coverage, ref.JOIN_COVERAGE),
 ]
 
 # Jobs that publish or write tables; they are compared on what they published.
@@ -63,6 +65,10 @@ PUBLISHING = [
     ("streaming_visitor_clicks", streaming.streaming_visitor_clicks, ref.STREAMING_VISITOR_CLICKS),
     ("streaming_visitor_transactions", streaming.streaming_visitor_transactions, ref.STREAMING_VISITOR_TRANSACTIONS),
     ("streaming_click_recommendations", streaming.streaming_click_recommendations, ref.STREAMING_CLICK_RECOMMENDATIONS),
+    ("bought_together", product_pages.bought_together, ref.BOUGHT_TOGETHER),
+    ("homepage_feed", product_pages.homepage_feed, ref.HOMEPAGE_FEED),
+    ("list_attribution", clicks.list_attribution, ref.LIST_ATTRIBUTION),
+    ("streaming_daily_funnel", funnel.streaming_daily_funnel, ref.DAILY_FUNNEL),
 ]
 
 

@@ -98,3 +98,22 @@ def test_sessions_stored_by_date_stream_like_one_file(spark, scratch):
     got = st.streaming_visitor_clicks(spark, scratch)
     expected = ck.visitor_product_clicks(by_date)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_funnel_counts_late_days_and_repeated_deliveries_once(spark, scratch):
+    from basketry.streaming.funnel import streaming_daily_funnel
+
+    sessions = spark.read.schema(schemas.WEB_SESSIONS).parquet(os.path.join(data_dir("sf0.001"), "web_sessions.parquet"))
+    days = sessions.where("session_date BETWEEN DATE'2018-03-01' AND DATE'2018-03-06'")
+    work, source = os.path.join(scratch, "work"), os.path.join(scratch, "web_sessions.parquet")
+
+    def deliver(rows):
+        rows.coalesce(1).write.mode("append").partitionBy("session_date").parquet(source)
+        return sorted(map(tuple, streaming_daily_funnel(spark, scratch, work).collect()))
+
+    deliver(days.where("session_date > DATE'2018-03-03' AND visit_number > 1"))
+    everything = deliver(days.where("session_date <= DATE'2018-03-03' OR visit_number <= 1"))
+    assert sum(r[1] for r in everything) == days.select("session_date", "visitor_id", "visit_number", "visit_start").distinct().count()
+    assert deliver(days.where("visit_number = 1")) == everything
+    once = streaming_daily_funnel(spark, scratch, os.path.join(scratch, "other"))
+    assert sorted(map(tuple, once.collect())) == everything
