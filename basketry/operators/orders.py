@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import rules
@@ -118,5 +118,10 @@ def new_order_lines(delivered: DataFrame, target_keys: DataFrame | None) -> Data
     fresh = delivered.select(*ORDER_LINE_COLUMNS).dropDuplicates(ORDER_LINE_KEY)
     if target_keys is None:
         return fresh
-    existing = target_keys.select(*ORDER_LINE_KEY).join(fresh.select(*ORDER_LINE_KEY), ORDER_LINE_KEY, "left_semi")
+    existing = target_keys.select(*ORDER_LINE_KEY).join(delivered.select(*ORDER_LINE_KEY), ORDER_LINE_KEY, "left_semi")
     return fresh.join(existing, ORDER_LINE_KEY, "left_anti")
+
+
+def booking_month(txn_time: Column) -> Column:
+    """First day of the UTC month in which a line was booked; NULL when it was not."""
+    return F.trunc(rules.utc_date(txn_time), "month")

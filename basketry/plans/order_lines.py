@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 from pyspark.sql.utils import AnalysisException
 
 from basketry.sources.files import is_missing
@@ -11,6 +15,9 @@ from basketry.runtime import output_root, scratch_path
 from basketry.sources import schemas, sinks
 from basketry.sources.readers import read_table
 
+MONTH = "booking_month"
+KEYED_SCHEMA = StructType(schemas.ORDER_LINES.fields).add(MONTH, DateType())
+
 
 def order_line_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Job: write order lines that cannot be scored, with their reason, to a quarantine table."""
@@ -24,32 +31,37 @@ def order_line_rejects(spark: SparkSession, data_dir: str, quarantine_path: str
     return spark.read.parquet(path)
 
 
-def read_keyed_lines(spark: SparkSession, target_path: str) -> DataFrame | None:
-    """The keyed order-line table, or None when it does not exist yet."""
+def read_keyed_lines(spark: SparkSession, target_path: str, months: list[dt.date | None] | None = None) -> DataFrame | None:
+    """The keyed order-line table, or only its ``months``; None when it does not exist yet."""
     try:
-        return spark.read.schema(schemas.ORDER_LINES).parquet(target_path)
+        table = spark.read.schema(KEYED_SCHEMA).parquet(target_path)
     except AnalysisException as error:
         if is_missing(error):
             return None
         raise
+    if months is not None:
+        asked = F.col(MONTH).isin([m for m in months if m is not None])
+        table = table.where(asked | F.col(MONTH).isNull() if None in months else asked)
+    return table.select(*orders.ORDER_LINE_COLUMNS)
 
 
 def upsert_order_lines(spark: SparkSession, delivered: DataFrame, target_path: str) -> None:
     """Merge delivered lines into the table keyed by (order_id, line_no).
 
-    Only keys not yet present are appended (an anti-join of the delivery
-    against the table's keys), so delivering the same rows again, in any
-    batches or order, or rerunning after a stop, leaves the table as it was.
+    Only keys not yet present are appended, so delivering the same rows again,
+    in any batches or order, or rerunning after a stop, leaves the table as it
+    was. The table is stored by booking month. Copies of a line share theirs, so
+    only the months of the delivery are searched, however old the table is.
     """
-    current = read_keyed_lines(spark, target_path)
-    fresh = orders.new_order_lines(delivered, current)
-    fresh.write.mode("append").parquet(target_path)
+    month = orders.booking_month(F.col("txn_time")).alias(MONTH)
+    # As many rows as the calendar has months, whatever the delivery holds.
+    months = [r[0] for r in delivered.select(month).distinct().collect()]
+    fresh = orders.new_order_lines(delivered, read_keyed_lines(spark, target_path, months))
+    fresh.select("*", month).hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(target_path)
 
 
 def order_lines_upsert(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
-    """Deliver every order line into the keyed table, then deliver it all again as a rerun would."""
+    """Deliver every order line into the keyed table and return the table."""
     target = target_path or scratch_path(spark, "order_lines_keyed")
-    delivered = read_table(spark, data_dir, "order_lines")
-    upsert_order_lines(spark, delivered, target)
-    upsert_order_lines(spark, delivered, target)
-    return spark.read.schema(schemas.ORDER_LINES).parquet(target)
+    upsert_order_lines(spark, read_table(spark, data_dir, "order_lines"), target)
+    return read_keyed_lines(spark, target)

@@ -19,6 +19,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(where) and files.getFileStatus(where).isDirectory()
 
 
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Folders ``<prefix><number>`` under ``path`` whose write was finished, by number.
+
+    Spark marks a finished write with a ``_SUCCESS`` file.
+    """
+    where, files = _located(spark, path)
+    if not files.exists(where):
+        return {}
+    found = {}
+    for status in files.listStatus(where):
+        name = status.getPath().getName()
+        number = name.removeprefix(prefix)
+        if name.startswith(prefix) and number.isdigit() and files.exists(_located(spark, f"{path}/{name}/_SUCCESS")[0]):
+            found[int(number)] = f"{path}/{name}"
+    return found
+
+
 def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing is at its path, and not for any other reason."""
     return error.getCondition() == "PATH_NOT_FOUND"

@@ -4,16 +4,15 @@ Layout under ``path``::
 
     deltas/batch=<id>/       one folder per micro-batch, overwritten on replay
     snapshots/upto=<id>/     everything of batches below <id>, combined
-    manifest/                one row: the newest complete snapshot id
 
 A replayed micro-batch (same id, same input, by the checkpointed offsets)
 overwrites its own delta folder, so nothing is counted twice. Every
 ``snapshot_every`` batches the table combines the newest snapshot with the
-deltas after it into a new snapshot, and only then moves the manifest, so
-readers see either the old or the new snapshot, never a partial one. Reads
-cost one snapshot plus at most ``snapshot_every`` deltas however long the
-stream has run. Superseded folders are left in place for the operator's
-retention policy.
+deltas after it into a new snapshot. Readers take the newest snapshot whose
+write was finished, never a partial one. Reads cost one snapshot plus at most
+``snapshot_every`` deltas however long the stream has run. Deltas and
+snapshots that a newer snapshot covers are left in place for the operator's
+retention policy; nothing reads them again.
 """
 
 from __future__ import annotations
@@ -22,9 +21,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from basketry.sources.files import is_missing
+from basketry.sources.files import complete_folders
 
 
 class BatchTable:
@@ -46,40 +44,18 @@ class BatchTable:
             return df.select(*self.keys).distinct()
         return df.groupBy(*self.keys).agg(F.sum(self.total).cast("bigint").alias(self.total))
 
-    def _read_or_none(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException as error:
-            if is_missing(error):
-                return None
-            raise
-
     def latest_snapshot(self) -> int | None:
-        manifest = self._read_or_none(f"{self.path}/manifest")
-        if manifest is None:
-            return None
-        row = manifest.agg(F.max("upto")).collect()[0]
-        return row[0]
+        return max(complete_folders(self.spark, f"{self.path}/snapshots", "upto="), default=None)
 
     def _state(self, before: int | None = None) -> DataFrame | None:
         upto = self.latest_snapshot()
-        parts = []
-        if upto is not None:
-            parts.append(self.spark.read.parquet(f"{self.path}/snapshots/upto={upto}").select(*self.columns))
-        deltas = self._read_or_none(f"{self.path}/deltas")
-        if deltas is not None:
-            cond = F.lit(True)
-            if upto is not None:
-                cond = cond & (F.col("batch") >= upto)
-            if before is not None:
-                cond = cond & (F.col("batch") < before)
-            parts.append(deltas.where(cond).select(*self.columns))
-        if not parts:
+        folders = [] if upto is None else [f"{self.path}/snapshots/upto={upto}"]
+        for batch_id, folder in sorted(complete_folders(self.spark, f"{self.path}/deltas", "batch=").items()):
+            if (upto is None or batch_id >= upto) and (before is None or batch_id < before):
+                folders.append(folder)
+        if not folders:
             return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return self._combine(out)
+        return self._combine(self.spark.read.parquet(*folders).select(*self.columns))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Record one micro-batch's contribution; snapshot every ``snapshot_every`` batches."""
@@ -95,7 +71,6 @@ class BatchTable:
         if state is None:
             return
         state.write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
-        self.spark.createDataFrame([(upto,)], "upto int").write.mode("overwrite").parquet(f"{self.path}/manifest")
 
     def read(self) -> DataFrame:
         """The combined table over every batch taken in so far."""

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions import rules
 from basketry.operators import clicks as ck
-from basketry.plans.order_lines import upsert_order_lines
+from basketry.plans.order_lines import read_keyed_lines, upsert_order_lines
 from basketry.runtime import output_root, scratch_path
 from basketry.sources import schemas, sinks
 from basketry.sources.readers import read_table, stream_source, table_path
@@ -123,7 +123,7 @@ def streaming_order_lines_ingest(spark: SparkSession, data_dir: str, work_dir: s
 
     query = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     run_to_end(query)
-    return spark.read.schema(schemas.ORDER_LINES).parquet(target)
+    return read_keyed_lines(spark, target)
 
 
 def publish_click_recommendations(
@@ -144,13 +144,13 @@ def streaming_click_recommendations(
     data_dir: str,
     work_dir: str | None = None,
     publish_root: str | None = None,
-    publish_every: int = 1,
+    publish_every: int = 0,
 ) -> DataFrame:
     """Keep click suggestions current from streamed sessions and re-read orders.
 
     Each batch adds its click counts and transaction pairs to the maintained
-    tables; every ``publish_every`` batches (and at the end of the run) the
-    suggestions are rescored against freshly read orders and republished.
+    tables. At the end of the run, and every ``publish_every`` batches if that is
+    set, the suggestions are rescored against freshly read orders and republished.
     """
     work = work_dir or scratch_path(spark, "click_recs_stream")
     root = publish_root or output_root(spark)
@@ -167,7 +167,7 @@ def streaming_click_recommendations(
         finally:
             batch.unpersist()
         state["last"] = batch_id
-        if batch_id % publish_every == 0:
+        if publish_every and batch_id % publish_every == 0:
             state["live"], state["published"] = publish_click_recommendations(spark, clicks_table, tx_table, data_dir, root), batch_id
 
     query = stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()

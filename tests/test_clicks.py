@@ -92,3 +92,31 @@ def test_batches_sum_to_the_whole_range(spark):
         second = ck.visitor_product_clicks(s.where(s.session_date >= split))
         summed = ck.append_click_batches(first, second).groupBy("visitor_id", "product_id").sum("clicks")
         assert {(r[0], r[1]): r[2] for r in summed.collect()} == whole
+
+
+def test_clicks_without_a_user_do_not_take_days_from_purchases_without_one(spark):
+    clicks = spark.createDataFrame([(None, "a", 3), (1, "a", 2)], "user_id bigint, product_id string, clicks bigint")
+    recency = spark.createDataFrame([(None, "a", 5), (1, "a", 5)], "user_id bigint, product_id string, days int")
+    got = {r.user_id: (r.days, r.score) for r in ck.click_scores(clicks, recency).collect()}
+    assert got == {None: (None, 6.0), 1: (5, 1.6)}
+
+
+def test_sales_are_credited_to_the_latest_click_within_thirty_days(spark):
+    bought_at = dt.datetime(2018, 3, 31, 12, tzinfo=UTC)
+
+    def click(before, label, product, action="Product Click"):
+        return (1, bought_at - before, None, (action, label), [(product,)])
+
+    day, second = dt.timedelta(days=1), dt.timedelta(seconds=1)
+    s = sessions(spark, [
+        (dt.date(2018, 3, 1), "v", [click(30 * day, "mail", "edge"), click(30 * day + second, "mail", "late")]),
+        (dt.date(2018, 3, 2), "v", [click(2 * day, "search", "a"), click(day, None, "a"), click(day, "sale", "a"), click(-second, "after", "a")]),
+        (dt.date(2018, 3, 3), "v", [click(day, None, "b"), click(second, "cart", "b", "Add to Cart"), (9, bought_at, ("7",), None, None)]),
+        (dt.date(2018, 3, 4), "v", [(9, bought_at + day, ("7",), None, None), (9, bought_at, ("07",), None, None)]),
+        (dt.date(2018, 3, 4), "w", [click(second, "other", "late")]),
+    ])
+    price = Decimal("2.5000")
+    lines = [(7, n, p, None, 2, price if p != "late" else None, None) for n, p in enumerate(["a", "b", "edge", "late", "a", "a"], 1)]
+    orders = spark.createDataFrame([*lines, lines[0]], schemas.ORDER_LINES)
+    got = {(r.clicked, r.label): (r.lines, r.revenue) for r in ck.credited_lists(s, orders).collect()}
+    assert got == {(True, "sale"): (3, 15), (True, None): (1, 5), (True, "mail"): (1, 5), (False, None): (1, 0)}

@@ -120,3 +120,34 @@ def test_exact_score_ties_are_ordered_by_item_index_even_past_the_cut(spark):
 def test_factor_blocks_follow_the_ratings():
     assert [collab.als_blocks(n, 8) for n in (0, 2_500, 1_000_000, 100_000_000)] == [1, 3, 8, 20]
     assert collab.als_blocks(10_000_000_000, 2) == 2000
+
+
+def implicit_loss(preferred, confidence, users, items, reg):
+    """Confidence-weighted squared error plus the penalty, each factor weighted by its number of ratings."""
+    error = (confidence * (preferred - users @ items.T) ** 2).sum()
+    return error + reg * ((preferred.sum(1) * (users**2).sum(1)).sum() + (preferred.sum(0) * (items**2).sum(1)).sum())
+
+
+def test_fit_reaches_the_objective_of_a_plain_fit(spark):
+    rank, reg, alpha = 3, 0.05, 2.0
+    cm = collab.fit_cohort(planted(spark), rank=rank, iterations=40, alpha=alpha, reg_param=reg, seed=3)
+    visits = np.zeros((cm.users.count(), cm.items.count()))
+    for r in cm.indexed.collect():
+        visits[r.user_idx, r.item_idx] = r.visits
+    preferred, confidence = (visits > 0).astype(float), 1 + alpha * visits
+
+    def solve(fixed, p, c):
+        return np.array([
+            np.linalg.solve((fixed * w[:, None]).T @ fixed + reg * row.sum() * np.eye(rank), (fixed * w[:, None]).T @ row)
+            for row, w in zip(p, c, strict=True)
+        ])
+
+    losses = []
+    for seed in range(5):
+        items = np.random.default_rng(seed).normal(size=(visits.shape[1], rank))
+        for _ in range(40):
+            users = solve(items, preferred, confidence)
+            items = solve(users, preferred.T, confidence.T)
+        losses.append(implicit_loss(preferred, confidence, users, items, reg))
+    fitted = [np.array([r.features for r in f.orderBy("id").collect()]) for f in (cm.model.userFactors, cm.model.itemFactors)]
+    assert implicit_loss(preferred, confidence, *fitted, reg) <= 1.01 * min(losses)

@@ -26,8 +26,8 @@ TOP_K = {
 
 
 def executed_plan(df) -> str:
-    """The physical plan as printed by ``explain``, after running the job once."""
-    df.write.format("noop").mode("overwrite").save()
+    """The physical plan that adaptive execution settled on, after running the job once."""
+    df.collect()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain("formatted")

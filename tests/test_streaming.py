@@ -1,6 +1,9 @@
 """Streaming jobs: batching, restart after a stop and replay of an unfinished batch."""
 
+import datetime as dt
 import os
+import re
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -117,3 +120,31 @@ def test_funnel_counts_late_days_and_repeated_deliveries_once(spark, scratch):
     assert deliver(days.where("visit_number = 1")) == everything
     once = streaming_daily_funnel(spark, scratch, os.path.join(scratch, "other"))
     assert sorted(map(tuple, once.collect())) == everything
+
+
+def test_batch_table_needs_no_folders_older_than_its_snapshot(spark, scratch):
+    from basketry.streaming.batch_table import BatchTable
+
+    table = BatchTable(spark, os.path.join(scratch, "t"), ["k"], "n", snapshot_every=2)
+    for batch_id in range(5):
+        table.write_batch(spark.createDataFrame([("a", 1)], "k string, n bigint"), batch_id)
+    for batch_id in range(4):
+        shutil.rmtree(os.path.join(scratch, "t", "deltas", f"batch={batch_id}"))
+    os.makedirs(os.path.join(scratch, "t", "snapshots", "upto=6"))  # as an unfinished write leaves it
+    assert [tuple(r) for r in table.read().collect()] == [("a", 5)]
+
+
+def test_a_delivery_searches_only_its_own_months(spark, scratch):
+    from basketry.plans.order_lines import order_lines_upsert, upsert_order_lines
+
+    target = os.path.join(scratch, "keyed")
+    table = order_lines_upsert(spark, data_dir("sf0.001"), target)
+    before = table.count()
+    again = spark.read.schema(schemas.ORDER_LINES).parquet(os.path.join(data_dir("sf0.001"), "order_lines.parquet"))
+    upsert_order_lines(spark, again, target)
+    assert read_keyed_lines(spark, target).count() == before
+    month = read_keyed_lines(spark, target, [dt.date(2018, 3, 1), None])
+    assert {os.path.basename(os.path.dirname(f)) for f in month.inputFiles()} >= {"booking_month=2018-03-01"}
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*booking_month", plan)
+    assert month.count() == again.distinct().where("txn_time IS NULL OR date_trunc('month', txn_time) = '2018-03-01'").count()
