@@ -53,10 +53,9 @@ def enrich_order_lines(
 
     Orders join users on the exact e-mail text, so a shared address multiplies
     an order's lines, and no match keeps the line with 'not specify' and age 0.
-    The order filters run before the joins; the catalogue and the style
-    categories are bounded by the catalogue size and are broadcast when their
-    row count is proven small, which also keeps the hot paper-bag product from
-    piling into one shuffle partition.
+    The order filters run before the joins. Spark broadcasts the catalogue and
+    the style categories while their bytes allow it, which also keeps the hot
+    paper-bag product from piling into one shuffle partition.
     """
     buyers = users.where(F.col("email").isNotNull()).select(
         "email",
