@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from basketry.sources.files import is_missing
@@ -16,7 +16,7 @@ from basketry.sources import schemas, sinks
 from basketry.sources.readers import read_table
 
 MONTH = "booking_month"
-KEYED_SCHEMA = StructType(schemas.ORDER_LINES.fields).add(MONTH, DateType())
+KEYED_SCHEMA = StructType([*schemas.ORDER_LINES.fields, StructField(MONTH, DateType())])
 
 
 def order_line_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
