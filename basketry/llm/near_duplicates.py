@@ -7,6 +7,11 @@ ones branch again by further tokens, chosen by the path so far. A pair at the
 threshold stays together at each step with that probability, so the number of
 trees follows from the wanted recall.
 
+Branching can't tell near copies of one text apart. A large node where nearly
+all are close to one document, its pivot, is dealt into blocks that all hold the
+pivot. Documents that no chain of links joins to the pivot are then compared
+with the whole node, so no link between two groups is lost.
+
 NULL texts and texts without words have no shingles and are linked with
 nothing. Texts of one to four words are one shingle, the whole sequence. Equal
 sets are joined beforehand and enter the trees once. A NULL id is linked with
@@ -33,10 +38,10 @@ PERCENT = 80
 RECALL = 0.999999
 NODE_DOCUMENTS = 1000  # nodes up to this size are compared exhaustively
 BRANCH_TOKENS = 24
-DEEPEST = 12
-# Beyond the first level a node branches by one token, or by two with this chance (in tenths):
-# on average at least one branch keeps a pair of the threshold's similarity together.
-SECOND_BRANCH = 3
+DEEPEST = 24  # nodes still large at this level are dealt into blocks, whatever they hold
+# Beyond the first level a node branches by one token, or by two with this chance (in tenths).
+# A pair at the threshold is then kept together by more than one branch on average.
+SECOND_BRANCH = 5
 
 
 def trees_for(percent: int, recall: float) -> int:
@@ -88,35 +93,74 @@ def _branches(trees: int) -> Column:
         return F.xxhash64("path", F.lit(k), token)
 
     two = F.pmod(F.xxhash64("path", F.lit("branches")), F.lit(10)) < SECOND_BRANCH
-    return F.explode(F.when(two, F.array(child(0), child(1))).otherwise(F.array(child(0))))
+    return F.when(two, F.array(child(0), child(1))).otherwise(F.array(child(0)))
+
+
+def _far_from_pivot(trees: int, percent: int) -> Column:
+    """Whether a document's minwise tokens agree with its pivot's less often than sets at the threshold do."""
+    own, pivots = (F.slice(c, trees + 1, BRANCH_TOKENS) for c in ("tokens", "pivot_tokens"))
+    agreeing = F.size(F.filter(F.zip_with(own, pivots, lambda x, y: x == y), lambda same: same))
+    return 100 * agreeing < percent * BRANCH_TOKENS
 
 
-def small_nodes(records: DataFrame, trees: int, most: int = NODE_DOCUMENTS) -> DataFrame:
-    """Nodes (``path``, ``doc_id``) with two to ``most`` documents, from ``doc_id`` and ``tokens``.
+def split_nodes(records: DataFrame, trees: int, percent: int, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Branch the documents of ``records`` (``doc_id``, ``tokens``) until nodes are small or hold near copies.
 
-    Documents that even the deepest level does not tell apart are nearly
-    equal; they are dealt into blocks that all hold one document of the node.
+    Returns the nodes (``path``, ``doc_id``) of two to ``most`` documents, and
+    the larger ones with their ``pivot``, or None if there are none.
     """
     roots = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(t, F.get("tokens", t)))
     level = records.select("doc_id", F.explode(roots).alias("path"))
-    done = []
+    small, close = [], []
     for depth in range(DEEPEST):
         level = cut_lineage(level, "tree-level")
         sizes = level.groupBy("path").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id")).alias("one"))
-        sizes = cut_lineage(sizes.filter("n > 1"), "tree-nodes")
-        done.append(level.join(sizes.filter(F.col("n") <= most), "path").select("path", "doc_id"))
+        sizes = cut_lineage(sizes.filter("n > 1").select("path", "n", F.col("one.doc_id").alias("pivot")), "tree-nodes")
+        small.append(level.join(sizes.filter(F.col("n") <= most), "path").select("path", "doc_id"))
         large = sizes.filter(F.col("n") > most)
         if large.isEmpty():
             break
-        members = level.join(large, "path")
-        if depth < DEEPEST - 1:
-            level = members.join(records, "doc_id").select("doc_id", _branches(trees).alias("path"))
-        else:
-            blocks = F.ceil(F.col("n") / (most - 1)).cast("int")
-            done.append(members.select(F.xxhash64("path", F.pmod(F.xxhash64("doc_id"), blocks)).alias("path"), "doc_id"))
-            each = F.explode(F.sequence(F.lit(0).cast("long"), blocks - F.lit(1).cast("long")))
-            done.append(large.select("path", F.col("one.doc_id").alias("doc_id"), each.alias("block")).select(F.xxhash64("path", "block").alias("path"), "doc_id"))
-    return reduce(DataFrame.union, done).distinct()
+        pivots = large.join(records.select(F.col("doc_id").alias("pivot"), F.col("tokens").alias("pivot_tokens")), "pivot")
+        members = level.join(pivots, "path").join(records, "doc_id")
+        members = members.select("path", "doc_id", "pivot", _far_from_pivot(trees, percent).alias("far"), _branches(trees).alias("children"))
+        members = cut_lineage(members, "large-nodes")
+        few_far = F.count_if("far") <= (most // 2 if depth < DEEPEST - 1 else F.count("*"))
+        settled = cut_lineage(members.groupBy("path").agg(few_far.alias("settled")).filter("settled").select("path"), "settled-nodes")
+        if not settled.isEmpty():
+            close.append(members.join(settled, "path").select("path", "doc_id", "pivot"))
+        level = members.join(settled, "path", "left_anti").select("doc_id", F.explode("children").alias("path"))
+    return reduce(DataFrame.union, small).distinct(), reduce(DataFrame.union, close).distinct() if close else None
+
+
+def pivot_blocks(close: DataFrame, most: int) -> DataFrame:
+    """Deal each node of near copies into blocks of about ``most`` documents that all hold its pivot."""
+    nodes = close.groupBy("path", "pivot").agg(F.ceil(F.count("*") / (most - 1)).cast("int").alias("blocks"))
+    dealt = close.join(nodes.drop("pivot"), "path").select("path", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), "doc_id")
+    pivots = nodes.select("path", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("pivot").alias("doc_id"))
+    return dealt.union(pivots).select(F.xxhash64("path", "block").alias("path"), "doc_id").distinct()
+
+
+def stray_blocks(close: DataFrame, components: DataFrame, most: int) -> DataFrame:
+    """Blocks in which each document that isn't joined to its node's pivot meets every document of the node."""
+    of_doc = components.select(F.col("id").alias("doc_id"), F.col("component").alias("own"))
+    of_pivot = components.select(F.col("id").alias("pivot"), F.col("component").alias("pivots"))
+    joined = F.coalesce("own", "doc_id") == F.coalesce("pivots", "pivot")
+    members = close.join(of_doc, "doc_id", "left").join(of_pivot, "pivot", "left").select("path", "doc_id", (~joined).alias("stray"))
+    half = max(1, most // 2)
+    parts = members.groupBy("path").agg(
+        F.ceil(F.count_if("stray") / half).cast("int").alias("stray_parts"), F.ceil(F.count("*") / half).cast("int").alias("parts")
+    )
+    members = members.join(parts.filter("stray_parts > 0"), "path")
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), count).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    everyone = members.select("path", "doc_id", dealt("parts").alias("part"), each("stray_parts").alias("stray_part"))
+    strays = members.filter("stray").select("path", "doc_id", each("parts").alias("part"), dealt("stray_parts").alias("stray_part"))
+    return everyone.union(strays).select(F.xxhash64("path", "part", "stray_part").alias("path"), "doc_id").distinct()
 
 
 def _without_repeats(nodes: DataFrame) -> DataFrame:
@@ -191,28 +235,39 @@ def _comparer(percent: int):
     return compare
 
 
-def similar_links(docs: DataFrame, records: DataFrame, trees: int, percent: int) -> DataFrame:
-    """Confirmed links between documents of different sets; they connect all that similar pairs connect."""
-    nodes = _without_repeats(cut_lineage(small_nodes(records, trees), "small-nodes"))
-    members = nodes.groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
+def _links_within(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the documents of each node that similar pairs connect, confirmed on full sets."""
+    members = _without_repeats(cut_lineage(nodes, "nodes")).groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id")
     sets = texts.mapInArrow(_member_sets, "doc_id long, paths array<long>, shingles binary")
     placed = sets.select(F.explode("paths").alias("path"), "doc_id", "shingles")
     return placed.repartition("path").sortWithinPartitions("path").mapInArrow(_comparer(percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = RECALL) -> DataFrame:
+def linked_sets(docs: DataFrame, records: DataFrame, trees: int, percent: int, most: int) -> DataFrame:
+    """Component of each document whose set is similar to another's; ``records`` holds one document for each set."""
+    small, close = split_nodes(records, trees, percent, most)
+    if close is None:
+        return connected_components(_links_within(small, docs, percent))
+    close = cut_lineage(close, "near-copies")
+    links = cut_lineage(_links_within(small.union(pivot_blocks(close, most)), docs, percent), "close-links")
+    strays = stray_blocks(close, connected_components(links), most)
+    return connected_components(links.union(_links_within(strays, docs, percent)))
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = RECALL, node_documents: int = NODE_DOCUMENTS) -> DataFrame:
     """For every document its set size, the least id of its group, and whether it is the one ``kept``.
 
     Documents are linked if their sets share at least ``percent`` of their union.
+    ``recall`` holds for pairs that meet in nodes of up to ``node_documents``.
     """
     trees = trees_for(percent, recall)
     all_sketches = cut_lineage(sketches(docs, trees), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     distinct = all_sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set)
     records = cut_lineage(distinct.agg(F.min("doc_id").alias("first"), F.any_value("tokens").alias("tokens")), "distinct-sets")
-    links = similar_links(docs, records.select(F.col("first").alias("doc_id"), "tokens"), trees, percent)
-    components = connected_components(links).withColumnRenamed("id", "first")
+    components = linked_sets(docs, records.select(F.col("first").alias("doc_id"), "tokens"), trees, percent, node_documents)
+    components = components.withColumnRenamed("id", "first")
     group = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first")), "doc_id")
     return (
         all_sketches.drop("tokens")

@@ -63,11 +63,51 @@ def test_large_nodes_branch_until_they_are_small(spark):
     rng = np.random.default_rng(0)
     tokens = rng.integers(0, 3, (60, 8 + near_duplicates.BRANCH_TOKENS)).tolist() + [[1] * 32] * 30
     records = spark.createDataFrame([(i, t) for i, t in enumerate(tokens)], "doc_id long, tokens array<long>")
+    small, close = near_duplicates.split_nodes(records, 8, 80, most=10)
     nodes: dict[int, set] = {}
-    for r in near_duplicates.small_nodes(records, 8, most=10).collect():
+    for r in small.collect():
         nodes.setdefault(r.path, set()).add(r.doc_id)
-    assert max(map(len, nodes.values())) <= 30  # blocks are even only on average
-    assert set(range(60, 90)) <= set().union(*nodes.values())
+    assert max(map(len, nodes.values())) <= 10
+    whole: dict[int, set] = {}
+    for r in close.collect():
+        whole.setdefault(r.path, set()).add(r.doc_id)
+    assert all(set(range(60, 90)) <= ids for ids in whole.values())
+    blocks: dict[int, set] = {}
+    for r in near_duplicates.pivot_blocks(close, 10).collect():
+        blocks.setdefault(r.path, set()).add(r.doc_id)
+    assert max(map(len, blocks.values())) <= 30  # blocks are even only on average
+    assert set(range(60, 90)) <= set().union(*blocks.values())
+
+
+def test_documents_far_from_the_pivot_meet_the_whole_node(spark):
+    close = spark.createDataFrame([(1, i, 0) for i in range(40)], "path long, doc_id long, pivot long")
+    components = spark.createDataFrame([(i, 0) for i in range(35)] + [(35, 35), (36, 35)], "id long, component long")
+    blocks: dict[int, set] = {}
+    for r in near_duplicates.stray_blocks(close, components, 6).collect():
+        blocks.setdefault(r.path, set()).add(r.doc_id)
+    met = {(a, b) for ids in blocks.values() for a in ids for b in ids}
+    assert {(a, b) for a in range(35, 40) for b in range(40)} <= met
+    assert near_duplicates.stray_blocks(close, components.filter("id < 35").union(spark.range(35, 40).selectExpr("id", "0L")), 6).count() == 0
+
+
+def test_near_copies_beyond_a_node_are_linked_as_in_full_comparison(spark):
+    rng = np.random.default_rng(4)
+    base, rows = sentence(7, 120).split(), []
+    for i in range(150):  # copies with one to four changed words: some are linked only through others
+        words = list(base)
+        for at in rng.choice(120, rng.integers(1, 5), replace=False):
+            words[at] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    sets = [shingles(t) for _, t in rows]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame, 85, node_documents=12).collect()}
+    assert 1 < len(set(group)) < len(group) and got == dict(enumerate(group))
 
 
 @pytest.mark.parametrize("group", [50_000, 1])
