@@ -1,14 +1,16 @@
 """Conversations from messages that quote each other.
 
 Messages are split into their own text and quoted passages by nesting level.
-Quoted passages are joined by hash to the message that wrote them, which gives
-each reply its parent; conversations are the trees of replies, in reply order
-and without the quotes.
-
-A message answers the writer of its least nested quotes; among several, the one
-it quotes most, then the latest. A passage that several messages wrote belongs
-to the first of them, and only earlier messages (by ``message_id``) can be
-answered. NULL and empty texts, and messages whose quotes match nothing, start
+Quotes are joined by hash to the message that wrote them, which gives each reply
+its parent; conversations are the trees of replies, in reply order and without
+the quotes.
+
+A quoted message is looked up together with the quotes nested in it, as deep as
+they agree, so that a text written in several conversations is told apart by
+what came before it. Where no whole message fits, single passages decide: the
+least nested, then the one that the fewest messages wrote, then the message
+quoted most. Among messages that fit equally the latest before the reply is
+answered; only earlier ones (by ``message_id``) can be. NULL and empty texts, and messages whose quotes match nothing, start
 a conversation of their own. Repeated rows with one id count as one message.
 Other columns do not matter.
 """
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.words import find_words
@@ -77,17 +79,58 @@ def parsed(messages: DataFrame) -> DataFrame:
     return messages.select("message_id", "text").dropDuplicates(["message_id"]).mapInArrow(_parse, schema)
 
 
+def _chains(passages: Column) -> Column:
+    """Hash of all ``passages`` down to each nesting level, with that level."""
+    levels = F.array_distinct(F.transform(passages, lambda p: p["levels"]))
+    return F.transform(
+        levels, lambda d: F.struct((d + 1).alias("rank"), F.xxhash64(F.lit("chain"), F.filter(passages, lambda p: p["levels"] <= d)).alias("key"))
+    )
+
+
+def _singles(passages: Column) -> Column:
+    """Hash of each of ``passages`` alone; these rank below all chains, and less nested ones first."""
+    return F.transform(passages, lambda p: F.struct((-p["levels"]).alias("rank"), F.xxhash64(F.lit("single"), p["hashes"]).alias("key")))
+
+
+def latest_writers(uses: DataFrame) -> DataFrame:
+    """For each quote in ``uses`` the latest earlier message that wrote its key, and how many messages did.
+
+    ``block`` grows with ``message_id``. Common keys are worked on block by block, with one row for each block between them.
+    """
+    so_far = Window.partitionBy("key", "block").orderBy("message_id", F.col("writer").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = uses.groupBy("key", "block").agg(F.max("writer").alias("latest"), F.count("writer").alias("n"))
+    blocks = blocks.select("key", "block", F.max("latest").over(before).alias("earlier"), F.sum("n").over(Window.partitionBy("key")).alias("writers"))
+    return (
+        uses.withColumn("within", F.max("writer").over(so_far))
+        .filter("writer IS NULL")
+        .join(blocks.filter("writers > 0"), ["key", "block"])
+        .select("message_id", "rank", "writers", F.coalesce("within", "earlier").alias("writer"))
+        .filter("writer IS NOT NULL")
+    )
+
+
 def reply_links(passages: DataFrame) -> DataFrame:
     """The message (``parent_id``) that each reply answers."""
-    each = passages.select("message_id", F.explode(F.arrays_zip("levels", "hashes")).alias("p")).select("message_id", "p.levels", "p.hashes")
-    # One writer for each passage, so that common ones join to a single row.
-    writers = each.filter("levels = 0").groupBy("hashes").agg(F.min("message_id").alias("writer"))
-    quotes = each.filter("levels > 0").join(writers, "hashes").filter("writer < message_id")
+    placed = passages.select("message_id", F.arrays_zip("levels", "hashes").alias("all")).repartitionByRange("message_id")
+    placed = cut_lineage(placed.withColumn("block", F.spark_partition_id()), "message-blocks")
+    own = F.filter("all", lambda p: p["levels"] == 0)
+    quoted = F.filter("all", lambda p: p["levels"] > 0)
+    # Quotes as they stood in the quoted message.
+    there = F.transform(quoted, lambda p: F.struct((p["levels"] - 1).alias("levels"), p["hashes"].alias("hashes")))
+
+    def keys(chains: Column, singles: Column, writer: Column) -> DataFrame:
+        each = placed.select("message_id", "block", writer.alias("writer"), F.explode(F.array_distinct(F.concat(chains, singles))).alias("k"))
+        return each.select("message_id", "block", "writer", "k.rank", "k.key")
+
+    nobody = F.lit(None).cast(passages.schema["message_id"].dataType)
+    uses = keys(_chains(F.col("all")), _singles(own), F.col("message_id")).union(keys(_chains(there), _singles(quoted), nobody))
     return (
-        quotes.groupBy("message_id", "writer")
-        .agg(F.min("levels").alias("level"), F.count("*").alias("passages"))
+        latest_writers(cut_lineage(uses, "passage-uses"))
+        .groupBy("message_id", "writer")
+        .agg(F.max("rank").alias("rank"), F.min("writers").alias("writers"), F.count("*").alias("passages"))
         .groupBy("message_id")
-        .agg(F.max_by("writer", F.struct(-F.col("level"), "passages", "writer")).alias("parent_id"))
+        .agg(F.max_by("writer", F.struct("rank", -F.col("writers"), "passages", "writer")).alias("parent_id"))
     )
 
 

@@ -271,6 +271,28 @@ def test_replies_follow_their_quotes(spark):
     assert [got[i].text for i in (2, 3, 5)] == ["Yes, at noon.", "Fine.", ""]
 
 
+def test_replies_stay_in_their_conversation_when_texts_recur(spark):
+    # Made-up messages for the test.
+    rows = [
+        (1, "Is it open?"),
+        (2, "> Is it open?\nYes."),
+        (3, "Is it far?"),
+        (4, "> Is it far?\nYes."),
+        (5, "> > Is it open?\n> Yes.\nThen I come."),
+        (6, "> > Is it far?\n> Yes.\nThen I stay."),
+        (7, "Is it open?"),
+        (8, "> Is it open?\nNot today."),
+        (9, "First part.\n\nThanks."),
+        (10, "Thanks."),
+        (11, "Left out.\n\nFirst part.\n\nThanks."),
+        (12, "Thanks."),
+        (13, "> Left out.\n\n> Thanks.\nWelcome."),
+    ]
+    frame = spark.createDataFrame(rows, "message_id long, text string").repartition(3)
+    got = {r.message_id: r.parent_id for r in quoted_threads.conversations(frame).collect()}
+    assert got == {1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 4, 7: None, 8: 7, 9: None, 10: None, 11: None, 12: None, 13: 11}
+
+
 def test_urls_follow_rules_then_links(spark):
     urls = ["https://A.example.com/x", "http://example.com/en/1?q", "http://www.example.com/en/1", "http://bad.net/fr/2", "http://farm.org/a", "http://good.org/", None, "no scheme"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
