@@ -7,9 +7,8 @@ an item, both are laid side by side: the document is contaminated if enough of
 the item's template is there and every name and number of the item is replaced
 by the same value throughout.
 
-NULL and empty texts match nothing, on either side. Items of fewer than
-``WINDOW`` words are only found in documents of the same words. Repeated
-documents are reported once for each id. Other columns do not matter.
+NULL and empty texts match nothing, on either side. Short items that are nothing
+but placeholders are found by their own words. Repeated documents are reported once for each id. Other columns do not matter.
 """
 
 from __future__ import annotations
@@ -19,10 +18,7 @@ from pyspark.sql import functions as F
 
 from basketry.runtime import cut_lineage
 
-WINDOW = 8
-# Documents are probed at every STRIDE-th word, items at every word, so any
-# common run of WINDOW + STRIDE - 1 words is met.
-STRIDE = 4
+WINDOW = 8  # words; items with fewer are looked up by windows of their own length
 COVERAGE = 0.6
 CONSISTENCY = 0.9
 # A benchmark up to this many characters is broadcast (its windows take about 20 bytes a word).
@@ -51,24 +47,51 @@ def template(text: Column) -> Column:
     return F.lower(names)
 
 
-def template_windows(rows: DataFrame, stride: int) -> DataFrame:
-    """Hash and place of the template windows of ``text``, with all columns of ``rows``."""
-    tokens = rows.withColumn("tokens", words(template(F.col("text"))))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - WINDOW + 1, F.lit(1)), F.lit(stride))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("tokens", i, WINDOW)))
+def windows(tokens: Column, raw: Column, width: Column | int) -> Column:
+    """Place and hash of every run of ``width`` template words."""
+    width = F.lit(width) if isinstance(width, int) else width
+
+    def hashed(i: Column) -> Column:
+        run = F.slice(tokens, i + 1, width)
+        # A few placeholders alone would match any number or name.
+        bare = (width < WINDOW) & F.forall(run, lambda t: t.isin(NUMBER, UNIT, NAME))
+        return F.struct(i.alias("place"), F.when(bare, F.xxhash64(F.slice(raw, i + 1, width))).otherwise(F.xxhash64(run)).alias("hash"))
+
+    return F.when(F.size(tokens) >= width, F.transform(F.sequence(F.lit(0), F.size(tokens) - width), hashed))
+
+
+def item_windows(items: DataFrame) -> DataFrame:
+    """``item_place`` and ``hash`` of the windows of every item."""
+    # Inside a document, a capitalised first word can look like a name.
+    inside = F.slice(words(template(F.concat(F.lit("x "), "text"))), 2, 2**31 - 1)
+    split = items.select("item_id", words(template(F.col("text"))).alias("tokens"), inside.alias("inside"), words(F.lower("text")).alias("raw"))
+    width = F.least(F.size("tokens"), F.lit(WINDOW))
+    both = F.array_distinct(F.concat(*(windows(F.col(c), F.col("raw"), width) for c in ("tokens", "inside"))))
+    return split.select("item_id", F.explode(both).alias("w")).select("item_id", F.col("w.place").alias("item_place"), "w.hash")
+
+
+def document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """``place`` and ``hash`` of the windows of every document, for each of ``widths``."""
+    split = docs.select("doc_id", "text", words(template(F.col("text"))).alias("tokens"))
+    if min(widths, default=WINDOW) < WINDOW:
+        split = split.withColumn("raw", words(F.lower("text")))
+    else:
+        split = split.withColumn("raw", F.col("tokens"))  # not looked at
+    each = [F.coalesce(windows(F.col("tokens"), F.col("raw"), w), F.array().cast("array<struct<place:int,hash:bigint>>")) for w in widths]
     # The outer form keeps Spark from adding a filter on the array, which would work out every template twice.
-    exploded = tokens.select(*rows.columns, hashes.alias("hashes")).select(*rows.columns, F.posexplode_outer("hashes").alias("place", "hash"))
-    return exploded.withColumn("place", F.col("place") * stride)
+    exploded = split.select("doc_id", "text", F.concat(*each).alias("all")).select("doc_id", "text", F.explode_outer("all").alias("w"))
+    return exploded.select("doc_id", "text", "w.place", "w.hash")
 
 
 def alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents and items that share a template window: the words of both and the ``shift`` between them."""
     items = benchmark.select("item_id", "text").filter(F.size(words(F.col("text"))) > 0)
-    places = template_windows(items, 1).select("item_id", F.col("place").alias("item_place"), "hash")
-    chars = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    if chars <= BROADCAST_CHARS:
+    places = item_windows(items)
+    width = F.least(F.size(words(F.col("text"))), F.lit(WINDOW))
+    found = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars"), F.collect_set(width).alias("widths")).first()
+    if found.chars <= BROADCAST_CHARS:
         places = F.broadcast(places)
-    met = template_windows(docs.select("doc_id", "text"), STRIDE).join(places, "hash")
+    met = document_windows(docs, sorted(found.widths) or [WINDOW]).join(places, "hash")
     return (
         met.groupBy("doc_id", F.xxhash64("text").alias("text_hash"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.first("text").alias("text"))
@@ -86,10 +109,15 @@ def alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _same(j: Column, at: Column) -> Column:
+    """Whether the item's word ``j`` stands at ``at`` in the document, as template or as it is."""
+    return (F.get("item_tokens", j) == F.get("tokens", at)) | (F.lower(F.get("item_raw", j)) == F.lower(F.get("raw", at)))
+
+
 def compared(aligned: DataFrame) -> DataFrame:
     """How much of the item's template a document holds, and how consistently its slots are filled."""
     places = F.sequence(F.lit(0), F.size("item_tokens") - 1)
-    equal = F.filter(places, lambda j: F.get("item_tokens", j) == F.get("tokens", j + F.col("shift")))
+    equal = F.filter(places, lambda j: _same(j, j + F.col("shift")))
     slots = F.transform(
         F.filter(equal, lambda j: F.get("item_tokens", j).rlike(f"^({NUMBER}|{NAME})")),
         lambda j: F.struct(F.get("item_raw", j).alias("item_value"), F.get("raw", j + F.col("shift")).alias("value")),

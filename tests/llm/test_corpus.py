@@ -226,6 +226,16 @@ def test_changed_questions_are_found_only_when_consistent(spark, nothing):
     assert decontamination.contaminated(nothing, items).count() == 0
 
 
+def test_short_items_are_found_at_every_place(spark):
+    # Made-up benchmark items for the test.
+    texts = ["Why do cats sleep so long at night?", "What is 3 plus 5?", "Paris", "42", "Name the largest of all known moons near Saturn today"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
+    rows = [(10 * i + k, " ".join(["word"] * k + [t, "and more"])) for i, t in enumerate(texts) for k in range(6)]
+    rows += [(100, "there were 17 of them in London"), (101, "they said What is 4 plus 9? and left")]
+    got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert got == {(10 * i + k, i) for i in range(5) for k in range(6)} | {(101, 1)}
+
+
 def test_likelihood_prefers_the_order_it_learnt(spark, nothing):
     cycle = ["red", "green", "blue", "grey"]
     rows = [(i, " ".join(cycle[(i + k) % 4] for k in range(80))) for i in range(300)]
