@@ -3,9 +3,12 @@
 Texts become templates: numbers, names (capitalised words inside a sentence)
 and units after a number turn into typed placeholders. Windows of template
 words are joined by hash between benchmark and corpus. Where a document meets
-an item, both are laid side by side: the document is contaminated if enough of
-the item's template is there and every name and number of the item is replaced
-by the same value throughout.
+an item, both are laid side by side, once for each place where they meet: the
+document is contaminated if at one of them enough of the item's template is
+there and every name and number of the item is replaced by the same value
+throughout. Words missing at a place, as after an insertion, are taken from the
+nearest other one. Changed values must not outnumber the words that are the
+same, or any list of numbers would pass for any other.
 
 NULL and empty texts match nothing, on either side. Short items that are nothing
 but placeholders are found by their own words. Repeated documents are reported once for each id. Other columns do not matter.
@@ -84,7 +87,7 @@ def document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents and items that share a template window: the words of both and the ``shift`` between them."""
+    """Documents and items that share a template window: the words of both and the ``shifts`` between them."""
     items = benchmark.select("item_id", "text").filter(F.size(words(F.col("text"))) > 0)
     places = item_windows(items)
     width = F.least(F.size(words(F.col("text"))), F.lit(WINDOW))
@@ -93,14 +96,14 @@ def alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         places = F.broadcast(places)
     met = document_windows(docs, sorted(found.widths) or [WINDOW]).join(places, "hash")
     return (
-        met.groupBy("doc_id", F.xxhash64("text").alias("text_hash"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.first("text").alias("text"))
+        met.groupBy("doc_id", F.xxhash64("text").alias("text_hash"), "item_id")
+        .agg(F.first("text").alias("text"), F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
         .join(items.withColumnRenamed("text", "item_text"), "item_id")
         .select(
             "doc_id",
             "text_hash",
             "item_id",
-            "shift",
+            "shifts",
             words(F.col("text")).alias("raw"),
             words(template(F.col("text"))).alias("tokens"),
             words(F.col("item_text")).alias("item_raw"),
@@ -114,26 +117,59 @@ def _same(j: Column, at: Column) -> Column:
     return (F.get("item_tokens", j) == F.get("tokens", at)) | (F.lower(F.get("item_raw", j)) == F.lower(F.get("raw", at)))
 
 
-def compared(aligned: DataFrame) -> DataFrame:
-    """How much of the item's template a document holds, and how consistently its slots are filled."""
+def laid_out(aligned: DataFrame) -> DataFrame:
+    """For each shift the document's words (``values``) at the places of the item that match, NULL at the others."""
     places = F.sequence(F.lit(0), F.size("item_tokens") - 1)
-    equal = F.filter(places, lambda j: _same(j, j + F.col("shift")))
+
+    def values(shift: Column) -> Column:
+        return F.transform(places, lambda j: F.when(_same(j, j + shift), F.get("raw", j + shift)))
+
+    laid = F.transform("shifts", lambda s: F.struct(s.alias("shift"), values(s).alias("values")))
+    return aligned.select("doc_id", "text_hash", "item_id", "item_raw", "item_tokens", laid.alias("laid"))
+
+
+def occurrences(laid: DataFrame) -> DataFrame:
+    """One row for each shift, with ``values`` that are missing there taken from the nearest shift that has them."""
+    places = F.sequence(F.lit(0), F.size("item_tokens") - 1)
+
+    def held(j: Column) -> Column:
+        values = F.transform("laid", lambda o: F.struct(o["shift"].alias("shift"), F.get(o["values"], j).alias("value")))
+        return F.filter(values, lambda v: v["value"].isNotNull())
+
+    # Written out, so that each shift only looks at those that have the word it misses.
+    by_place = cut_lineage(laid.withColumn("by_place", F.transform(places, held)), "words-by-place")
+
+    def nearest(j: Column) -> Column:
+        far = F.transform(F.get("by_place", j), lambda v: F.struct(F.abs(v["shift"] - F.col("o.shift")).alias("far"), v["value"].alias("value")))
+        return F.array_min(far)["value"]
+
+    each = by_place.select("doc_id", "item_id", "item_raw", "item_tokens", "by_place", F.explode("laid").alias("o"))
+    filled = F.transform(places, lambda j: F.coalesce(F.get("o.values", j), nearest(j)))
+    return each.select("doc_id", "item_id", "item_raw", "item_tokens", filled.alias("values"))
+
+
+def compared(found: DataFrame) -> DataFrame:
+    """How much of the item's template each occurrence holds, and how consistently its slots are filled."""
+    words_there = F.filter(F.arrays_zip("item_tokens", "item_raw", "values"), lambda w: w["values"].isNotNull())
     slots = F.transform(
-        F.filter(equal, lambda j: F.get("item_tokens", j).rlike(f"^({NUMBER}|{NAME})")),
-        lambda j: F.struct(F.get("item_raw", j).alias("item_value"), F.get("raw", j + F.col("shift")).alias("value")),
+        F.filter("there", lambda w: w["item_tokens"].rlike(f"^({NUMBER}|{NAME})")),
+        lambda w: F.struct(w["item_raw"].alias("item_value"), w["values"].alias("value")),
     )
-    both = F.array_distinct("slots")
+    changed = F.size(F.filter("slots", lambda s: s["item_value"] != s["value"]))
     return (
-        aligned.select("doc_id", "text_hash", "item_id", F.size("item_tokens").alias("n"), equal.alias("equal"), slots.alias("slots"))
-        .groupBy("doc_id", "text_hash", "item_id", "n")
-        .agg(F.array_distinct(F.flatten(F.collect_list("equal"))).alias("equal"), F.flatten(F.collect_list("slots")).alias("slots"))
+        found.select("doc_id", "item_id", F.size("item_tokens").alias("n"), words_there.alias("there"))
+        .select("doc_id", "item_id", "n", F.size("there").alias("equal"), slots.alias("slots"))
+        .select("doc_id", "item_id", "n", "equal", "slots", changed.alias("changed"))
+        .filter(2 * F.col("changed") <= F.col("equal"))
         .select(
             "doc_id",
             "item_id",
-            (F.size("equal") / F.col("n")).alias("coverage"),
+            (F.col("equal") / F.col("n")).alias("coverage"),
             # One value for each of the item's values: as many distinct pairs as distinct item values.
-            F.when(F.size("slots") == 0, 1.0).otherwise(F.size(F.array_distinct("slots.item_value")) / F.size(both)).alias("consistency"),
-            F.exists("slots", lambda s: s["item_value"] != s["value"]).alias("reparameterised"),
+            F.when(F.size("slots") == 0, 1.0)
+            .otherwise(F.size(F.array_distinct("slots.item_value")) / F.size(F.array_distinct("slots")))
+            .alias("consistency"),
+            (F.col("changed") > 0).alias("reparameterised"),
         )
     )
 
@@ -142,7 +178,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     """One row for each document and benchmark item that it contains."""
     # Written out, so that the word arrays aren't worked out anew inside each comparison.
     return (
-        compared(cut_lineage(alignments(docs, benchmark), "template-matches"))
+        compared(occurrences(laid_out(cut_lineage(alignments(docs, benchmark), "template-matches"))))
         .filter((F.col("coverage") >= coverage) & (F.col("consistency") >= consistency))
         .groupBy("doc_id", "item_id")
         .agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency"), F.min("reparameterised").alias("reparameterised"))

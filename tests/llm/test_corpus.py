@@ -236,6 +236,18 @@ def test_short_items_are_found_at_every_place(spark):
     assert got == {(10 * i + k, i) for i in range(5) for k in range(6)} | {(101, 1)}
 
 
+def test_each_occurrence_of_an_item_is_judged_by_itself(spark):
+    # Made-up benchmark items for the test.
+    question = "If {a} buys {n} apples and {b} buys 5 apples then how many apples does {a} have after {b} gives {n} more?"
+    original, numbers = question.format(a="Anna", b="Bob", n=3), " ".join(str(x) for x in (4, 8, 15, 16, 23, 42, 4, 8, 99, 7, 1, 4, 12, 8))
+    items = spark.createDataFrame([(1, original), (2, numbers)], "item_id int, text string")
+    variants = " Then: ".join([original, question.format(a="Carl", b="Dora", n=9), question.format(a="Emil", b="Fritz", n=7)])
+    head, tail = original.split(" then ")
+    rows = [f"So: {variants}", f"Row {numbers} end", " ".join(str(x) for x in range(100, 160)), f"So: {head} and a few other words then {tail}"]
+    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), items)
+    assert {(r.doc_id, r.item_id, r.reparameterised) for r in found.collect()} == {(0, 1, False), (1, 2, False), (3, 1, False)}
+
+
 def test_likelihood_prefers_the_order_it_learnt(spark, nothing):
     cycle = ["red", "green", "blue", "grey"]
     rows = [(i, " ".join(cycle[(i + k) % 4] for k in range(80))) for i in range(300)]
