@@ -262,6 +262,19 @@ def test_likelihood_prefers_the_order_it_learnt(spark, nothing):
     assert masked_scores.score_documents(nothing).count() == 0
 
 
+def test_every_word_has_a_share_by_its_count(spark, monkeypatch):
+    monkeypatch.setattr(masked_scores, "LISTED_WORDS", 2)
+    same_class: dict[int, list[str]] = {}
+    for word in (f"v{i}" for i in range(100)):
+        same_class.setdefault(int(masked_scores._rare_class(masked_scores.find_words([word.encode()]).hashes)[0]), []).append(word)
+    often, once = max(same_class.values(), key=len)[:2]
+    rows = [(0, "the of " * 50), (1, f"{often} " * 20), (2, once)]
+    known = masked_scores.vocabulary(spark.createDataFrame(rows, "doc_id long, text string"))
+    one_word = spark.createDataFrame([(1, often), (2, once)], "doc_id long, text string")
+    scores = {r.doc_id: r.log_likelihood for r in masked_scores.score_documents(one_word, known, masked_scores.Network.fresh()).collect()}
+    assert scores[1] - scores[2] == pytest.approx(np.log(20))
+
+
 def test_network_slopes_match_differences():
     network, rng = masked_scores.Network.fresh(), np.random.default_rng(3)
     network.weights = [w.astype(np.float64) for w in network.weights]
