@@ -275,6 +275,18 @@ def test_every_word_has_a_share_by_its_count(spark, monkeypatch):
     assert scores[1] - scores[2] == pytest.approx(np.log(20))
 
 
+def test_every_word_is_predicted_once_in_training(spark, monkeypatch):
+    turns, trainer = [], masked_scores._trainer
+    monkeypatch.setattr(masked_scores, "_trainer", lambda listed, weights, hidden: turns.append(hidden) or trainer(listed, weights, hidden))
+    docs = spark.createDataFrame([(1, sentence(3, 203))], "doc_id long, text string")
+    known = masked_scores.vocabulary(docs)
+    masked_scores.train_network(docs, known)
+    assert sorted(t for some in turns for t in np.atleast_1d(some)) == list(range(masked_scores.HIDE_EVERY))
+    batch = docs.select("text").toArrow().to_batches()
+    seen = [next(trainer(known.listed, masked_scores.Network.fresh().weights, some)(iter(batch))).column("n")[0].as_py() for some in turns]
+    assert sum(seen) == 203
+
+
 def test_network_slopes_match_differences():
     network, rng = masked_scores.Network.fresh(), np.random.default_rng(3)
     network.weights = [w.astype(np.float64) for w in network.weights]
