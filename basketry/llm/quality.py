@@ -1,8 +1,10 @@
 """Quality rules whose thresholds follow the data.
 
 Each language and source gets its own thresholds, read from quantile sketches
-of its documents' measures. Sketches merge, so groups too small to judge by
-themselves use the merged sketch of their language, then that of the corpus.
+of its documents' measures. A few documents say little about their group, so its
+quartiles are those of a mixture: its own documents and a fixed number of
+typical ones of its language, which in turn are mixed with those of the corpus.
+The larger the group, the less the others weigh.
 A document fails a rule when its measure lies far outside its group's middle
 half; fixed limits catch what no group should hold.
 
@@ -26,7 +28,8 @@ from basketry.runtime import cut_lineage
 REPEAT_WINDOW = 8
 FEWEST_WORDS = 20
 MOST_REPEATED = 30  # per cent of words
-GROUP_DOCUMENTS = 500  # a group with fewer uses its language's thresholds
+TYPICAL_DOCUMENTS = 50  # what the documents around a group weigh in its quartiles
+STEPS = 100  # quantiles that stand for a sketch in a mixture
 SKETCH_K = 1024
 
 # Measure: (distance from the quartile in interquartile ranges, least distance).
@@ -119,6 +122,22 @@ def with_shares(measured: DataFrame) -> DataFrame:
     )
 
 
+def mixed_quantile(parts: list[tuple[Column, Column]], share: float) -> Column:
+    """Quantile of a mixture of distributions, each given by evenly spaced quantiles and its weight."""
+
+    def weighted(values: Column, weight: Column) -> Column:
+        each = F.transform(values, lambda v: F.struct(v.alias("value"), (weight / STEPS).alias("weight")))
+        return F.coalesce(each, F.array().cast("array<struct<value:double,weight:double>>"))
+
+    start = F.struct(F.lit(0.0).alias("below"), F.lit(None).cast("double").alias("value"))
+
+    def step(found: Column, x: Column) -> Column:
+        value = F.when(found["below"] < share, x["value"]).otherwise(found["value"])
+        return F.struct((found["below"] + x["weight"]).alias("below"), value.alias("value"))
+
+    return F.aggregate(F.array_sort(F.concat(*(weighted(*part) for part in parts))), start, step)["value"]
+
+
 def thresholds(shares: DataFrame) -> DataFrame:
     """Limits of every measure for each language and source, from merged quantile sketches."""
     names = sorted({*UPPER, *LOWER})
@@ -130,36 +149,37 @@ def thresholds(shares: DataFrame) -> DataFrame:
     def merged(*keys: str) -> DataFrame:
         return groups.groupBy(*keys).agg(F.sum("documents").alias("documents"), *[F.kll_merge_agg_double(n).alias(n) for n in names])
 
-    def limits(sketches: DataFrame, prefix: str) -> list[Column]:
-        out = []
-        for n in names:
-            low, high = (F.kll_sketch_get_quantile_double(sketches[n], F.lit(q)) for q in (0.25, 0.75))
-            if n in UPPER:
-                out.append((high + F.greatest(UPPER[n][0] * (high - low), F.lit(UPPER[n][1]))).alias(f"{prefix}most_{n}"))
-            if n in LOWER:
-                out.append((low - F.greatest(LOWER[n][0] * (high - low), F.lit(LOWER[n][1]))).alias(f"{prefix}least_{n}"))
-        return out
-
-    langs, corpus = merged("lang"), merged()
-    chosen = [f"most_{n}" for n in UPPER] + [f"least_{n}" for n in LOWER]
-    by_lang = langs.select("lang", F.col("documents").alias("lang_documents"), *limits(langs, "lang_"))
-    by_corpus = corpus.select(*limits(corpus, "all_"))
-    own = groups.select("lang", "source", "documents", *limits(groups, "own_"))
-    return (
+    ranks = F.array(*(F.lit((i + 0.5) / STEPS) for i in range(STEPS)))
+
+    def quantiles(prefix: str) -> list[Column]:
+        return [F.col("documents").alias(f"{prefix}documents"), *(F.kll_sketch_get_quantile_double(n, ranks).alias(f"{prefix}{n}") for n in names)]
+
+    by_lang = merged("lang").select("lang", *quantiles("lang_"))
+    by_corpus = merged().select(*quantiles("all_"))
+    own = groups.select("lang", "source", *quantiles("own_"))
+    known = (
         own.alias("o")
         .join(by_lang.alias("l"), F.col("o.lang").eqNullSafe(F.col("l.lang")))
         .join(F.broadcast(by_corpus), how="cross")  # one row
-        .select(
-            "o.lang",
-            "o.source",
-            *[
-                F.when(F.col("documents") >= GROUP_DOCUMENTS, F.col(f"own_{c}"))
-                .when(F.col("lang_documents") >= GROUP_DOCUMENTS, F.col(f"lang_{c}"))
-                .otherwise(F.col(f"all_{c}"))
-                .alias(c)
-                for c in chosen
-            ],
-        )
+        .drop(F.col("l.lang"))
+    )
+    own_weight, lang_weight = (F.col(f"{p}_documents") / (F.col(f"{p}_documents") + TYPICAL_DOCUMENTS) for p in ("own", "lang"))
+    weights = {"own": own_weight, "lang": (1 - own_weight) * lang_weight, "all": (1 - own_weight) * (1 - lang_weight)}
+    quartiles = [
+        mixed_quantile([(F.col(f"{p}_{n}"), w) for p, w in weights.items()], share).alias(f"{end}_{n}")
+        for n in names
+        for end, share in (("low", 0.25), ("high", 0.75))
+    ]
+    mixed = cut_lineage(known.select("lang", "source", *quartiles), "quality-quartiles")
+
+    def distance(n: str, rule: tuple[float, float]) -> Column:
+        return F.greatest(rule[0] * (F.col(f"high_{n}") - F.col(f"low_{n}")), F.lit(rule[1]))
+
+    return mixed.select(
+        "lang",
+        "source",
+        *[(F.col(f"high_{n}") + distance(n, rule)).alias(f"most_{n}") for n, rule in UPPER.items()],
+        *[(F.col(f"low_{n}") - distance(n, rule)).alias(f"least_{n}") for n, rule in LOWER.items()],
     )
 
 

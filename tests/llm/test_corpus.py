@@ -162,6 +162,15 @@ def test_quality_limits_follow_each_group(spark):
     assert not kept.pop(5000) and all(kept.values())
 
 
+@pytest.mark.parametrize("n", [200, 499, 500])
+def test_quality_limits_do_not_jump_with_the_size_of_a_group(spark, n):
+    plain = [(i, sentence(i, 60), "en", "prose", None, None, None) for i in range(2000)]
+    tables = [(5000 + i, " ".join(f"{w} |" for w in sentence(i, 60).split()), "en", "tables", None, None, None) for i in range(n)]
+    few = [(9000 + i, tables[i][1], "en", "new", None, None, None) for i in range(3)]
+    kept = {r.doc_id: r.kept for r in quality.judged(spark.createDataFrame(plain + tables + few, SCHEMA)).collect()}
+    assert not any(kept.pop(9000 + i) for i in range(3)) and all(kept.values())
+
+
 def test_secrets_are_found_where_the_patterns_match(spark, nothing):
     # Made-up credentials for the test.
     rows = ["ApI_KEY = 'abcdef123'", "token: short", "é AKIA" + "Q" * 16, "0123456789abcdef" * 2, "ſecret=abcdefgh", "secret=secret=abcdefgh", None, "", "http://u:pw@host"]
