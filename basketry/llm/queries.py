@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, masked_scores, mixing, near_duplicates, quality, repeated_passages, secrets, sharding
+from basketry.llm import (
+    decontamination,
+    fill_in_middle,
+    filter_audit,
+    masked_scores,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    secrets,
+    sharding,
+    token_files,
+)
+from basketry.runtime import scratch_path
 
 SHARDS = 24
 
@@ -54,3 +69,23 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-identical texts that every document belongs to, at 85 per cent common shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and cuts of every document as a training text for infilling, with digests of it and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every source, at every step of every order."""
+    return filter_audit.audit(filter_audit.failure_counts(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
+
+
+def packed_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the token ids of every document to packed files, and report what reads back from them."""
+    path = scratch_path(spark, "token-files")
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(_table(spark, folder, "documents"), path, tokenizer_path)
+    return token_files.read_tokens(spark, path)
