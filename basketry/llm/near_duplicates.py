@@ -3,9 +3,9 @@
 A document is the set of its five-word shingles. In each of several independent
 trees, documents branch by a minwise token: those that agree in it share a
 node. Nodes with few documents are compared exhaustively on full sets; larger
-ones branch again by further tokens, chosen by the path so far. A pair at the
-threshold stays together at each step with that probability, so the number of
-trees follows from the wanted recall.
+ones branch again by further tokens of their own tree, chosen by the path so
+far. A pair at the threshold stays together at each step with that probability,
+so the number of trees follows from the wanted recall.
 
 Branching can't tell near copies of one text apart. A large node where nearly
 all are close to one document, its pivot, is dealt into blocks that all hold the
@@ -36,8 +36,9 @@ from basketry.runtime import cut_lineage
 SHINGLE_WORDS = 5
 PERCENT = 80
 RECALL = 0.999999
-NODE_DOCUMENTS = 1000  # nodes up to this size are compared exhaustively
-BRANCH_TOKENS = 24
+NODE_DOCUMENTS = 4000  # nodes up to this size are compared exhaustively
+BRANCH_TOKENS = 12  # for each tree
+PIVOT_TOKENS = 32  # compared to tell how close a document is to its node's pivot
 DEEPEST = 24  # nodes still large at this level are dealt into blocks, whatever they hold
 # Beyond the first level a node branches by one token, or by two with this chance (in tenths).
 # A pair at the threshold is then kept together by more than one branch on average.
@@ -50,7 +51,10 @@ def trees_for(percent: int, recall: float) -> int:
 
 
 def _sketcher(trees: int):
-    factors = mix(np.arange(trees + BRANCH_TOKENS, dtype=np.uint64), seed=5) | np.uint64(1)
+    factors = mix(np.arange(trees * (1 + BRANCH_TOKENS), dtype=np.uint64), seed=5) | np.uint64(1)
+
+    def lists(values: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,52 +69,54 @@ def _sketcher(trees: int):
                         digests[i, filled] = np.add.reduceat(mix(hashes, seed=i + 1), starts)
                     for i, factor in enumerate(factors):
                         tokens[filled, i] = np.minimum.reduceat(hashes * factor, starts)
-                flat = pa.array(tokens.view(np.int64).ravel())
+                # Further tokens only tell apart the documents of one node, so half of their bits will do.
+                further = (tokens[:, trees:] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, len(texts)).cast(pa.int64()),
                         pa.array(np.diff(bounds), pa.int64()),
                         *(pa.array(d.view(np.int64)) for d in digests),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(factors), pa.int32()), flat),
+                        lists(tokens[:, :trees].view(np.int64)),
+                        lists(further),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "tokens"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "roots", "tokens"],
                 )
 
     return sketch
 
 
 def sketches(docs: DataFrame, trees: int) -> DataFrame:
-    """Size, digest and minwise tokens of each document's shingle set."""
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, tokens array<long>"
+    """Size, digest and minwise tokens of each document's shingle set: one for the root of each tree, and further ones to branch by."""
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, roots array<long>, tokens array<int>"
     return docs.select("doc_id", "text").mapInArrow(_sketcher(trees), schema)
 
 
-def _branches(trees: int) -> Column:
+def _branches() -> Column:
     """Paths of the node's children that a document goes to."""
 
     def child(k: int) -> Column:
-        token = F.get("tokens", F.pmod(F.xxhash64("path", F.lit(k)), F.lit(BRANCH_TOKENS)).cast("int") + trees)
+        token = F.get("tokens", F.col("tree") * BRANCH_TOKENS + F.pmod(F.xxhash64("path", F.lit(k)), F.lit(BRANCH_TOKENS)).cast("int"))
         return F.xxhash64("path", F.lit(k), token)
 
     two = F.pmod(F.xxhash64("path", F.lit("branches")), F.lit(10)) < SECOND_BRANCH
     return F.when(two, F.array(child(0), child(1))).otherwise(F.array(child(0)))
 
 
-def _far_from_pivot(trees: int, percent: int) -> Column:
+def _far_from_pivot(percent: int) -> Column:
     """Whether a document's minwise tokens agree with its pivot's less often than sets at the threshold do."""
-    own, pivots = (F.slice(c, trees + 1, BRANCH_TOKENS) for c in ("tokens", "pivot_tokens"))
+    own, pivots = (F.slice(c, 1, PIVOT_TOKENS) for c in ("tokens", "pivot_tokens"))
     agreeing = F.size(F.filter(F.zip_with(own, pivots, lambda x, y: x == y), lambda same: same))
-    return 100 * agreeing < percent * BRANCH_TOKENS
+    return 100 * agreeing < percent * F.size(own)
 
 
-def split_nodes(records: DataFrame, trees: int, percent: int, most: int) -> tuple[DataFrame, DataFrame | None]:
-    """Branch the documents of ``records`` (``doc_id``, ``tokens``) until nodes are small or hold near copies.
+def split_nodes(records: DataFrame, percent: int, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Branch the documents of ``records`` (``doc_id``, ``roots``, ``tokens``) until nodes are small or hold near copies.
 
     Returns the nodes (``path``, ``doc_id``) of two to ``most`` documents, and
     the larger ones with their ``pivot``, or None if there are none.
     """
-    roots = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(t, F.get("tokens", t)))
-    level = records.select("doc_id", F.explode(roots).alias("path"))
+    level = records.select("doc_id", F.posexplode("roots").alias("tree", "root")).select("doc_id", "tree", F.xxhash64("tree", "root").alias("path"))
+    records = records.select("doc_id", "tokens")
     small, close = [], []
     for depth in range(DEEPEST):
         level = cut_lineage(level, "tree-level")
@@ -122,13 +128,13 @@ def split_nodes(records: DataFrame, trees: int, percent: int, most: int) -> tupl
             break
         pivots = large.join(records.select(F.col("doc_id").alias("pivot"), F.col("tokens").alias("pivot_tokens")), "pivot")
         members = level.join(pivots, "path").join(records, "doc_id")
-        members = members.select("path", "doc_id", "pivot", _far_from_pivot(trees, percent).alias("far"), _branches(trees).alias("children"))
+        members = members.select("tree", "path", "doc_id", "pivot", _far_from_pivot(percent).alias("far"), _branches().alias("children"))
         members = cut_lineage(members, "large-nodes")
         few_far = F.count_if("far") <= (most // 2 if depth < DEEPEST - 1 else F.count("*"))
         settled = cut_lineage(members.groupBy("path").agg(few_far.alias("settled")).filter("settled").select("path"), "settled-nodes")
         if not settled.isEmpty():
             close.append(members.join(settled, "path").select("path", "doc_id", "pivot"))
-        level = members.join(settled, "path", "left_anti").select("doc_id", F.explode("children").alias("path"))
+        level = members.join(settled, "path", "left_anti").select("doc_id", "tree", F.explode("children").alias("path"))
     return reduce(DataFrame.union, small).distinct(), reduce(DataFrame.union, close).distinct() if close else None
 
 
@@ -182,35 +188,72 @@ def _member_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("paths"), sets], ["doc_id", "paths", "shingles"])
 
 
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The whole numbers from each of ``first`` up to its ``last``, one range after another."""
+    lengths = last - first
+    return np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+
+
+class RareShingles:
+    """Which sets hold each shingle among their rarest ones.
+
+    Two similar sets differ in few shingles, so if both are sorted by how rare
+    their shingles are in the node, they share one near the start. A passage that
+    is common in the node comes last, and brings no sets together by itself.
+    """
+
+    def __init__(self, codes: np.ndarray, owner: np.ndarray, shingles: int):
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.owner, self.shingles = codes[order], owner[order], shingles
+        self.bounds = np.searchsorted(self.codes, np.arange(shingles + 1))
+
+    def sets_with(self, codes: np.ndarray) -> np.ndarray:
+        return self.owner[_ranges(self.bounds[codes], self.bounds[codes + 1])]
+
+    def only(self, wanted: np.ndarray) -> RareShingles:
+        left = wanted[self.owner]
+        return RareShingles(self.codes[left], self.owner[left], self.shingles)
+
+
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all documents of a node that similar pairs connect.
 
-    Each document is compared with all that no link has reached yet.
+    Each document is compared with all that no link has reached yet and that
+    share a rare enough shingle with it; no other can be similar.
     """
     sizes = np.array([len(s) for s in sets])
+    bounds = np.append(0, np.cumsum(sizes))
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts[codes] > 1
-    codes, owner = codes[shared], owner[shared]
-    bounds = np.searchsorted(owner, np.arange(len(sets) + 1))
-    open_codes, open_owner = codes, owner
+    codes = codes[np.lexsort((codes, counts[codes], owner))]
+    rarest = bounds[:-1] + sizes + percent * sizes // -100 + 1  # ends of the sets' rarest shingles
+    rare = (np.arange(len(codes)) < rarest[owner]) & (counts[codes] > 1)
+    index = RareShingles(codes[rare], owner[rare], len(counts))
     is_open, marked, links = np.ones(len(sets), dtype=bool), np.zeros(len(counts), dtype=bool), []
+    left = indexed = len(sets)
     for seed in range(len(sets)):
         queue = [seed] if is_open[seed] else []
+        left -= len(queue)
         is_open[seed] = False
-        while queue:
+        while queue and left:
             at = queue.pop()
+            met = np.zeros(len(sets), dtype=bool)
+            met[index.sets_with(codes[bounds[at] : rarest[at]])] = True
+            others = np.flatnonzero(met & is_open)
+            if not len(others):
+                continue
             own = codes[bounds[at] : bounds[at + 1]]
             marked[own] = True
-            common = np.bincount(open_owner[marked[open_codes]], minlength=len(sets))
+            held = marked[codes[_ranges(bounds[others], bounds[others + 1])]]
             marked[own] = False
-            near = np.flatnonzero(is_open & (100 * common >= percent * (sizes[at] + sizes - common)))
-            if len(near):
-                links += [(int(ids[at]), int(ids[x])) for x in near]
-                is_open[near] = False
-                queue += near.tolist()
-                left = is_open[open_owner]
-                open_codes, open_owner = open_codes[left], open_owner[left]
+            common = np.add.reduceat(held, np.append(0, np.cumsum(sizes[others])[:-1]), dtype=np.int64)
+            near = others[100 * common >= percent * (sizes[at] + sizes[others] - common)]
+            links += [(int(ids[at]), int(ids[x])) for x in near]
+            is_open[near] = False
+            queue += near.tolist()
+            left -= len(near)
+            if 2 * left < indexed:
+                index, indexed = index.only(is_open), left
     return links
 
 
@@ -244,9 +287,9 @@ def _links_within(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return placed.repartition("path").sortWithinPartitions("path").mapInArrow(_comparer(percent), "a long, b long")
 
 
-def linked_sets(docs: DataFrame, records: DataFrame, trees: int, percent: int, most: int) -> DataFrame:
+def linked_sets(docs: DataFrame, records: DataFrame, percent: int, most: int) -> DataFrame:
     """Component of each document whose set is similar to another's; ``records`` holds one document for each set."""
-    small, close = split_nodes(records, trees, percent, most)
+    small, close = split_nodes(records, percent, most)
     if close is None:
         return connected_components(_links_within(small, docs, percent))
     close = cut_lineage(close, "near-copies")
@@ -263,15 +306,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = REC
     """
     trees = trees_for(percent, recall)
     all_sketches = cut_lineage(sketches(docs, trees), "sketches")
-    same_set = ["n_shingles", "set_a", "set_b"]
+    same_set, tokens = ["n_shingles", "set_a", "set_b"], ["roots", "tokens"]
     distinct = all_sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set)
-    records = cut_lineage(distinct.agg(F.min("doc_id").alias("first"), F.any_value("tokens").alias("tokens")), "distinct-sets")
-    components = linked_sets(docs, records.select(F.col("first").alias("doc_id"), "tokens"), trees, percent, node_documents)
+    records = cut_lineage(distinct.agg(F.min("doc_id").alias("first"), *(F.any_value(c).alias(c) for c in tokens)), "distinct-sets")
+    components = linked_sets(docs, records.select(F.col("first").alias("doc_id"), *tokens), percent, node_documents)
     components = components.withColumnRenamed("id", "first")
     group = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first")), "doc_id")
     return (
-        all_sketches.drop("tokens")
-        .join(records.drop("tokens").join(components, "first", "left"), same_set, "left")
+        all_sketches.drop(*tokens)
+        .join(records.drop(*tokens).join(components, "first", "left"), same_set, "left")
         .select("doc_id", "n_shingles", group.alias("component_id"), F.coalesce(F.col("doc_id") == group, F.lit(True)).alias("kept"))
     )
 

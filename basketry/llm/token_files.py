@@ -22,8 +22,10 @@ particular order. Only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,11 +92,18 @@ class TokenFile:
         return unpack(block, self.bits, first, count if last is None else min(last, count))
 
 
+@cache
+def _tokenizer(path: str):
+    """The tokenizer at ``path``, loaded once a process; threads of its own would each hold memory beside the task's."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 def _encoder(tokenizer_path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         bits = id_bits(max(tokenizer.get_vocab_size(), end_id + 1))
         for batch in batches:
             for first, texts in text_runs(batch.column("text")):

@@ -61,9 +61,10 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, nothing):
 
 def test_large_nodes_branch_until_they_are_small(spark):
     rng = np.random.default_rng(0)
-    tokens = rng.integers(0, 3, (60, 8 + near_duplicates.BRANCH_TOKENS)).tolist() + [[1] * 32] * 30
-    records = spark.createDataFrame([(i, t) for i, t in enumerate(tokens)], "doc_id long, tokens array<long>")
-    small, close = near_duplicates.split_nodes(records, 8, 80, most=10)
+    further = 8 * near_duplicates.BRANCH_TOKENS
+    tokens = rng.integers(0, 3, (60, 8 + further)).tolist() + [[1] * (8 + further)] * 30
+    records = spark.createDataFrame([(i, t[:8], t[8:]) for i, t in enumerate(tokens)], "doc_id long, roots array<long>, tokens array<int>")
+    small, close = near_duplicates.split_nodes(records, 80, most=10)
     nodes: dict[int, set] = {}
     for r in small.collect():
         nodes.setdefault(r.path, set()).add(r.doc_id)
@@ -79,6 +80,25 @@ def test_large_nodes_branch_until_they_are_small(spark):
     assert set(range(60, 90)) <= set().union(*blocks.values())
 
 
+@pytest.mark.parametrize("percent", [80, 85, 100])
+def test_comparing_by_rare_shingles_misses_no_link(percent):
+    rng, sets = np.random.default_rng(percent), []
+    for family in range(12):  # sets around a few centres, all with a common passage
+        centre, passage = rng.integers(0, 10**6, rng.integers(1, 90)), np.arange(10**7, 10**7 + 40)
+        for _ in range(rng.integers(1, 20)):
+            changed = np.where(rng.random(len(centre)) < 0.08, rng.integers(0, 10**6, len(centre)), centre)
+            sets.append(np.unique(np.concatenate([changed, passage[: 40 * (family % 3 > 0)]])).astype(np.uint64))
+    def groups(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        return group
+    held = [set(s.tolist()) for s in sets]
+    similar = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(held[a] & held[b]) >= percent * len(held[a] | held[b])]
+    found = near_duplicates.link_sets(np.arange(len(sets)), sets, percent)
+    assert {(max(x), min(x)) for x in found} <= set(similar) and groups(found) == groups(similar)
+
+
 def test_documents_far_from_the_pivot_meet_the_whole_node(spark):
     close = spark.createDataFrame([(1, i, 0) for i in range(40)], "path long, doc_id long, pivot long")
     components = spark.createDataFrame([(i, 0) for i in range(35)] + [(35, 35), (36, 35)], "id long, component long")
