@@ -3,21 +3,22 @@
 Users are split by how many different products they bought (1-3 or 4 and
 more), and each cohort gets its own factor model trained on purchase counts.
 Ids are mapped to dense integer indices by a distributed ranking, the model is
-``pyspark.ml`` ALS, and each user's top products come from
-``recommendForAllUsers``, which scores users x items in blocks and keeps only
-each block's best k instead of materialising every pair.
+``pyspark.ml`` ALS, and each user's top products come from a search that leaves
+out the items whose factors are too short to matter (:mod:`.best_items`).
 """
 
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.lists import list_text, top_k_lists
+from basketry.functions.lists import list_text
+from basketry.operators.best_items import best_items
 from basketry.runtime import cut_lineage
 
 LOW_VARIETY = (1, 3)
@@ -67,17 +68,32 @@ def ratings(cohort: DataFrame) -> DataFrame:
     )
 
 
+def cohort_ratings(counts: DataFrame) -> DataFrame:
+    """Purchase counts of all users with the ``cohort`` that the number of their products puts them in.
+
+    ``counts`` has one row for each user and product, so variety is a count of
+    its rows and the sales need not be read again. A user has no more rows than
+    there are products.
+    """
+    variety = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    return counts.withColumn("cohort", F.when(variety <= LOW_VARIETY[1], "low").otherwise("high"))
+
+
 def dense_index(keys_with_weight: DataFrame, key: str, weight: str, out: str) -> DataFrame:
-    """Number the keys 0, 1, 2 ... by ``weight`` descending, ties by key ascending.
+    """Number the keys 0, 1, 2 ... by ``weight`` descending, ties by key ascending."""
+    return numbered(keys_with_weight, [key], [F.col(weight).desc(), F.col(key).asc()], out)
+
 
-    The keys are range-partitioned and sorted by that order; each partition
+def numbered(rows: DataFrame, columns: list[str], order: list[Column], out: str) -> DataFrame:
+    """The ``columns`` of all rows, numbered 0, 1, 2 ... in the given order.
+
+    The rows are range-partitioned and sorted by that order; each partition
     numbers its rows locally, and the partition offsets, one row per
     partition, are summed up and broadcast. The numbered rows are
     materialised first, so every later read sees the same numbers.
     """
-    sorted_keys = keys_with_weight.orderBy(F.col(weight).desc(), F.col(key).asc())
-    local = sorted_keys.select(
-        key,
+    local = rows.orderBy(*order).select(
+        *columns,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
@@ -87,7 +103,7 @@ def dense_index(keys_with_weight: DataFrame, key: str, weight: str, out: str) ->
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     return local.join(F.broadcast(offsets), "_part").select(
-        key, (F.col("_offset") + F.col("_pos")).cast("int").alias(out)
+        *columns, (F.col("_offset") + F.col("_pos")).cast("int").alias(out)
     )
 
 
@@ -171,6 +187,32 @@ def fit_cohort(rating_rows: DataFrame, **params) -> CohortModel:
     return CohortModel(fit_implicit_als(indexed, **params), users, items, indexed)
 
 
+def fit_cohorts(rated: DataFrame, **params) -> list[CohortModel]:
+    """Fit the models of both cohorts at once, from the rows of :func:`cohort_ratings`.
+
+    One table of users and one of products number those of both cohorts, low
+    ones first; each model is trained on its own. Fitting is a long row of short
+    steps, so the two models run side by side.
+    """
+    rated = cut_lineage(rated, "ratings")
+
+    def index(key: str, out: str) -> DataFrame:
+        counts = rated.groupBy("cohort", key).agg(F.count(F.lit(1)).alias("_n"))
+        return numbered(counts, ["cohort", key], [F.col("cohort").desc(), F.col("_n").desc(), F.col(key).asc()], out)
+
+    users, items = index("user_id", "user_idx"), index("product_id", "item_idx")
+    of_user = rated["user_id"].eqNullSafe(users["user_id"]) & (rated["cohort"] == users["cohort"])
+    indexed = rated.join(users, of_user).select(rated["cohort"], "product_id", "user_idx", "visits").join(items, ["cohort", "product_id"])
+    indexed = cut_lineage(indexed.select("cohort", "user_idx", "item_idx", "visits"), "indexed-ratings")
+
+    def fit(cohort: str) -> CohortModel:
+        own_users, own_items, own = (df.filter(F.col("cohort") == cohort).drop("cohort") for df in (users, items, indexed))
+        return CohortModel(None if own.isEmpty() else fit_implicit_als(own, **params), own_users, own_items, own)
+
+    with ThreadPoolExecutor(2) as pool:
+        return list(pool.map(fit, ["low", "high"]))
+
+
 def factors(cm: CohortModel) -> DataFrame:
     """User and item factor vectors as (kind, idx, factors)."""
     spark = cm.users.sparkSession
@@ -186,26 +228,9 @@ def score_pairs(cm: CohortModel, pairs: DataFrame) -> DataFrame:
     return cm.model.transform(pairs).select(*pairs.columns, F.col("prediction").cast("double").alias("score"))
 
 
-def _twins(items: DataFrame, k: int) -> DataFrame:
-    """For each item the ``k`` first items (by index) that have its very factors, itself among them."""
-    leads = items.select(F.col("id").alias("item_idx"), F.min("id").over(Window.partitionBy("features")).alias("lead"))
-    leads = cut_lineage(leads, "item-leads")
-    return leads.join(top_k_lists(leads, ["lead"], "item_idx", [F.col("item_idx").asc()], k, "twins"), "lead").select("item_idx", "twins")
-
-
-def top_k_indices(model: ALSModel, k: int = TOP_K, margin: int = 10) -> DataFrame:
-    """Each user's k best item indices, score descending and ties by index ascending.
-
-    ``recommendForAllUsers`` scores users x items blockwise and keeps each
-    block's best, but breaks exact ties in no particular order. Ties come from
-    items with identical factors, so each returned item brings along the first
-    k of those that share its factors, and the list is cut after ordering them.
-    """
-    best = model.recommendForAllUsers(k + margin).select("user_idx", F.explode("recommendations").alias("r"))
-    scored = best.select("user_idx", F.col("r.item_idx").alias("item_idx"), (-F.col("r.rating")).alias("neg"))
-    tied = scored.join(_twins(model.itemFactors, k), "item_idx").select("user_idx", "neg", F.explode("twins").alias("item_idx"))
-    ordered = F.transform(F.sort_array(F.collect_list(F.struct("neg", "item_idx"))), lambda x: x["item_idx"])
-    return tied.groupBy("user_idx").agg(F.slice(F.array_distinct(ordered), 1, k).alias("items"))
+def top_k_indices(model: ALSModel, k: int = TOP_K) -> DataFrame:
+    """Each user's k best item indices, score descending and ties by index ascending."""
+    return best_items(model.userFactors, model.itemFactors, model.rank, k)
 
 
 def top_k(cm: CohortModel, k: int = TOP_K) -> DataFrame:

@@ -143,23 +143,19 @@ def als_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return collab.top_k(collab.fit_cohort(low_variety_ratings(spark, data_dir)))
 
 
-def cohort_lists(sales: DataFrame) -> DataFrame:
+def cohort_lists(counts: DataFrame) -> DataFrame:
     """Ten products per user from one model per variety cohort, each with its own id maps.
 
-    The sales history feeds the variety count and both cohorts, so callers
-    hand over one that is materialised.
+    ``counts`` holds how often each user bought each product. Both cohorts and
+    both models follow from it.
     """
-    variety = collab.user_variety(sales)
-    low, high = (
-        collab.top_k(collab.fit_cohort(collab.ratings(collab.cohort_sales(sales, variety, lo, hi))))
-        for lo, hi in (collab.LOW_VARIETY, collab.HIGH_VARIETY)
-    )
+    low, high = (collab.top_k(model) for model in collab.fit_cohorts(collab.cohort_ratings(counts)))
     return low.unionByName(high)
 
 
 def cohort_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: one factor model per variety cohort, ten recommendations per user, as text."""
-    return collab.recommend_text(cohort_lists(cut_lineage(merged_sales(spark, data_dir), "sales")))
+    return collab.recommend_text(cohort_lists(online_purchase_counts(spark, data_dir)))
 
 
 def user_profiles(
@@ -172,10 +168,10 @@ def user_profiles(
     """
     root = publish_root or output_root(spark)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    sales = cut_lineage(merged_sales(spark, data_dir))
+    counts = cut_lineage(online_purchase_counts(spark, data_dir), "purchase-counts")
     instore = sinks.publish_with_backup(_instore_lists(spark, data_dir), "instore", root, run_ts=run_ts)
-    online = favourites.frequent_products(favourites.purchase_counts(sales, "user_id"), "user_id")
-    profiles = favourites.combine_profiles(online, spark.read.parquet(instore.dated), collab.recommend_text(cohort_lists(sales)))
+    online = favourites.frequent_products(counts, "user_id")
+    profiles = favourites.combine_profiles(online, spark.read.parquet(instore.dated), collab.recommend_text(cohort_lists(counts)))
     published = sinks.publish_with_backup(profiles, "profiles", root, run_ts=run_ts)
     return spark.read.parquet(published.dated)
 

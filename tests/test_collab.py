@@ -1,9 +1,10 @@
 """Factor model, dense indices and approximate distinct counts."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import collab
+from basketry.operators import best_items, collab
 
 
 def ratings(spark, rows):
@@ -114,7 +115,44 @@ def test_exact_score_ties_are_ordered_by_item_index_even_past_the_cut(spark):
     for u, uf in users.items():
         order = sorted(factors, key=lambda i: (-float(uf @ factors[i]), i))[:3]
         assert got[ids[u]] == [names[i] for i in order]
-    assert collab.top_k_indices(cm.model, 3, margin=1).count() == 12
+    assert collab.top_k_indices(cm.model, 3).count() == 12
+
+
+def factor_frame(spark, vectors):
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+
+
+@pytest.mark.parametrize("slab_bytes", [1 << 26, 20_000])
+def test_search_finds_the_lists_of_full_scoring(spark, slab_bytes):
+    rng = np.random.default_rng(5)
+    users = rng.normal(size=(300, 8)).astype(np.float32)
+    items = (rng.normal(size=(900, 8)) * rng.pareto(1.5, (900, 1))).astype(np.float32)
+    items[100:130] = items[500]  # thirty products with equal factors, among the best of many users
+    items[[3, 4, 100, 500]] *= 3
+    got = {r.user_idx: r["items"] for r in best_items.best_items(factor_frame(spark, users), factor_frame(spark, items), 8, 10, slab_bytes).collect()}
+    scores = [[sum(a * b for a, b in zip(u, i)) for i in items.astype(float).tolist()] for u in users.astype(float).tolist()]
+    assert got == {u: sorted(range(900), key=lambda i: (-row[i], i))[:10] for u, row in enumerate(scores)}
+
+
+def test_search_leaves_most_pairs_unscored():
+    rng = np.random.default_rng(6)
+    users, items = rng.normal(size=(200, 16)), rng.normal(size=(20_000, 16)) * rng.pareto(2, (20_000, 1))
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    scores, _, scored = best_items.search(users, items, 10, np.full(200, -np.inf))
+    assert np.allclose(np.sort(scores), np.sort(users @ items.T)[:, -10:])
+    assert scored < 0.15 * 200 * 20_000
+
+
+def test_both_cohorts_come_from_one_read_of_the_counts(spark):
+    rows = [(f"u{u}", f"p{(u * 7 + i) % 11}", 1 + i) for u in range(30) for i in range(u % 8)] + [(None, "p1", 2)]
+    low, high = collab.fit_cohorts(collab.cohort_ratings(ratings(spark, rows)), rank=3, iterations=2)
+    few = {f"u{u}" for u in range(30) if 1 <= u % 8 <= 3} | {None}
+    assert {r.user_id for r in low.users.collect()} == few
+    assert {r.user_id for r in high.users.collect()} == {f"u{u}" for u in range(30) if u % 8 > 3}
+    assert low.indexed.count() + high.indexed.count() == len(rows)
+    assert {r.user_id for r in collab.top_k(low).union(collab.top_k(high)).collect()} == {r[0] for r in rows}
+    alone = collab.fit_cohort(collab.cohort_ratings(ratings(spark, rows)).filter("cohort = 'low'").drop("cohort"), rank=3, iterations=2)
+    assert sorted(alone.users.collect(), key=str) == sorted(low.users.select("user_id", "user_idx").collect(), key=str)
 
 
 def test_factor_blocks_follow_the_ratings():
