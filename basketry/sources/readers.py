@@ -1,7 +1,8 @@
 """Readers for the shop's tables.
 
 Every table lives at ``<data_dir>/<name>.parquet`` (a file or a folder of
-files). Reads always use the declared schema, so Catalyst sees exact types and
+files); orders and their lines may be stored in buckets instead
+(:mod:`.buckets`). Reads always use the declared schema, so Catalyst sees exact types and
 pushes filters and column pruning into the Parquet scan.
 """
 
@@ -12,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.sources import schemas
-from basketry.sources.files import is_folder
+from basketry.sources import buckets, schemas
+from basketry.sources.files import exists, is_folder
 
 # Standard CSV doubles the quotes inside a quoted field; a backslash is an ordinary character.
 CSV = {"header": True, "escape": '"'}
@@ -25,6 +26,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the shop tables with its declared schema."""
+    if name in buckets.KEYS and not exists(spark, table_path(data_dir, name)):
+        stored = buckets.read_buckets(spark, data_dir, name)
+        if stored is not None:
+            return stored
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 

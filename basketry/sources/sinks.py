@@ -4,7 +4,8 @@ Results are written by the executors as Parquet (or CSV), never collected to
 the driver. A published result has a live copy, replaced on every run, and a
 dated copy per run named ``<name>_YYYY-MM-DD-HH-MM-SS``. The dated copy is
 written first, and the live one is replaced only by a complete new folder, so a
-failed run leaves the last live result as it was.
+failed run leaves the last live result as it was. :func:`read_published` finds
+it even if a run stopped in the middle of the replacement.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.sources.files import is_missing, replace_folder
+from basketry.sources.files import current_folder, is_missing, replace_folder
 from basketry.sources.readers import CSV
 
 
@@ -25,6 +26,11 @@ def publish(df: DataFrame, path: str) -> None:
     replace_folder(df.sparkSession, path, df.write.parquet)
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The live result at ``path``."""
+    return spark.read.parquet(current_folder(spark, path))
+
+
 def dated_name(name: str, run_ts: dt.datetime) -> str:
     return f"{name}_{run_ts.strftime('%Y-%m-%d-%H-%M-%S')}"
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.clicks import CLICK_ACTION
 from basketry.runtime import scratch_path
+from basketry.sources.files import exists
 from basketry.sources.readers import stream_source, table_path
 from basketry.streaming.sessions import run_to_end, session_stream
 
@@ -70,4 +71,6 @@ def streaming_daily_funnel(spark: SparkSession, data_dir: str, work_dir: str | N
     writer = stream.writeStream.foreachBatch(lambda batch, _: take_in(batch, f"{work}/sessions", f"{work}/days"))
     run_to_end(writer.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     columns = "session_date date, sessions bigint, clicked bigint, carted bigint, ordered bigint"
+    if not exists(spark, f"{work}/days"):  # no session has arrived yet
+        return spark.createDataFrame([], columns)
     return spark.read.schema(columns).parquet(f"{work}/days").select("session_date", "sessions", *STAGES)

@@ -8,7 +8,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from basketry.sources import readers, sinks
+from basketry.operators import clicks
+from basketry.plans import bestsellers
+from basketry.sources import buckets, files, readers, sinks
+from basketry.streaming import funnel
+from tests.compare import normalise
+from tests.conftest import data_dir
+from tests.test_plans import executed_plan
 
 
 def test_publish_keeps_dated_copies_and_replaces_the_live_result(spark, scratch):
@@ -79,3 +85,51 @@ def test_runs_in_the_same_second_keep_their_own_dated_copies(spark, scratch):
     assert a.dated != b.dated and b.dated.endswith("y_2018-06-01-12-00-01")
     assert [r.k for r in held.collect()] == [1]
     assert [r.k for r in spark.read.parquet(b.live).collect()] == [2]
+
+
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_run_that_stops_while_replacing_leaves_a_readable_result(spark, scratch, monkeypatch, moves):
+    path, done, move = os.path.join(scratch, "live"), [], files._move
+    sinks.publish(spark.createDataFrame([(1,)], "k int"), path)
+
+    def stop_after(*args):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(args)
+        return move(*args)
+
+    monkeypatch.setattr(files, "_move", stop_after)
+    with pytest.raises(KeyboardInterrupt):
+        sinks.publish(spark.createDataFrame([(2,)], "k int"), path)
+    monkeypatch.undo()
+    assert os.path.exists(path) == (moves == 0)
+    assert [r.k for r in sinks.read_published(spark, path).collect()] == [1 + moves]
+    sinks.publish(spark.createDataFrame([(3,)], "k int"), path)
+    assert [r.k for r in sinks.read_published(spark, path).collect()] == [3]
+
+
+def test_joins_of_bucketed_orders_move_no_rows(spark, scratch):
+    source = data_dir("sf0.01")
+    for name in ("departments", "product_groups", "products", "shop_users"):
+        readers.read_table(spark, source, name).write.parquet(f"{scratch}/{name}.parquet")
+    for name in buckets.KEYS:
+        buckets.store_in_buckets(readers.read_table(spark, source, name), scratch, name, 4)
+        with pytest.raises(FileExistsError):
+            buckets.store_in_buckets(readers.read_table(spark, source, name), scratch, name, 4)
+
+    def bought(folder):
+        return clicks.user_order_products(*(readers.read_table(spark, folder, n) for n in ("shop_orders", "order_lines")), "2018-01-01")
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed_plan(bought(scratch))
+        assert "SortMergeJoin" in plan and "Exchange" not in plan and "Exchange" in executed_plan(bought(source))
+        assert normalise(bought(scratch).collect()) == normalise(bought(source).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert normalise(bestsellers.enrich_order_lines(spark, scratch).collect()) == normalise(bestsellers.enrich_order_lines(spark, source).collect())
+
+
+def test_the_funnel_of_no_sessions_is_empty(spark, scratch):
+    readers.read_table(spark, data_dir("sf0.001"), "web_sessions").limit(0).write.parquet(f"{scratch}/web_sessions.parquet")
+    assert funnel.streaming_daily_funnel(spark, scratch, f"{scratch}/work").count() == 0
