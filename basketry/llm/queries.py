@@ -45,7 +45,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes of every document that lie in passages found elsewhere too, and a digest of the rest."""
+    """Every document without the passages found elsewhere too, how many bytes those have, and a digest of the rest."""
     return repeated_passages.without_repeats(_table(spark, folder, "documents"))
 
 

@@ -16,9 +16,9 @@ Anchor strings in more than GROUP places would gather too much in one task.
 There the passages around them are counted by hash instead, which combines on
 the way, and gives the same places.
 
-NULL and empty texts, and texts under LENGTH bytes, have nothing to remove.
-Equal texts are worked on once. Documents with one id must have one text.
-Other columns do not matter.
+NULL and empty texts, and texts under LENGTH bytes, have nothing to remove, and
+documents with a NULL id are left as they are. Equal texts are worked on once.
+Documents with one id must have one text. Other columns do not matter.
 """
 
 from __future__ import annotations
@@ -191,9 +191,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     merged.append(list(span))
             edges = [0, *(x for span in merged for x in span), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            out.append((len(text) - len(kept), len(merged), hashlib.sha256(kept).hexdigest()))
-        columns = [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_removed", "n_spans", "kept_sha256"])
+            # Passages are bytes, so an end can fall inside a character; what is left of it isn't text.
+            out.append((len(text) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+        columns = [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string(), pa.string()))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def repeated_stretches(texts: DataFrame, group: int = GROUP) -> tuple[DataFrame, DataFrame]:
@@ -211,27 +212,26 @@ def repeated_stretches(texts: DataFrame, group: int = GROUP) -> tuple[DataFrame,
 
 
 def without_repeats(docs: DataFrame, group: int = GROUP) -> DataFrame:
-    """What is left of every document once all repeated passages are removed, as sizes and a digest."""
+    """Every document's ``text`` without repeated passages, with the bytes before, those removed, and a digest of the rest."""
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = whole.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
-    sizes = cut_lineage(sizes, "text-digests")
-    equal = sizes.filter(F.col("n_bytes") >= LENGTH).groupBy("sha256").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    n_bytes, sha256 = F.octet_length("text").cast("long"), F.sha2("text", 256)
+    sizes = cut_lineage(whole.filter(n_bytes >= LENGTH).select("doc_id", n_bytes.alias("n_bytes"), sha256.alias("sha256")), "text-digests")
+    equal = sizes.groupBy("sha256").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     equal = cut_lineage(equal, "equal-texts")
     texts = whole.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     stretches, held = repeated_stretches(texts, group)
     spans = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = held.select("doc_id", "text").join(spans, "doc_id").mapInArrow(
-        _remove, "doc_id long, n_removed long, n_spans long, kept_sha256 string"
+        _remove, "doc_id long, n_removed long, n_spans long, kept_sha256 string, kept string"
     )
-    copied = F.coalesce(F.col("copies") > 1, F.lit(False))
-    return (
-        sizes.join(equal, "sha256", "left")
-        .join(cut, "doc_id", "left")
-        .select(
-            "doc_id",
-            "n_bytes",
-            F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-            F.when(copied, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-            F.when(copied, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"),
-        )
+    nothing_left = F.lit(1).cast("long").alias("n_spans"), F.sha2(F.lit(""), 256).alias("kept_sha256"), F.lit("").alias("kept")
+    copied = sizes.join(equal.filter("copies > 1"), "sha256").select("doc_id", F.col("n_bytes").alias("n_removed"), *nothing_left)
+    changed = copied.unionByName(cut.join(copied, "doc_id", "left_anti")).dropDuplicates(["doc_id"])
+    return whole.join(changed, "doc_id", "left").select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("kept_sha256", sha256).alias("kept_sha256"),
+        F.coalesce("kept", "text").alias("text"),
     )

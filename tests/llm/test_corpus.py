@@ -141,12 +141,19 @@ def test_repeated_passages_are_removed_byte_for_byte(docs, nothing, group):
             if seen[t[i : i + length]] > 1:
                 gone[i : i + length] = True
         kept = bytes(np.frombuffer(t, np.uint8)[~gone])
-        expected[doc_id] = (len(t), int(gone.sum()), int(np.diff(np.append(0, gone.astype(int))).clip(0).sum()), hashlib.sha256(kept).hexdigest())
+        expected[doc_id] = (len(t), int(gone.sum()), int(np.diff(np.append(0, gone.astype(int))).clip(0).sum()), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))
     got = {r[0]: tuple(r)[1:] for r in repeated_passages.without_repeats(docs, group).collect()}
     assert got == expected and any(e[1] for e in expected.values())
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def test_repeated_rows_and_missing_ids_give_one_result_each(spark):
+    text = sentence(9, 200)
+    rows = [(1, text), (1, text), (2, "short"), (2, "short"), (None, text), (3, sentence(10, 200))]
+    got = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, "" if i == 1 else t) for i, t in rows)
+
+
 def test_prefix_intervals_of_a_suffix_array():
     text = "banana"
     order = sorted(range(6), key=lambda i: text[i:])
