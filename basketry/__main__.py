@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from basketry.plans import backtest, bestsellers, clicks, coverage, histories, households, order_lines, product_pages, sales_files
+from basketry.plans import backtest, bestsellers, clicks, coverage, histories, households, order_lines, product_pages, sales_files, visits
 from basketry.runtime import OUTPUT_DIR_CONF, apply_scale_conf
 from basketry.sources import sinks
-from basketry.streaming import funnel
+from basketry.streaming import carts, funnel
 from basketry.streaming import sessions as streaming
 
 def _is_job(fn) -> bool:
@@ -30,7 +30,7 @@ def _is_job(fn) -> bool:
 
 JOBS = {
     name: fn
-    for module in (backtest, bestsellers, clicks, coverage, histories, households, order_lines, product_pages, sales_files)
+    for module in (backtest, bestsellers, clicks, coverage, histories, households, order_lines, product_pages, sales_files, visits)
     for name, fn in vars(module).items()
     if not name.startswith("_") and inspect.isfunction(fn) and fn.__module__ == module.__name__ and _is_job(fn)
 }
@@ -40,10 +40,11 @@ JOBS.update(
     streaming_order_lines_ingest=streaming.streaming_order_lines_ingest,
     streaming_click_recommendations=streaming.streaming_click_recommendations,
     streaming_daily_funnel=funnel.streaming_daily_funnel,
+    streaming_abandoned_carts=carts.streaming_abandoned_carts,
 )
 PUBLISHING = {"bestseller_matrix", "click_recommendations", "instore_favourites", "user_profiles",
               "merged_sales_history", "order_line_rejects", "streaming_click_recommendations",
-              "bought_together", "homepage_feed", "list_attribution", "sales_files_load"}
+              "bought_together", "homepage_feed", "list_attribution", "sales_files_load", "trending_products"}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -21,7 +21,7 @@ CLICK_ACTION = "Product Click"
 HIT_COLUMNS = ["session_date", "visitor_id", "visit_number", "transaction_id", "action", "label", "product_id"]
 
 
-def _hit_fields(sessions: DataFrame, fields: dict[str, str], keep: list[str]) -> DataFrame:
+def hit_fields(sessions: DataFrame, fields: dict[str, str], keep: list[str]) -> DataFrame:
     """One row per hit carrying only the named hit fields.
 
     The fields are first taken from the hit array as arrays of leaves
@@ -36,7 +36,7 @@ def _hit_fields(sessions: DataFrame, fields: dict[str, str], keep: list[str]) ->
 
 def session_hits(sessions: DataFrame) -> DataFrame:
     """One row per hit and product; a hit without products gives one row with a NULL product."""
-    hits = _hit_fields(
+    hits = hit_fields(
         sessions,
         {"transaction_id": "transaction.id", "action": "event.action", "label": "event.label", "products": "products"},
         ["session_date", "visitor_id", "visit_number"],
@@ -52,7 +52,7 @@ def visitor_product_clicks(sessions: DataFrame, action: str = CLICK_ACTION) -> D
     count is aggregated partially on the map side, so a crawler visitor with a
     large share of all hits is pre-reduced before the shuffle.
     """
-    hits = _hit_fields(sessions, {"action": "event.action", "products": "products"}, ["visitor_id"])
+    hits = hit_fields(sessions, {"action": "event.action", "products": "products"}, ["visitor_id"])
     clicks = hits.where(F.col("action") == action).select("visitor_id", F.explode("products").alias("p"))
     return (
         clicks.where(F.col("p.product_id").isNotNull())
@@ -137,7 +137,7 @@ def credited_lists(sessions: DataFrame, lines: DataFrame, days: int = 30) -> Dat
     order of time and read once, so no click is paired with every later purchase;
     only clicks on something the visitor bought get that far.
     """
-    hits = _hit_fields(
+    hits = hit_fields(
         sessions,
         {"time": "hit_time", "tx": "transaction.id", "action": "event.action", "label": "event.label", "products": "products"},
         ["visitor_id"],

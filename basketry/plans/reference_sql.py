@@ -597,3 +597,51 @@ SELECT session_date, count(*) AS sessions,
        count(*) FILTER (len(list_filter(hits, lambda h: h.transaction.id IS NOT NULL)) > 0) AS ordered
 FROM visits GROUP BY session_date
 """
+
+PRODUCT_FUNNEL = """
+WITH hits AS (
+  SELECT session_date, visitor_id, visit_number, visit_start, unnest(hits) AS h FROM web_sessions),
+named AS (
+  SELECT *, unnest(h.products).product_id AS product_id FROM hits WHERE h.event.action IN ('Product Click', 'Add to Cart')),
+clicks AS (SELECT * FROM named WHERE h.event.action = 'Product Click' AND h.hit_number IS NOT NULL AND product_id IS NOT NULL),
+carts AS (
+  SELECT DISTINCT n.* FROM named n JOIN clicks c USING (session_date, visitor_id, visit_number, visit_start, product_id)
+  WHERE n.h.event.action = 'Add to Cart' AND n.h.hit_number > c.h.hit_number),
+orders AS (
+  SELECT DISTINCT c.* FROM carts c JOIN hits o USING (session_date, visitor_id, visit_number, visit_start)
+  JOIN order_lines l ON CAST(l.order_id AS VARCHAR) = o.h.transaction.id AND l.product_id = c.product_id
+  WHERE o.h.hit_number > c.h.hit_number),
+steps AS (
+  SELECT 1 AS step, * FROM clicks UNION ALL SELECT 2, * FROM carts UNION ALL SELECT 3, * FROM orders),
+visits AS (
+  SELECT product_id, session_date, visitor_id, visit_number, visit_start, max(step) AS step FROM steps GROUP BY ALL)
+SELECT product_id, count(*) AS clicked, count(*) FILTER (step > 1) AS carted, count(*) FILTER (step > 2) AS ordered
+FROM visits GROUP BY product_id
+"""
+
+TRENDING_PRODUCTS = """
+WITH clicks AS (
+  SELECT DISTINCT session_date AS day, visitor_id, unnest(h.products).product_id AS product_id
+  FROM (SELECT session_date, visitor_id, unnest(hits) AS h FROM web_sessions) WHERE h.event.action = 'Product Click'),
+days AS (
+  SELECT DISTINCT session_date AS day FROM web_sessions WHERE session_date >= (SELECT min(session_date) + 13 FROM web_sessions)),
+counted AS (
+  SELECT d.day, product_id, count(DISTINCT visitor_id) FILTER (c.day > d.day - 7) AS visitors,
+         count(DISTINCT visitor_id) FILTER (c.day <= d.day - 7) AS visitors_before
+  FROM days d JOIN clicks c ON c.day > d.day - 14 AND c.day <= d.day WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY visitors - visitors_before DESC, product_id) AS INT) AS rank,
+       product_id, visitors, visitors_before
+FROM counted WHERE visitors > visitors_before QUALIFY rank <= 20
+"""
+
+ABANDONED_CARTS = """
+WITH hits AS (SELECT visitor_id, unnest(hits) AS h FROM web_sessions),
+changes AS (
+  SELECT DISTINCT visitor_id, h.event.action AS action, h.hit_time AS moment, unnest(h.products).product_id AS product_id
+  FROM hits WHERE h.event.action IN ('Add to Cart', 'Remove from Cart') AND h.hit_time IS NOT NULL)
+SELECT visitor_id, product_id, moment AS carted_at FROM changes a
+WHERE action = 'Add to Cart' AND product_id IS NOT NULL
+  AND NOT EXISTS (FROM changes c WHERE c.visitor_id = a.visitor_id AND c.product_id = a.product_id AND c.moment > a.moment AND c.moment <= a.moment + INTERVAL 24 HOURS)
+  AND NOT EXISTS (FROM hits o WHERE o.visitor_id = a.visitor_id AND o.h.transaction.id IS NOT NULL
+                  AND o.h.hit_time > a.moment AND o.h.hit_time <= a.moment + INTERVAL 24 HOURS)
+"""

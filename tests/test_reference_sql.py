@@ -2,9 +2,9 @@
 
 import pytest
 
-from basketry.plans import bestsellers, clicks, coverage, histories, order_lines, product_pages
+from basketry.plans import bestsellers, clicks, coverage, histories, order_lines, product_pages, visits
 from basketry.plans import reference_sql as ref
-from basketry.streaming import funnel
+from basketry.streaming import carts, funnel
 from basketry.streaming import sessions as streaming
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -50,6 +50,7 @@ CASES = [
     ("high_variety_ratings", histories.high_variety_ratings, ref.HIGH_VARIETY_RATINGS),
     ("user_index", histories.user_index, ref.USER_INDEX),
     ("item_index", histories.item_index, ref.ITEM_INDEX),
+    ("product_funnel", visits.product_funnel, ref.PRODUCT_FUNNEL),
     ("join_coverage", coverage.join_coverage, ref.JOIN_COVERAGE),
 ]
 
@@ -69,6 +70,8 @@ PUBLISHING = [
     ("homepage_feed", product_pages.homepage_feed, ref.HOMEPAGE_FEED),
     ("list_attribution", clicks.list_attribution, ref.LIST_ATTRIBUTION),
     ("streaming_daily_funnel", funnel.streaming_daily_funnel, ref.DAILY_FUNNEL),
+    ("streaming_abandoned_carts", carts.streaming_abandoned_carts, ref.ABANDONED_CARTS),
+    ("trending_products", visits.trending_products, ref.TRENDING_PRODUCTS),
 ]
 
 

@@ -148,3 +148,42 @@ def test_a_delivery_searches_only_its_own_months(spark, scratch):
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*booking_month", plan)
     assert month.count() == again.distinct().where("txn_time IS NULL OR date_trunc('month', txn_time) = '2018-03-01'").count()
+
+
+def test_carts_are_taken_back_by_late_orders(spark, scratch):
+    from basketry.streaming.carts import streaming_abandoned_carts
+
+    # Made-up visits for the test.
+    def visit(visitor, *hits):
+        rows = [(i, dt.datetime(2018, 5, d, h), (tx,) if tx else None, (action, None), [(p,)] if p else None) for i, (d, h, action, p, tx) in enumerate(hits)]
+        return dt.date(2018, 5, hits[0][0]), visitor, 1, dt.datetime(2018, 5, hits[0][0]), rows
+
+    source, work = os.path.join(scratch, "web_sessions.parquet"), os.path.join(scratch, "work")
+
+    def deliver(*visits):
+        spark.createDataFrame(list(visits), schemas.WEB_SESSIONS).coalesce(1).write.mode("append").parquet(source)
+        return {(r.visitor_id, r.product_id, r.carted_at.day) for r in streaming_abandoned_carts(spark, scratch, work).collect()}
+
+    add, remove = "Add to Cart", "Remove from Cart"
+    first = visit("a", (1, 23, add, "p", None), (2, 1, add, "q", None)), visit("b", (3, 5, add, "p", None))
+    assert deliver(*first) == {("a", "p", 1), ("a", "q", 2), ("b", "p", 3)}
+    assert deliver(visit("b", (4, 5, None, None, "77")), visit("b", (9, 1, add, "p", None))) == {("a", "p", 1), ("a", "q", 2), ("b", "p", 9)}
+    assert deliver(visit("a", (2, 2, remove, "q", None)), *first) == {("a", "p", 1), ("b", "p", 9)}
+    assert deliver(visit("a", (2, 0, None, None, "78"))) == {("b", "p", 9)}
+
+
+def test_trends_of_new_days_follow_from_kept_summaries(spark, scratch):
+    from basketry.plans.visits import trending_products
+
+    sessions = spark.read.schema(schemas.WEB_SESSIONS).parquet(os.path.join(data_dir("sf0.001"), "web_sessions.parquet"))
+    sessions = sessions.where("session_date < DATE'2018-02-01'").cache()
+    for part, condition in (("old", "session_date <= DATE'2018-01-20'"), ("new", "session_date > DATE'2018-01-12'"), ("all", "true")):
+        sessions.where(condition).write.parquet(os.path.join(scratch, part, "web_sessions.parquet"))
+
+    def lists(part, state):
+        return sorted(map(tuple, trending_products(spark, os.path.join(scratch, part), os.path.join(scratch, state), scratch).collect()))
+
+    whole, before = lists("all", "once"), lists("old", "kept")
+    assert before == [r for r in whole if r[0] <= dt.date(2018, 1, 20)] and len(whole) > len(before) > 0
+    assert lists("new", "kept") == whole  # sessions of kept days are gone or there, and aren't read
+    assert lists("new", "kept") == whole
