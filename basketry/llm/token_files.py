@@ -13,16 +13,19 @@ All ids of a block have one width, so NumPy unpacks any stretch of them at once.
 :class:`TokenFile` reads a document, or a part of one, from a mapped file without
 touching the rest.
 
-Documents are encoded first and sorted by id afterwards, so that only packed ids
-are shuffled. Spark's own writer stores the files, on any file system it knows,
-and leaves none of a failed task's. NULL and empty texts have the end id alone.
+Documents are sorted by id first, and each task then encodes its part of them into
+files, so that ids are written once and never moved. Spark's own writer stores
+the files, on any file system it knows, and leaves none of a failed task's. NULL
+and empty texts have the end id alone.
 NULL document ids come first and read back as NULL. Rows with one id keep no
 particular order. Only ``doc_id`` and ``text`` are read.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -32,11 +35,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.words import text_runs
 from basketry.runtime import cut_lineage
 
 END_ID = 2
-FILE_BYTES = 1 << 25  # of packed ids in a file, unless one document has more
+FILE_BYTES = 1 << 25  # of text for a task, and of packed ids in a file, unless one document has more
+KNOWN_PIECES = 300_000  # whose ids a process remembers
 MAGIC = 0x31534449  # "IDS1"
 HEADER = 8
 UNPACK_IDS = 1 << 16  # ids unpacked at once take 32 times their number in bytes
@@ -101,23 +104,48 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-def _encoder(tokenizer_path: str, end_id: int):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
-        bits = id_bits(max(tokenizer.get_vocab_size(), end_id + 1))
-        for batch in batches:
-            for first, texts in text_runs(batch.column("text")):
-                found = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-                ids = [np.array([*e.ids, end_id], dtype=np.uint32) for e in found]
-                columns = [
-                    batch.column("doc_id").slice(first, len(texts)).cast(pa.int64()),
-                    pa.array([len(i) for i in ids], pa.int64()),
-                    pa.array([bits] * len(ids), pa.int32()),
-                    pa.array([pack(i, bits) for i in ids], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "bits", "block"])
+class Encoder:
+    """Encodes texts, and each piece of them once as long as it is remembered.
+
+    A byte-level tokenizer never joins a space that a printable ASCII character
+    follows with what stands before it. Texts fall into pieces there, mostly
+    words, whose ids make up those of the text. Pieces that aren't known yet are
+    encoded together, as one text. Its tokens have as many characters in the
+    vocabulary as bytes, which tells where each piece ends. Other tokenizers get
+    whole texts.
+    """
 
-    return encode
+    _PIECES = re.compile("(?= [!-~])")
+
+    def __init__(self, path: str, end_id: int):
+        self.tokenizer, self.end = _tokenizer(path), np.array([end_id], dtype="<u4").tobytes()
+        self.bits = id_bits(max(self.tokenizer.get_vocab_size(), end_id + 1))
+        parts = json.loads(self.tokenizer.to_str())
+        splitter = parts["pre_tokenizer"] or {}
+        bare = not parts["normalizer"] and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in parts["added_tokens"])
+        self.splits = bare and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+        self.known: dict[str, bytes] = {}
+        self.lengths = np.zeros(2**self.bits, dtype=np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.lengths[number] = len(token)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def ids(self, text: str) -> np.ndarray:
+        """Ids of the text and the end id."""
+        if not self.splits:
+            return np.frombuffer(self._encode(text).tobytes() + self.end, dtype="<u4")
+        first, *pieces = self._PIECES.split(text)
+        if len(self.known) > KNOWN_PIECES:
+            self.known = {}
+        new = [p for p in set(pieces) if p not in self.known]
+        found = self._encode("".join([first, *new]))
+        ends = np.cumsum([len(p.encode()) for p in (first, *new)])
+        cuts = (4 * np.searchsorted(np.cumsum(self.lengths[found]), ends, side="right")).tolist()
+        raw = found.tobytes()
+        self.known.update(zip(new, (raw[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        return np.frombuffer(b"".join([raw[: cuts[0]], *map(self.known.__getitem__, pieces), self.end]), dtype="<u4")
 
 
 def _file(documents: list[tuple], partition: int, position: int) -> bytes:
@@ -128,23 +156,30 @@ def _file(documents: list[tuple], partition: int, position: int) -> bytes:
     return np.array(numbers, dtype="<i8").tobytes() + b"".join(d[3] for d in documents)
 
 
-def _gatherer(file_bytes: int):
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Join the sorted documents of a partition into files."""
+def _file_writer(tokenizer_path: str, end_id: int, file_bytes: int):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Encode the sorted documents of a partition and join them into files."""
         from pyspark import TaskContext
 
-        partition, position, held, size = TaskContext.get().partitionId(), 0, [], 0
+        encoder, partition = Encoder(tokenizer_path, end_id), TaskContext.get().partitionId()
+        position, held, size = 0, [], 0
+
+        def file() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([_file(held, partition, position)], pa.binary())], ["content"])
+
         for batch in batches:
-            for document in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and size + len(document[3]) > file_bytes:
-                    yield pa.RecordBatch.from_arrays([pa.array([_file(held, partition, position)], pa.binary())], ["content"])
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                ids = encoder.ids(text.as_py() or "")
+                block = pack(ids, encoder.bits)
+                if held and size + len(block) > file_bytes:
+                    yield file()
                     position, held, size = position + 1, [], 0
-                held.append(document)
-                size += len(document[3])
+                held.append((doc_id, len(ids), encoder.bits, block))
+                size += len(block)
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array([_file(held, partition, position)], pa.binary())], ["content"])
+            yield file()
 
-    return gather
+    return write
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID, file_bytes: int = FILE_BYTES) -> None:
@@ -152,12 +187,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
 
     ``tokenizer_path`` is a file of the tokenizers library that every executor can read.
     """
-    schema = "doc_id long, n_tokens long, bits int, block binary"
-    encoded = cut_lineage(docs.select("doc_id", "text").mapInArrow(_encoder(tokenizer_path, end_id), schema), "encoded")
-    total = encoded.agg(F.sum(F.octet_length("block"))).first()[0] or 0
-    placed = encoded.repartitionByRange(total // file_bytes + 1, "doc_id").sortWithinPartitions("doc_id")
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(total // file_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    placed = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     # The text writer stores a string's bytes as they are, and a line feed after each: one row is one file.
-    files = placed.mapInArrow(_gatherer(file_bytes), "content binary").select(F.col("content").cast("string"))
+    files = placed.mapInArrow(_file_writer(tokenizer_path, end_id, file_bytes), "content binary").select(F.col("content").cast("string"))
     files.write.option("maxRecordsPerFile", 1).text(path)
 
 

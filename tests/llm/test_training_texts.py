@@ -141,6 +141,17 @@ def test_tokens_come_back_from_files(spark, docs, nothing, tokenizer_path, scrat
     assert token_files.read_tokens(spark, f"{scratch}/none").count() == 0
 
 
+def test_pieces_encode_like_whole_texts(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_PIECES", 300)
+    encoder, rng = token_files.Encoder(tokenizer_path, token_files.END_ID), np.random.default_rng(3)
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "\u3000", "a", "Word", "it's", "'s", "12", "#!", "é", "日本", "<|endoftext|>", "_", "\u0301", "𝔘"]
+    assert encoder.splits
+    for _ in range(3000):
+        text = "".join(rng.choice(parts, rng.integers(0, 12)))
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text).tolist() == [*whole, token_files.END_ID], repr(text)
+
+
 def test_a_file_gives_parts_of_documents(spark, tokenizer_path, scratch):
     from tokenizers import Tokenizer
 
