@@ -51,6 +51,41 @@ def bought_together(
     return spark.read.parquet(published.dated)
 
 
+def suggested(clicks_by_visitor: DataFrame, similar: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products in stock that were most often bought with what each visitor clicked, without the clicked ones.
+
+    A companion earns the clicks times its similarity in millionths, rounded
+    from the exact fraction. Each clicked product adds at most as many rows as it
+    has companions, and a visitor's rows are summed before they are ranked.
+    """
+    # Counts below 2^50 come back exactly from the quotient.
+    either = F.round(F.col("together") / F.col("similarity")).cast("long")
+    points = similar.withColumn("either", either).select("product_id", "other_id", F.expr("(2000000 * together + either) div (2 * either)").alias("points"))
+    scored = (
+        clicks_by_visitor.join(points, "product_id")
+        .groupBy("visitor_id", F.col("other_id").alias("product_id"))
+        .agg(F.sum(F.col("clicks") * F.col("points")).alias("score"))
+    )
+    stocked = products.where(F.col("stock") >= MIN_STOCK).select("product_id")
+    fresh = scored.join(stocked, "product_id", "left_semi").join(clicks_by_visitor, ["visitor_id", "product_id"], "left_anti")
+    return ranked(fresh, ["visitor_id"], [F.col("score").desc(), F.col("product_id").asc()], k).select("visitor_id", "rank", "product_id", "score")
+
+
+def visitor_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = clicks.SINCE,
+    end: str = clicks.AS_OF,
+    publish_root: str | None = None,
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Job: publish ten products for every web visitor with clicks, known to the shop or not (``visitors``)."""
+    clicked = cut_lineage(clicks.visitor_product_clicks(spark, data_dir, start, end), "visitor-clicks")
+    lists = suggested(clicked, companions(read_table(spark, data_dir, "order_lines")), read_table(spark, data_dir, "products"))
+    published = sinks.publish_with_backup(lists, "visitors", publish_root or output_root(spark), run_ts=run_ts)
+    return spark.read.parquet(published.dated)
+
+
 def feed(users: DataFrame, suggestions: DataFrame, report: DataFrame, products: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
     """One product list per user: own click suggestions first, then the best sellers of the user's segment.
 

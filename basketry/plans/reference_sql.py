@@ -516,6 +516,17 @@ SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarit
 FROM scored QUALIFY rank <= 10
 """
 
+VISITOR_RECOMMENDATIONS = f"""
+WITH clicked AS ({VISITOR_PRODUCT_CLICKS}), together AS ({BOUGHT_TOGETHER}),
+points AS (SELECT *, round(together / similarity)::BIGINT AS either FROM together),
+scored AS (SELECT visitor_id, other_id AS product_id, sum(clicks * ((2000000 * together + either) // (2 * either)))::BIGINT AS score
+           FROM clicked JOIN points USING (product_id) GROUP BY ALL)
+SELECT visitor_id, row_number() OVER (PARTITION BY visitor_id ORDER BY score DESC, product_id)::INT AS rank, product_id, score
+FROM scored WHERE product_id IN (SELECT product_id FROM products WHERE stock >= 3)
+  AND (visitor_id, product_id) NOT IN (SELECT (visitor_id, product_id) FROM clicked)
+QUALIFY rank <= 10
+"""
+
 HOMEPAGE_FEED = f"""
 WITH report AS ({SEGMENT_REPORT}), scores AS ({CLICK_SCORES}), people AS ({USER_DEMOGRAPHICS}),
 named AS (

@@ -67,6 +67,7 @@ PUBLISHING = [
     ("streaming_visitor_transactions", streaming.streaming_visitor_transactions, ref.STREAMING_VISITOR_TRANSACTIONS),
     ("streaming_click_recommendations", streaming.streaming_click_recommendations, ref.STREAMING_CLICK_RECOMMENDATIONS),
     ("bought_together", product_pages.bought_together, ref.BOUGHT_TOGETHER),
+    ("visitor_recommendations", product_pages.visitor_recommendations, ref.VISITOR_RECOMMENDATIONS),
     ("homepage_feed", product_pages.homepage_feed, ref.HOMEPAGE_FEED),
     ("list_attribution", clicks.list_attribution, ref.LIST_ATTRIBUTION),
     ("streaming_daily_funnel", funnel.streaming_daily_funnel, ref.DAILY_FUNNEL),
