@@ -6,7 +6,8 @@ shards are added, so a rebalance moves whole slots and leaves the rest alone.
 
 NULL and empty texts count as no bytes. Rows that agree in id and text share a
 slot. An empty table gives an empty result. Columns of the input other than
-``doc_id`` and ``text`` are ignored by the map and kept by :func:`add_shards`.
+``doc_id`` and ``text`` are ignored by the map and kept by :func:`add_shards`,
+apart from one named ``shard``, which is replaced.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.runtime import cut_lineage, scratch_path
+from basketry.sources.files import complete_folders
 
 SLOTS = 4096
 ROW_BYTES = 8  # what a record takes besides its text
@@ -87,23 +89,39 @@ def assign_slots(totals: DataFrame, shards: int, current: DataFrame | None = Non
     )
 
 
-def save_map(slot_map: DataFrame, folder: str, version: int) -> DataFrame:
-    """Store a version of the map below ``folder`` and read it back; an existing version is never replaced."""
-    path = f"{folder}/version={version}"
-    slot_map.coalesce(1).write.parquet(path)
-    return slot_map.sparkSession.read.parquet(path)
+def edit_map(totals: DataFrame, shards: int, folder: str) -> DataFrame:
+    """Adapt the newest map in ``folder`` to the slots' present bytes and the number of shards, and store it as the next version.
+
+    Earlier versions stay as they are. Slots that hold nothing at present keep
+    their shard, and without an earlier version all slots are placed anew.
+    """
+    spark = totals.sparkSession
+    versions = complete_folders(spark, folder, "version=")
+    current = spark.read.parquet(versions[max(versions)]) if versions else None
+    if current is not None:
+        unused = current.join(totals, "virtual_slot", "left_anti").select("virtual_slot", F.lit(0).alias("bytes"), F.lit(0).alias("rows"))
+        totals = totals.unionByName(unused)
+    path = f"{folder}/version={max(versions, default=0) + 1}"
+    assign_slots(totals, shards, current).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _map_folder(docs: DataFrame, slots: int, map_folder: str | None) -> str:
+    """Maps of different numbers of slots have nothing in common, so each has its own folder."""
+    return f"{map_folder or scratch_path(docs.sparkSession, 'shard-map')}/{slots}-slots"
 
 
 def add_shards(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
-    """``docs`` with the ``shard`` of every row; rows of all shards hold nearly equal bytes."""
-    slot_map = save_map(
-        assign_slots(slot_totals(docs.select(virtual_slot(slots).alias("virtual_slot"), record_bytes().alias("size"))), shards),
-        map_folder or scratch_path(docs.sparkSession, "shard-map"),
-        1,
-    )
+    """``docs`` with the ``shard`` of every row; rows of all shards hold nearly equal bytes.
+
+    With a ``map_folder``, the map kept there is edited, so that most rows stay
+    in the shard they had in the last run.
+    """
+    totals = slot_totals(docs.select(virtual_slot(slots).alias("virtual_slot"), record_bytes().alias("size")))
+    slot_map = edit_map(cut_lineage(totals, "slots"), shards, _map_folder(docs, slots, map_folder))
+    keyed = docs.drop("shard").select(F.struct("*").alias("row"), virtual_slot(slots).alias("virtual_slot"))
     # At most ``slots`` rows of two integers, so the broadcast is bounded.
-    keyed = docs.drop("virtual_slot", "shard").withColumn("virtual_slot", virtual_slot(slots))
-    return keyed.join(F.broadcast(slot_map), "virtual_slot").drop("virtual_slot")
+    return keyed.join(F.broadcast(slot_map), "virtual_slot").select("row.*", "shard")
 
 
 def shard_positions(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
@@ -117,7 +135,7 @@ def shard_positions(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder
         "records",
     )
     totals = cut_lineage(slot_totals(records), "slots")
-    slot_map = save_map(assign_slots(totals, shards), map_folder or scratch_path(docs.sparkSession, "shard-map"), 1)
+    slot_map = edit_map(totals, shards, _map_folder(docs, slots, map_folder))
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.join(slot_map, "virtual_slot").select(
         "virtual_slot", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")
