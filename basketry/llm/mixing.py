@@ -27,7 +27,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_PASSES = 2
 LEAST_QUALITY = 0.01
-ROWS_PER_RANGE = 10_000
+ROWS_PER_RANGE = 40_000
 
 
 def text_quality() -> Column:
@@ -41,6 +41,16 @@ def exponential_key(quality: Column, seed: int) -> Column:
     return -F.log(uniform) / F.greatest(F.coalesce(quality, F.lit(LEAST_QUALITY)), F.lit(LEAST_QUALITY))
 
 
+def key_range(key: Column, ranges: Column | int) -> Column:
+    """Number of the key's range, in the order of keys.
+
+    Quality weights only shift the logarithm of an exponential key, and its
+    density never exceeds 1/e. So whatever the weights are, none of these
+    ranges is expected to hold more than one document in e * ``ranges``.
+    """
+    return F.floor(F.log(key) * ranges)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_PASSES) -> DataFrame:
     """Target words of each source, from rows of ``source`` and ``size``.
 
@@ -79,7 +89,7 @@ def plan_mix(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """
     ranges = F.greatest(F.lit(1024), F.floor(F.count("*") / ROWS_PER_RANGE))
     ranged = sizes.join(F.broadcast(sizes.agg(ranges.alias("ranges"))), how="cross").withColumn(
-        "range", F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges"))
+        "range", key_range(F.col("key"), F.col("ranges"))
     )
     passes = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
     budgets = targets.withColumn("passes", passes).withColumn("budget", F.col("target") - F.col("passes") * F.col("source_size"))
