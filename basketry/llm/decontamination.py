@@ -24,8 +24,6 @@ from basketry.runtime import cut_lineage
 WINDOW = 8  # words; items with fewer are looked up by windows of their own length
 COVERAGE = 0.6
 CONSISTENCY = 0.9
-# A benchmark up to this many characters is broadcast (its windows take about 20 bytes a word).
-BROADCAST_CHARS = 64_000_000
 
 UNITS = (
     "mm cm m km in ft yd mi inches feet miles meters metres kilometers kilometres mg g kg lb lbs oz grams kilograms pounds ounces "
@@ -74,30 +72,36 @@ def item_windows(items: DataFrame) -> DataFrame:
 
 
 def document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """``place`` and ``hash`` of the windows of every document, for each of ``widths``."""
-    split = docs.select("doc_id", "text", words(template(F.col("text"))).alias("tokens"))
+    """``place`` and ``hash`` of the windows of every document, for each of ``widths``; texts are named by their hash."""
+    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", words(template(F.col("text"))).alias("tokens"))
     if min(widths, default=WINDOW) < WINDOW:
         split = split.withColumn("raw", words(F.lower("text")))
     else:
         split = split.withColumn("raw", F.col("tokens"))  # not looked at
     each = [F.coalesce(windows(F.col("tokens"), F.col("raw"), w), F.array().cast("array<struct<place:int,hash:bigint>>")) for w in widths]
     # The outer form keeps Spark from adding a filter on the array, which would work out every template twice.
-    exploded = split.select("doc_id", "text", F.concat(*each).alias("all")).select("doc_id", "text", F.explode_outer("all").alias("w"))
-    return exploded.select("doc_id", "text", "w.place", "w.hash")
+    exploded = split.select("doc_id", "text_hash", F.concat(*each).alias("all")).select("doc_id", "text_hash", F.explode_outer("all").alias("w"))
+    return exploded.select("doc_id", "text_hash", "w.place", "w.hash")
+
+
+def meetings(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents and items that share a template window, with the ``shifts`` between their places; no text takes part."""
+    width = F.least(F.size(words(F.col("text"))), F.lit(WINDOW))
+    widths = items.agg(F.collect_set(width).alias("widths")).first().widths
+    # Written out, so that Spark knows the size of the benchmark's windows and broadcasts them only if they are few.
+    places = cut_lineage(item_windows(items), "benchmark-windows")
+    met = document_windows(docs, sorted(widths) or [WINDOW]).join(places, "hash")
+    return met.groupBy("doc_id", "text_hash", "item_id").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
 
 
 def alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents and items that share a template window: the words of both and the ``shifts`` between them."""
     items = benchmark.select("item_id", "text").filter(F.size(words(F.col("text"))) > 0)
-    places = item_windows(items)
-    width = F.least(F.size(words(F.col("text"))), F.lit(WINDOW))
-    found = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars"), F.collect_set(width).alias("widths")).first()
-    if found.chars <= BROADCAST_CHARS:
-        places = F.broadcast(places)
-    met = document_windows(docs, sorted(found.widths) or [WINDOW]).join(places, "hash")
+    met = cut_lineage(meetings(docs, items), "meetings")
+    texts = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("hash"))
     return (
-        met.groupBy("doc_id", F.xxhash64("text").alias("text_hash"), "item_id")
-        .agg(F.first("text").alias("text"), F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
+        met.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+        .dropDuplicates(["doc_id", "text_hash", "item_id"])
         .join(items.withColumnRenamed("text", "item_text"), "item_id")
         .select(
             "doc_id",

@@ -1,11 +1,13 @@
 """Corpus operators against plain versions of themselves, on small rows with odd ones among them."""
 
 import hashlib
+import pathlib
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import decontamination, masked_scores, mixing, near_duplicates, quality, quoted_threads, repeated_passages, secrets, sharding, url_trust
 
@@ -251,6 +253,73 @@ def test_rebalancing_moves_few_slots(spark):
     assert len(second) == 700 and 70 <= len(moved) <= 110
 
 
+def test_a_kept_map_is_edited_and_moves_only_what_it_must(spark, nothing, scratch):
+    rows = [(i, "x" * (i % 90), i) for i in range(30_000)] + [(None, None, -1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, virtual_slot int")
+
+    def shards(n, docs=docs):
+        placed = sharding.add_shards(docs, n, map_folder=scratch)
+        assert placed.columns == ["doc_id", "text", "virtual_slot", "shard"]
+        return {r.virtual_slot: r.shard for r in placed.collect()}
+
+    first, again, more = shards(7), shards(7), shards(8)
+    assert len(first) == 30_001 and first == again
+    moved = [i for i in first if first[i] != more[i]]
+    assert 30_001 / 8 * 0.9 < len(moved) < 30_001 / 8 * 1.2
+    # Slots that are empty in one run keep their shard for the next.
+    shards(8, docs.limit(0))
+    assert shards(8) == more
+    assert sorted(p.name for p in pathlib.Path(scratch, "4096-slots").iterdir()) == [f"version={v}" for v in range(1, 6)]
+    assert set(shards(3).values()) == {0, 1, 2}
+
+
+@pytest.mark.parametrize("weight", [0.1, 1.0, 100.0])
+def test_key_ranges_stay_small_for_every_quality(spark, weight):
+    ids = spark.range(100_000).withColumnRenamed("id", "doc_id")
+    ranged = ids.select(mixing.key_range(mixing.exponential_key(F.lit(weight), 0), 100).alias("range"))
+    assert max(r["count"] for r in ranged.groupBy("range").count().collect()) < 100_000 / 100 / np.e * 1.3
+
+
+def test_source_targets_match_handing_out_again_and_again(spark):
+    sizes = {"a": 100, "b": 5000, "c": 10, "d": 900, "e": 0, None: 300}
+    weights = dict(zip(sizes, [3, 1, 2, 3, 1, 2]))
+    targets, open_, left = dict.fromkeys(sizes, 0.0), set(sizes), 1.5 * sum(sizes.values())
+    while left > 1e-9 and open_:
+        share, left = left / sum(weights[s] for s in open_), 0.0
+        for s in list(open_):
+            targets[s] += share * weights[s]
+            if targets[s] >= 2 * sizes[s]:
+                left += targets[s] - 2 * sizes[s]
+                targets[s] = 2.0 * sizes[s]
+                open_.remove(s)
+    got = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+    assert {r.source: r.target for r in got} == pytest.approx(targets)
+
+
+def test_benchmark_leaks_do_not_depend_on_how_windows_are_joined(spark):
+    # Made-up questions; documents without an id and repeated rows are among those that hold them.
+    items = [(i, f"{sentence(900 + i, 12)} and {i} of them?") for i in range(30)]
+    rows = [(i if i % 7 else None, f"{sentence(i, 50)} {items[i % 30][1]} {sentence(i + 500, 400)}") for i in range(60)] * 2
+    rows += [(1000 + i, sentence(2000 + i, 300)) for i in range(40)] + [(2000, ""), (2001, None)]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string")
+    expected = {(d, i) for d, text in rows for i, item in items if text and item in text}
+
+    def found():
+        got = [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()]
+        assert len(got) == len(set(got))
+        return set(got)
+
+    assert found() == expected
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert found() == expected
+        met = decontamination.meetings(docs, benchmark)
+        assert met.columns == ["doc_id", "text_hash", "item_id", "shifts"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_changed_questions_are_found_only_when_consistent(spark, nothing):
     question = "If {a} buys {n} apples and {b} buys 5 apples for 12 km then how many apples does {a} have after {b} gives 2 more?"
     items = spark.createDataFrame([(1, question.format(a="Anna", b="Bob", n=3)), (2, None), (3, "")], "item_id int, text string")
