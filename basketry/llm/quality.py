@@ -152,7 +152,9 @@ def thresholds(shares: DataFrame) -> DataFrame:
     ranks = F.array(*(F.lit((i + 0.5) / STEPS) for i in range(STEPS)))
 
     def quantiles(prefix: str) -> list[Column]:
-        return [F.col("documents").alias(f"{prefix}documents"), *(F.kll_sketch_get_quantile_double(n, ranks).alias(f"{prefix}{n}") for n in names)]
+        # A group whose texts all lack words has sketches without values.
+        each = (F.when(F.kll_sketch_get_n_double(n) > 0, F.kll_sketch_get_quantile_double(n, ranks)).alias(f"{prefix}{n}") for n in names)
+        return [F.col("documents").alias(f"{prefix}documents"), *each]
 
     by_lang = merged("lang").select("lang", *quantiles("lang_"))
     by_corpus = merged().select(*quantiles("all_"))

@@ -200,6 +200,12 @@ def test_quality_limits_do_not_jump_with_the_size_of_a_group(spark, n):
     assert not any(kept.pop(9000 + i) for i in range(3)) and all(kept.values())
 
 
+def test_groups_without_any_words_are_rejected(spark):
+    rows = [(i, sentence(i, 60), "en", "web") for i in range(20)] + [(100, None, None, None), (101, "", "de", "web"), (102, " \n", "en", "mail")]
+    judged = quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.collect() if not r.kept} == {100, 101, 102}
+
+
 def test_secrets_are_found_where_the_patterns_match(spark, nothing):
     # Made-up credentials for the test.
     rows = ["ApI_KEY = 'abcdef123'", "token: short", "é AKIA" + "Q" * 16, "0123456789abcdef" * 2, "ſecret=abcdefgh", "secret=secret=abcdefgh", None, "", "http://u:pw@host"]
