@@ -1,18 +1,20 @@
-"""Jobs over web visits: the funnel of every product, and the products that are trending."""
+"""Jobs over web visits: the funnel of every product, trending products, and clicks that are likely to end in an order."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import visits
+from basketry.operators import likelihood, visits
 from basketry.runtime import output_root, scratch_path
 from basketry.sources import sinks
-from basketry.sources.files import exists
+from basketry.sources.files import current_folder, exists, replace_folder
 from basketry.sources.readers import read_table
 
+LEARN_BEFORE = "2018-06-01"
 SUMMARY = "visitor_id string, product_id string, day date"
 
 
@@ -57,3 +59,29 @@ def trending_products(
         visits.trending(daily, spark.createDataFrame(due, "day date")).coalesce(1).write.mode("append").parquet(lists)
     every = spark.read.schema(table).parquet(lists) if exists(spark, lists) else spark.createDataFrame([], table)
     return spark.read.parquet(sinks.publish_with_backup(every, "trending", publish_root or output_root(spark), run_ts=run_ts).dated)
+
+
+def purchase_likelihood(
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: str = LEARN_BEFORE,
+    model_dir: str | None = None,
+    publish_root: str | None = None,
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Job: how likely each product clicked since ``learn_before`` is bought in its visit, published as ``likelihood``.
+
+    The model learns from the visits before that date and is kept in
+    ``model_dir``. A later run with the same folder and date scores new visits
+    with it and reads neither earlier visits nor order lines.
+    """
+    sessions, split = read_table(spark, data_dir, "web_sessions"), F.lit(dt.date.fromisoformat(learn_before))
+    kept = f"{model_dir or scratch_path(spark, 'likelihood')}/before-{learn_before}"
+    if not exists(spark, current_folder(spark, kept)):
+        earlier = sessions.where(F.col("session_date") < split)
+        bought = likelihood.bought_products(earlier, read_table(spark, data_dir, "order_lines"))
+        model = likelihood.fit(likelihood.clicked_products(earlier), bought)
+        replace_folder(spark, kept, model.write().save)
+    model = LogisticRegressionModel.load(current_folder(spark, kept))
+    scored = likelihood.score(likelihood.clicked_products(sessions.where(F.col("session_date") >= split)), model)
+    return spark.read.parquet(sinks.publish_with_backup(scored, "likelihood", publish_root or output_root(spark), run_ts=run_ts).dated)
