@@ -19,6 +19,7 @@ from basketry.llm import (
     secrets,
     sharding,
     token_files,
+    url_trust,
 )
 from basketry.runtime import scratch_path
 
@@ -66,6 +67,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each crawled page's url is allowed, by rules and by the links that the pages hold."""
+    pages = _table(spark, folder, "pages")
+    return url_trust.judged_pages(pages, url_trust.page_links(pages))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-identical texts that every document belongs to, at 85 per cent common shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)

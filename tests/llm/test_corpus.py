@@ -466,3 +466,41 @@ def test_urls_follow_rules_then_links(spark):
         6: ("", "", None, "allow"),
         7: ("", "", None, "allow"),
     }
+
+
+def test_trust_and_distrust_equal_a_plain_power_iteration(spark):
+    rng, n = np.random.default_rng(5), 40
+    names = [f"h{i}.{'com' if i % 5 == 0 else 'net' if i % 5 == 1 else 'org'}" for i in range(n)]
+    ends = rng.zipf(1.4, size=(600, 2)) % n  # a few hosts get many of the links
+    links = spark.createDataFrame([(f"http://{names[a]}/p", f"HTTP://{names[b].upper()}/q") for a, b in ends.tolist()], "url string, target string")
+    pages = [(i, f"http://{name}/fr/{i}", "x") for i, name in enumerate(names)] + [(n, names[0], "x"), (n + 1, None, "x"), (n + 1, f"http://{names[6]}/fr/", "x")]
+    judged = url_trust.judged_pages(spark.createDataFrame(pages, "page_id long, url string, trust string"), links).collect()
+
+    edges = np.zeros((n, n))
+    np.add.at(edges, tuple(ends.T), 1)
+    np.fill_diagonal(edges, 0)
+    seeds = {"trust": np.array([float(i % 5 == 0) for i in range(n)]), "distrust": np.array([(i % 5 == 1) * (1.0 + (i == 6)) for i in range(n)])}
+    expected = {}
+    for kind, seed in seeds.items():
+        flows, seed = edges if kind == "trust" else edges.T, seed / seed.sum()
+        shares, score = flows / np.maximum(1, flows.sum(axis=1, keepdims=True)), seed
+        for _ in range(url_trust.STEPS):
+            score = (1 - url_trust.DAMPING) * seed + url_trust.DAMPING * score @ shares
+        expected[kind] = score
+    assert len(judged) == len(pages)
+    verdicts = set()
+    for row in judged:
+        if row.host:
+            i = names.index(row.host)
+            assert (row.trust or 0, row.distrust or 0) == pytest.approx((expected["trust"][i], expected["distrust"][i]))
+            if row.rule is None:
+                assert row.verdict == ("block" if expected["distrust"][i] > expected["trust"][i] else "allow")
+                verdicts.add(row.verdict)
+        else:
+            assert (row.rule, row.verdict) == (None, "allow")
+    assert verdicts == {"allow", "block"}
+
+
+def test_urls_of_an_empty_table(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert url_trust.judged_pages(pages, url_trust.page_links(pages)).collect() == []
