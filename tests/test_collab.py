@@ -134,6 +134,30 @@ def test_search_finds_the_lists_of_full_scoring(spark, slab_bytes):
     assert got == {u: sorted(range(900), key=lambda i: (-row[i], i))[:10] for u, row in enumerate(scores)}
 
 
+def test_search_reads_no_more_items_once_every_list_is_certain(spark, monkeypatch):
+    read, slabs = [], best_items._slabs
+
+    def watched(*given):
+        for slab in slabs(*given):
+            read.append(len(slab[0]))
+            yield slab
+
+    monkeypatch.setattr(best_items, "_slabs", watched)
+    rng = np.random.default_rng(7)
+    users, items = rng.uniform(1, 2, (40, 8)).astype(np.float32), rng.uniform(1, 2, (900, 8)).astype(np.float32)
+    items[50:] /= 1000
+    got = {r.user_idx: r["items"] for r in best_items.best_items(factor_frame(spark, users), factor_frame(spark, items), 8, 10, 10_000).collect()}
+    assert got == {u: np.argsort(-row)[:10].tolist() for u, row in enumerate(users.astype(float) @ items.astype(float).T)}
+    assert sum(read) < 450
+
+
+def test_items_with_equal_vectors_are_scored_once_whatever_the_sign_of_zero(spark):
+    vectors = np.array([[0.0, 1.0], [-0.0, 1.0], [2.0, 0.0], [0.0, 1.0]], dtype=np.float32)
+    [(distinct, twins, _)] = best_items._slabs(factor_frame(spark, vectors), 2, 3, 1 << 20)
+    assert distinct.tolist() == [[2, 0], [0, 1]]
+    assert twins[0][0] == 2 and twins[1].tolist() == [0, 1, 3]
+
+
 def test_search_leaves_most_pairs_unscored():
     rng = np.random.default_rng(6)
     users, items = rng.normal(size=(200, 16)), rng.normal(size=(20_000, 16)) * rng.pareto(2, (20_000, 1))
